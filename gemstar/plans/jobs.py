@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemstar import runtime
+from gemstar.operators import analytics, quality, reports
 from gemstar.operators import dimensions as dims
-from gemstar.operators import reports
-from gemstar.operators.facts import build_fact_sales_order
 from gemstar.operators.staging import stage_events
 from gemstar.plans.star import StarSchema, build_star_schema, table_counts
 from gemstar.sources import readers
-from gemstar.sources.writers import read_back, write_clustered, write_table
+from gemstar.sources.writers import read_back, write_table
 
 _STARS: dict[tuple, StarSchema] = {}
 _LOCK = threading.Lock()
@@ -207,3 +206,171 @@ def total_orders_job(spark, data_dir):
 def headline_leaders_job(spark, data_dir):
     return reports.headline_leaders(_fact(spark, data_dir), _dim(spark, data_dir, "dim_location"),
                                     _dim(spark, data_dir, "dim_product"))
+
+
+# ------------------------------------------------------------- checks
+
+def _star_tables(spark, data_dir) -> dict:
+    star = star_for(spark, data_dir)
+    return {n: star.table(n) for n in ["stg_events", "dim_customer", "dim_device", "dim_store",
+                                       "dim_product", "dim_location", "dim_date",
+                                       "fact_sales_order"]}
+
+
+def run_declared_checks_job(spark, data_dir):
+    return quality.run_checks(_star_tables(spark, data_dir))
+
+
+def check_unique_job(spark, data_dir):
+    return quality.check_unique(star_for(spark, data_dir).staging, "event_id")
+
+
+def check_not_null_job(spark, data_dir):
+    return quality.check_not_null(_fact(spark, data_dir), "order_quantity")
+
+
+# Event types the shop's tracker sends, exact text.
+ACCEPTED_EVENT_TYPES = [
+    "view_product_detail", "select_product_option", "view_landing_page",
+    "add_to_cart_action", "view_shopping_cart", "search_box_action",
+    "product_detail_recommendation_visible", "back_to_product_action",
+    "checkout", "checkout_success",
+]
+
+
+def check_accepted_values_job(spark, data_dir):
+    return quality.check_accepted_values(_raw(spark, data_dir), "collection", ACCEPTED_EVENT_TYPES)
+
+
+def check_relationships_job(spark, data_dir):
+    return quality.check_relationships(star_for(spark, data_dir).staging, "product_id",
+                                       readers.read_product_names(spark, data_dir), "product_id")
+
+
+def check_where_job(spark, data_dir):
+    return quality.check_where(star_for(spark, data_dir).staging,
+                               F.col("event_type") == "checkout_success",
+                               quality.check_not_null, "order_timestamp")
+
+
+def store_failures_job(spark, data_dir):
+    failures = quality.check_not_null(_fact(spark, data_dir), "order_quantity")
+    path = f"{runtime.new_run_dir(spark, 'failures')}/not_null_fact_sales_order_order_quantity"
+    quality.store_failures(failures, path)
+    stored = read_back(spark, path)
+    return quality.check_summary(stored, "not_null_fact_sales_order_order_quantity")
+
+
+FRESHNESS_CHECK_TIME = runtime.utc(2026, 7, 1)
+
+
+def source_freshness_job(spark, data_dir):
+    raw = _raw(spark, data_dir)
+    return quality.source_freshness(raw, F.timestamp_seconds("time_stamp"), FRESHNESS_CHECK_TIME,
+                                    F.col("collection") == "checkout_success")
+
+
+def enforce_contract_job(spark, data_dir):
+    from gemstar.schemas import FACT_SALES_ORDER
+
+    fact = _fact(spark, data_dir)
+    checked = quality.enforce_contract(fact, FACT_SALES_ORDER, not_null=["sales_order_key"],
+                                       unique=["sales_order_key"])
+    return _write_and_read(spark, checked, "fact_contract", FACT_SALES_ORDER)
+
+
+# ----------------------------------------------------------- analytics
+
+def _lines(spark, data_dir) -> DataFrame:
+    return analytics.checkout_lines(star_for(spark, data_dir).staging)
+
+
+def funnel_conversion_job(spark, data_dir):
+    return analytics.funnel_conversion(_raw(spark, data_dir))
+
+
+def revenue_by_utm_source_job(spark, data_dir):
+    return analytics.revenue_by_utm_source(_lines(spark, data_dir))
+
+
+def top_search_terms_job(spark, data_dir):
+    return analytics.top_search_terms(_raw(spark, data_dir))
+
+
+def customer_rfm_job(spark, data_dir):
+    return analytics.customer_rfm(_lines(spark, data_dir))
+
+
+def basket_pairs_job(spark, data_dir):
+    return analytics.basket_pairs(_fact(spark, data_dir))
+
+
+def order_product_list_job(spark, data_dir):
+    return analytics.order_product_list(_fact(spark, data_dir))
+
+
+def customer_product_sets_job(spark, data_dir):
+    return analytics.customer_product_sets(_lines(spark, data_dir))
+
+
+def customer_order_sequence_job(spark, data_dir):
+    return analytics.customer_order_sequence(_lines(spark, data_dir))
+
+
+def returning_customers_job(spark, data_dir):
+    return analytics.returning_customers(_lines(spark, data_dir))
+
+
+def lapsed_customers_job(spark, data_dir):
+    return analytics.lapsed_customers(_lines(spark, data_dir))
+
+
+def daily_order_spine_job(spark, data_dir):
+    return analytics.daily_order_spine(_fact(spark, data_dir))
+
+
+def customer_tenure_months_job(spark, data_dir):
+    return analytics.customer_tenure_months(_lines(spark, data_dir))
+
+
+def traffic_by_site_section_job(spark, data_dir):
+    return analytics.traffic_by_site_section(_raw(spark, data_dir))
+
+
+def line_md5_keys_job(spark, data_dir):
+    return analytics.line_md5_keys(_fact(spark, data_dir))
+
+
+def payment_method_mix_job(spark, data_dir):
+    return analytics.payment_method_mix(_raw(spark, data_dir))
+
+
+def approx_daily_visitors_job(spark, data_dir):
+    return analytics.approx_daily_visitors(_raw(spark, data_dir))
+
+
+def approx_order_value_quantiles_job(spark, data_dir):
+    return analytics.approx_order_value_quantiles(_fact(spark, data_dir))
+
+
+def device_identity_graph_job(spark, data_dir):
+    return analytics.device_identity_graph(_raw(spark, data_dir))
+
+
+def partition_stats_job(spark, data_dir):
+    from gemstar.operators.relational import partition_stats
+
+    return partition_stats(_fact(spark, data_dir), F.to_date("order_timestamp"))
+
+
+def ingest_raw_events_job(spark, data_dir):
+    """Accepted raw rows, stored as the raw events table; rejects go to quarantine."""
+    run = runtime.new_run_dir(spark, "ingest")
+    accepted, rejected = readers.split_accepted(_raw(spark, data_dir))
+    write_table(rejected, f"{run}/quarantine")
+    write_table(accepted, f"{run}/raw_events")
+    counts = read_back(spark, f"{run}/quarantine").groupBy("reason").count()
+    write_table(counts.unionByName(
+        read_back(spark, f"{run}/raw_events").agg(F.count(F.lit(1)).alias("count"))
+        .select(F.lit("accepted").alias("reason"), "count")), f"{run}/load_counts")
+    return read_back(spark, f"{run}/raw_events", readers.DECLARED["raw_events"])

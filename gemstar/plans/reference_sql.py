@@ -4,7 +4,7 @@ independent statement of the query's rules, used to test the Spark jobs."""
 
 from __future__ import annotations
 
-from gemstar.operators import reports
+from gemstar.operators import analytics, quality, reports
 from gemstar.plans.star import star_sql
 
 # Report name -> final SELECT over the star tables.
@@ -31,8 +31,54 @@ STAR_REPORTS = {
     "build_dim_customer": "SELECT * FROM dim_customer",
     "build_dim_device": "SELECT * FROM dim_device",
     "build_dim_store": "SELECT * FROM dim_store",
+    "check_unique": quality.CHECK_UNIQUE_EVENT_ID_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_QUANTITY_SQL,
+    "check_relationships": quality.CHECK_RELATIONSHIPS_PRODUCT_SQL,
+    "check_where": quality.CHECK_WHERE_CHECKOUT_TIME_SQL,
+    "store_failures": quality.STORE_FAILURES_SUMMARY_SQL,
+    "enforce_contract": "SELECT * FROM fact_sales_order",
+    "run_declared_checks": quality.declared_checks_sql(),
+    "revenue_by_utm_source": analytics.REVENUE_BY_UTM_SOURCE_SQL,
+    "customer_rfm": analytics.CUSTOMER_RFM_SQL,
+    "returning_customers": analytics.RETURNING_CUSTOMERS_SQL,
+    "lapsed_customers": analytics.LAPSED_CUSTOMERS_SQL,
+    "customer_tenure_months": analytics.CUSTOMER_TENURE_MONTHS_SQL,
+    "customer_product_sets": analytics.CUSTOMER_PRODUCT_SETS_SQL,
+    "customer_order_sequence": analytics.CUSTOMER_ORDER_SEQUENCE_SQL,
+    "order_product_list": analytics.ORDER_PRODUCT_LIST_SQL,
+    "basket_pairs": analytics.BASKET_PAIRS_SQL,
+    "daily_order_spine": analytics.DAILY_ORDER_SPINE_SQL,
+    "line_md5_keys": analytics.LINE_MD5_KEYS_SQL,
+    "partition_stats": analytics.PARTITION_STATS_SQL,
 }
 
+# Queries over the raw events alone.
+RAW_QUERIES = {
+    "check_accepted_values": None,
+    "source_freshness": """
+SELECT to_timestamp(max(time_stamp)) AS max_loaded_at,
+       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS snapshotted_at
+FROM raw_events WHERE collection = 'checkout_success'""",
+    "funnel_conversion": analytics.FUNNEL_CONVERSION_SQL,
+    "top_search_terms": analytics.TOP_SEARCH_TERMS_SQL,
+    "traffic_by_site_section": analytics.TRAFFIC_BY_SITE_SECTION_SQL,
+    "payment_method_mix": analytics.PAYMENT_METHOD_MIX_SQL,
+    "ingest_raw_events": """
+SELECT * FROM raw_events WHERE _id IS NOT NULL AND _id <> '' AND time_stamp IS NOT NULL""",
+}
+
+
+def _accepted_values_sql() -> str:
+    from gemstar.plans.jobs import ACCEPTED_EVENT_TYPES
+
+    listed = ", ".join(f"'{v}'" for v in ACCEPTED_EVENT_TYPES)
+    return (f"SELECT collection AS value_field, CAST(count(*) AS BIGINT) AS n_records "
+            f"FROM raw_events WHERE collection IS NOT NULL AND collection NOT IN ({listed}) "
+            f"GROUP BY 1")
+
 
 def reference_sql() -> dict[str, str]:
-    return {name: star_sql(sql) for name, sql in STAR_REPORTS.items()}
+    out = {name: star_sql(sql) for name, sql in STAR_REPORTS.items()}
+    for name, sql in RAW_QUERIES.items():
+        out[name] = sql if sql is not None else _accepted_values_sql()
+    return out

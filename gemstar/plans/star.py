@@ -113,6 +113,7 @@ def star_sql(final_select: str) -> str:
     views and then runs ``final_select`` against its tables by name."""
     from gemstar.operators.dimensions import (
         DIM_CUSTOMER_SQL,
+        DIM_DATE_SQL,
         DIM_DEVICE_SQL,
         DIM_LOCATION_SQL,
         DIM_PRODUCT_SQL,
@@ -128,6 +129,7 @@ def star_sql(final_select: str) -> str:
         ("dim_store", DIM_STORE_SQL),
         ("dim_product", DIM_PRODUCT_SQL),
         ("dim_location", DIM_LOCATION_SQL),
+        ("dim_date", DIM_DATE_SQL),
         ("fact_sales_order", FACT_SALES_ORDER_SQL),
     ]
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in parts)
