@@ -117,9 +117,10 @@ def filter_checkouts(stg: DataFrame) -> DataFrame:
     return stg.filter(F.col("event_type") == F.lit(CHECKOUT_SUCCESS))
 
 
-# Reference SQL (DuckDB dialect) for the staging rows, over a ``raw_events``
-# view; used by the tests as an independent statement of the same rules.
-STG_EVENTS_SQL = r"""
+# Reference SQL (DuckDB dialect) for the staging rows over a relation of raw
+# events (``{source}``); used by the tests as an independent statement of the
+# same rules.
+STAGING_SQL_TEMPLATE = r"""
 SELECT event_id, event_type, device_id, ip, order_id, customer_id, product_id,
        store_id, user_agent, resolution, current_url, cat_id, collect_id,
        local_time, utm_source, utm_medium, key_search, referrer, is_paypal,
@@ -145,7 +146,7 @@ FROM (
       SELECT DISTINCT * EXCLUDE (option),
              CASE WHEN ltrim(cart_products) LIKE '[%' AND json_valid(cart_products)
                   THEN json_extract(cart_products, '$[*]') END AS items
-      FROM raw_events
+      FROM {source}
     ) e
     LEFT JOIN LATERAL (
       SELECT unnest(e.items) AS it, generate_subscripts(e.items, 1) AS pos
@@ -154,3 +155,10 @@ FROM (
 ) y
 WHERE rn = 1
 """
+
+
+def staging_sql(source: str = "raw_events") -> str:
+    return STAGING_SQL_TEMPLATE.replace("{source}", source)
+
+
+STG_EVENTS_SQL = staging_sql("raw_events")

@@ -77,8 +77,56 @@ def _accepted_values_sql() -> str:
             f"GROUP BY 1")
 
 
+def load_queries() -> dict[str, str]:
+    """Load and layout queries: those over the star get the star's statements,
+    and the fact loads also the later delivery's staging and refreshed
+    dimensions."""
+    from gemstar.plans import load_jobs as L
+
+    extra = L.load_extra_sql()
+    over_load = {
+        "load_fact_incremental": L.LOADED_FACT_SQL,
+        "resume_fact_load": L.LOADED_FACT_SQL,
+        "stream_fact_load": L.LOADED_FACT_SQL,
+        "microbatch_fact_load": L.MICROBATCH_FACT_SQL,
+        "refresh_summary": L.REFRESH_SUMMARY_SQL,
+        "refresh_dim_customer": L.REFRESH_DIM_CUSTOMER_SQL,
+        "refresh_dim_product": L.REFRESH_DIM_PRODUCT_SQL,
+        "reconcile_tables": L.RECONCILE_TABLES_SQL,
+        "load_after_high_water": L.LOAD_AFTER_HIGH_WATER_SQL,
+    }
+    over_star = {
+        "write_clustered_fact": "SELECT * FROM fact_sales_order",
+        "write_fact_by_day": L.WRITE_FACT_BY_DAY_SQL,
+        "write_range_partitioned": L.WRITE_RANGE_PARTITIONED_SQL,
+        "write_ingestion_partitioned": L.WRITE_INGESTION_PARTITIONED_SQL,
+    }
+    over_raw = {
+        "merge_upsert_events": L.MERGE_UPSERT_EVENTS_SQL,
+        "merge_selected_columns": L.MERGE_SELECTED_COLUMNS_SQL,
+        "merge_with_predicates": L.MERGE_WITH_PREDICATES_SQL,
+        "delete_insert": L.DELETE_INSERT_SQL,
+        "append_rows": L.APPEND_ROWS_SQL,
+        "copy_tables": L.APPEND_ROWS_SQL,
+        "load_fixed_schema": L.APPEND_ROWS_SQL,
+        "overwrite_static_partitions": L.OVERWRITE_STATIC_PARTITIONS_SQL,
+        "overwrite_dynamic_partitions": L.OVERWRITE_DYNAMIC_PARTITIONS_SQL,
+        "load_append_new_columns": L.LOAD_APPEND_NEW_COLUMNS_SQL,
+        "sync_event_schema": L.SYNC_EVENT_SCHEMA_SQL,
+        "scan_by_pattern": L.SCAN_BY_PATTERN_SQL,
+        "scan_date_shards": L.SCAN_DATE_SHARDS_SQL,
+        "clone_table": "SELECT * FROM product_names_raw",
+        "seed_csv_lookup": L.SEED_CSV_LOOKUP_SQL,
+    }
+    out = {n: star_sql(sql, extra) for n, sql in over_load.items()}
+    out.update({n: star_sql(sql) for n, sql in over_star.items()})
+    out.update(over_raw)
+    return out
+
+
 def reference_sql() -> dict[str, str]:
     out = {name: star_sql(sql) for name, sql in STAR_REPORTS.items()}
     for name, sql in RAW_QUERIES.items():
         out[name] = sql if sql is not None else _accepted_values_sql()
+    out.update(load_queries())
     return out

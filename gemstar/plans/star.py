@@ -108,9 +108,10 @@ def table_counts(star: StarSchema) -> DataFrame:
     return out
 
 
-def star_sql(final_select: str) -> str:
+def star_sql(final_select: str, extra: list[tuple[str, str]] | None = None) -> str:
     """Reference SQL (DuckDB dialect) that rebuilds the star over the raw
-    views and then runs ``final_select`` against its tables by name."""
+    views and then runs ``final_select`` against its tables by name.  ``extra``
+    adds named statements after the star's, in order."""
     from gemstar.operators.dimensions import (
         DIM_CUSTOMER_SQL,
         DIM_DATE_SQL,
@@ -132,5 +133,6 @@ def star_sql(final_select: str) -> str:
         ("dim_date", DIM_DATE_SQL),
         ("fact_sales_order", FACT_SALES_ORDER_SQL),
     ]
+    parts += list(extra or [])
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in parts)
     return f"WITH {ctes}\n{final_select}"

@@ -106,7 +106,23 @@ def split_accepted(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --------------------------------------------------------- sharded tables
 
-SHARD_SUFFIX = re.compile(r"^(?P<base>.*?)(?P<date>\d{8})$")
+def list_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Tables stored in ``folder``: name -> path.
+
+    A table is a sub-folder or file named ``<name>``, ``<name>.parquet`` or,
+    for tables written together in one pass, ``table=<name>``.
+    """
+    out = {}
+    for entry in list_dir(spark, folder):
+        if entry.startswith(("_", ".")):
+            continue
+        name = entry
+        if name.startswith("table="):
+            name = name[len("table="):]
+        if name.endswith(".parquet"):
+            name = name[:-len(".parquet")]
+        out[name] = f"{folder}/{entry}"
+    return out
 
 
 def scan_date_shards(spark: SparkSession, folder: str, base: str,
@@ -114,7 +130,7 @@ def scan_date_shards(spark: SparkSession, folder: str, base: str,
     """Read tables named ``<base>YYYYMMDD`` for days in ``[start, end]``.
 
     Missing days are skipped; a start after the end is an error.  Each row
-    gets ``shard_date``, parsed from its table name.
+    gets ``shard_date``, parsed from its table's name.
     """
     if start > end:
         raise ValueError(f"shard range starts after it ends: {start} > {end}")
@@ -123,7 +139,7 @@ def scan_date_shards(spark: SparkSession, folder: str, base: str,
     while day <= end:
         wanted.add(f"{base}{day:%Y%m%d}")
         day += _dt.timedelta(days=1)
-    paths = [f"{folder}/{n}" for n in list_dir(spark, folder) if n in wanted]
+    paths = [p for n, p in list_tables(spark, folder).items() if n in wanted]
     if not paths:
         if schema is None:
             raise ValueError("no shard in range and no schema to shape an empty result")
@@ -131,7 +147,7 @@ def scan_date_shards(spark: SparkSession, folder: str, base: str,
             "shard_date", F.lit(None).cast("date"))
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(*paths)
-    name = F.regexp_extract(F.col("_metadata.file_path"), rf"/{re.escape(base)}(\d{{8}})/", 1)
+    name = F.regexp_extract(F.col("_metadata.file_path"), rf"{re.escape(base)}(\d{{8}})/", 1)
     return df.withColumn("shard_date", F.to_date(name, "yyyyMMdd"))
 
 
@@ -154,11 +170,10 @@ def scan_by_pattern(spark: SparkSession, folder: str, pattern: str,
     glob = like_to_glob(pattern.lower())
     excl = like_to_glob(exclude.lower()) if exclude else None
     names = []
-    for entry in list_dir(spark, folder):
-        name = entry[:-len(".parquet")] if entry.endswith(".parquet") else entry
+    for name, path in list_tables(spark, folder).items():
         low = name.lower()
         if fnmatch.fnmatchcase(low, glob) and not (excl and fnmatch.fnmatchcase(low, excl)):
-            names.append((name, f"{folder}/{entry}"))
+            names.append((name, path))
     if not names:
         raise ValueError(f"no table matches {pattern!r}")
     out = None
@@ -186,6 +201,8 @@ def seed_csv(spark: SparkSession, path: str, schema, delimiter: str = ",") -> Da
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -130,7 +130,9 @@ def clone_table(source: DataFrame, path: str, full_refresh: bool = False) -> boo
 
 
 def write_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
-    """Delimited text with a header; NULL is an empty unquoted field."""
+    """Delimited text with a header; NULL (and empty text) is an empty unquoted
+    field; fields holding the delimiter, quotes or line breaks are quoted;
+    surrounding spaces are kept."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -139,6 +141,19 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
         .option("escape", '"')
         .option("quoteAll", False)
         .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def write_date_shards(df: DataFrame, folder: str, base: str, day) -> None:
+    """Store rows as one table per day, named ``<base>YYYYMMDD``.
+
+    The tables are written in one pass as folders ``table=<base>YYYYMMDD``
+    under ``folder``; rows whose day is NULL go to no table.
+    """
+    out = df.withColumn("table", F.concat(F.lit(base), F.date_format(day, "yyyyMMdd")))
+    out = out.filter(F.col("table").isNotNull())
+    _partitioned_write(out, folder, "table", "overwrite")
