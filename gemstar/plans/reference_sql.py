@@ -129,4 +129,7 @@ def reference_sql() -> dict[str, str]:
     for name, sql in RAW_QUERIES.items():
         out[name] = sql if sql is not None else _accepted_values_sql()
     out.update(load_queries())
+    from gemstar.plans.history_jobs import HISTORY_SQL
+
+    out.update(HISTORY_SQL)
     return out
