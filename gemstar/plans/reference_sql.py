@@ -132,4 +132,15 @@ def reference_sql() -> dict[str, str]:
     from gemstar.plans.history_jobs import HISTORY_SQL
 
     out.update(HISTORY_SQL)
+    out.update(stream_sql())
     return out
+
+
+def stream_sql() -> dict[str, str]:
+    from gemstar.plans import stream_jobs
+
+    return {
+        "stream_dedupe_events": stream_jobs.STREAM_DEDUPE_EVENTS_SQL,
+        "stream_revenue_by_hour": star_sql(stream_jobs.STREAM_REVENUE_BY_HOUR_SQL),
+        "stream_sessions": stream_jobs.STREAM_SESSIONS_SQL,
+    }
