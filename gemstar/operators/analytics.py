@@ -100,11 +100,18 @@ def payment_method_mix(raw: DataFrame) -> DataFrame:
         F.count_distinct("order_id").cast("bigint").alias("orders"))
 
 
-def approx_daily_visitors(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per UTC day (HyperLogLog++, ~1% error)."""
+def approx_daily_visitors(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct devices per UTC day.
+
+    Uses mergeable HyperLogLog sketches (Apache DataSketches): small days are
+    kept as exact coupon lists, and with ``lg_config_k=14`` the relative
+    standard error of large days is about 0.8%.  Sketches combine map-side,
+    so a busy day costs one fixed-size sketch per task.
+    """
     rows = raw.filter(F.col("time_stamp").isNotNull() & present(F.col("device_id")))
     return rows.groupBy(event_day(F.col("time_stamp")).alias("event_date")).agg(
-        F.approx_count_distinct("device_id", rsd).cast("bigint").alias("visitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_config_k))
+        .cast("bigint").alias("visitors"))
 
 
 # ------------------------------------------------------------ order lines

@@ -374,3 +374,28 @@ def ingest_raw_events_job(spark, data_dir):
         read_back(spark, f"{run}/raw_events").agg(F.count(F.lit(1)).alias("count"))
         .select(F.lit("accepted").alias("reason"), "count")), f"{run}/load_counts")
     return read_back(spark, f"{run}/raw_events", readers.DECLARED["raw_events"])
+
+
+# ------------------------------------------------------------ models
+
+def customer_segments_job(spark, data_dir):
+    """Customers clustered into four segments by recency, frequency and units."""
+    from gemstar.operators.learning import customer_segments
+
+    return customer_segments(analytics.customer_rfm(_lines(spark, data_dir))).drop("features")
+
+
+def product_recommendations_job(spark, data_dir):
+    """Ten products per customer from purchase and view history (implicit ALS)."""
+    from gemstar.operators.learning import product_recommendations
+
+    star = star_for(spark, data_dir)
+    return product_recommendations(star.staging, star.table("dim_customer"))
+
+
+def checkout_propensity_job(spark, data_dir):
+    """Sessions scored for their chance of ending in a checkout, with the held-out split."""
+    from gemstar.operators.learning import checkout_propensity
+
+    scored, _ = checkout_propensity(_raw(spark, data_dir))
+    return scored
