@@ -365,7 +365,7 @@ _CUSTOMER_LINES = """(SELECT *, quantity * unit_price AS line_total, quantity AS
       AND customer_id IS NOT NULL AND customer_id <> '')"""
 
 FUNNEL_CONVERSION_SQL = """
-SELECT CAST(to_timestamp(time_stamp) AS DATE) AS event_date,
+SELECT CAST(make_timestamp(time_stamp * 1000000) AS DATE) AS event_date,
        CAST(count(DISTINCT device_id) FILTER (WHERE collection = 'view_product_detail') AS BIGINT) AS viewers,
        CAST(count(DISTINCT device_id) FILTER (WHERE collection = 'add_to_cart_action') AS BIGINT) AS adders,
        CAST(count(DISTINCT device_id) FILTER (WHERE collection = 'checkout_success') AS BIGINT) AS buyers,

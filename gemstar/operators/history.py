@@ -212,41 +212,41 @@ def run_changes(open_versions: DataFrame, extract: DataFrame, run_time, snap: Sn
 
 
 class HistoryStore:
-    """A stored history: an append-only folder of closed versions plus the
-    current open versions, rewritten each run into a new folder."""
+    """A stored history written once per run.
+
+    Run ``n`` writes one partition ``run=n`` holding the versions it closed
+    and the versions open after it (flagged ``is_open``).  The history is
+    every closed version of every run plus the open versions of the latest
+    run; earlier runs' partitions are never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, snap: Snapshot):
         self.spark, self.root, self.schema, self.snap = spark, root, schema, snap
         self.run = 0
 
-    @property
-    def closed_path(self) -> str:
-        return f"{self.root}/closed"
+    def _runs(self) -> DataFrame:
+        from pyspark.sql.types import IntegerType
 
-    def current_path(self, run: int | None = None) -> str:
-        return f"{self.root}/current/run={self.run if run is None else run:05d}"
-
-    def _read(self, path: str) -> DataFrame:
-        from gemstar.runtime import path_exists
-
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        schema = StructType(list(self.schema.fields)
+                            + [StructField("is_open", BooleanType(), True),
+                               StructField("run", IntegerType(), True)])
+        return self.spark.read.schema(schema).parquet(self.root)
 
     def open_versions(self) -> DataFrame:
-        return self._read(self.current_path()) if self.run else self.spark.createDataFrame(
-            [], self.schema)
+        if not self.run:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self._runs().filter((F.col("run") == self.run) & F.col("is_open"))
+        return rows.select(*self.schema.fieldNames())
 
     def history(self) -> DataFrame:
-        return self._read(self.closed_path).unionByName(self.open_versions())
+        if not self.run:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self._runs().filter(~F.col("is_open") | (F.col("run") == self.run))
+        return rows.select(*self.schema.fieldNames())
 
     def apply(self, extract: DataFrame, run_time) -> None:
-        """Run one extract and store the result (closed versions appended)."""
+        """Run one extract and store its versions as the next run's partition."""
         nxt = run_versions(self.open_versions(), extract, run_time, self.snap)
-        staged = f"{self.root}/staged/run={self.run + 1:05d}"
-        nxt.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staged)
-        out = self.spark.read.schema(self.schema).parquet(staged)
-        is_open = _is_open(self.snap)
-        out.filter(~is_open).write.mode("append").parquet(self.closed_path)
+        out = nxt.select(*self.schema.fieldNames()).withColumn("is_open", _is_open(self.snap))
         self.run += 1
-        out.filter(is_open).write.mode("overwrite").parquet(self.current_path())
+        out.write.mode("overwrite").parquet(f"{self.root}/run={self.run}")

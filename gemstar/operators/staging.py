@@ -132,7 +132,7 @@ FROM (
            e.user_id_db AS customer_id, e.store_id, e.user_agent, e.resolution,
            e.current_url, e.cat_id, e.collect_id, e.local_time, e.utm_source,
            e.utm_medium, e.key_search, e.referrer_url AS referrer, e.is_paypal,
-           e.viewing_product_id, to_timestamp(e.time_stamp) AS order_timestamp,
+           e.viewing_product_id, make_timestamp(e.time_stamp * 1000000) AS order_timestamp,
            u.pos,
            CASE WHEN regexp_full_match(trim(u.it->>'product_id'), '[+-]?[0-9]{1,18}')
                 THEN TRY_CAST(trim(u.it->>'product_id') AS BIGINT) END AS product_id,

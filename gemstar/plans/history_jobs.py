@@ -96,12 +96,15 @@ def snapshot_product_changes_job(spark, data_dir):
 # (version starts, runs of presence) instead of replaying run by run.
 
 _OBS = """
-WITH ex AS (SELECT extracted_at, CAST(row_number() OVER (ORDER BY extracted_at) AS BIGINT) AS k
-            FROM (SELECT DISTINCT extracted_at FROM product_snapshots)),
+WITH snaps AS (SELECT * REPLACE (timezone('UTC', extracted_at) AS extracted_at,
+                                 timezone('UTC', updated_at) AS updated_at)
+               FROM product_snapshots),
+ex AS (SELECT extracted_at, CAST(row_number() OVER (ORDER BY extracted_at) AS BIGINT) AS k
+       FROM (SELECT DISTINCT extracted_at FROM snaps)),
 obs AS (SELECT s.*, ex.k FROM (
           SELECT *, row_number() OVER (PARTITION BY extracted_at, product_id
                                        ORDER BY updated_at DESC NULLS LAST) AS rn
-          FROM product_snapshots) s JOIN ex USING (extracted_at) WHERE rn = 1 {limit}),
+          FROM snaps) s JOIN ex USING (extracted_at) WHERE rn = 1 {limit}),
 seq AS (SELECT *, row_number() OVER w AS i, lag(k) OVER w AS prev_k,
                (lag(product_name) OVER w IS DISTINCT FROM product_name
                 OR lag(collection_name) OVER w IS DISTINCT FROM collection_name
@@ -141,7 +144,7 @@ SNAPSHOT_CHECK_SQL = (_OBS.format(limit="") + ",\n" + _runs("i = 1 OR differs")
 
 SNAPSHOT_OPEN_END_SQL = (_OBS.format(limit="") + ",\n" + _runs("i = 1 OR differs") + "\n"
                          + _select_versions(
-                             "coalesce(next_start, TIMESTAMPTZ '9999-12-31 00:00:00+00')"))
+                             "coalesce(next_start, TIMESTAMP '9999-12-31 00:00:00')"))
 
 _INVALIDATE_RULE = "i = 1 OR prev_k <> k - 1 OR differs"
 
@@ -170,7 +173,7 @@ FROM acc WHERE i = 1 OR (first_u IS NOT NULL AND updated_at > prior_max)"""
 SNAPSHOT_INITIAL_SQL = _OBS.format(limit="") + """
 SELECT """ + _scd_id("updated_at") + """ AS scd_id, product_id, product_name, collection_name,
        base_price, status, updated_at AS scd_updated_at, updated_at AS valid_from,
-       CAST(NULL AS TIMESTAMPTZ) AS valid_to
+       CAST(NULL AS TIMESTAMP) AS valid_to
 FROM obs WHERE k = 1"""
 
 SNAPSHOT_CHANGES_SQL = (
@@ -178,11 +181,11 @@ SNAPSHOT_CHANGES_SQL = (
 cur AS (SELECT * FROM vrow WHERE next_start IS NULL),
 last AS (SELECT * FROM (
            SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC NULLS LAST) AS r
-           FROM product_snapshots WHERE extracted_at = (SELECT max(extracted_at) FROM ex))
+           FROM snaps WHERE extracted_at = (SELECT max(extracted_at) FROM ex))
          WHERE r = 1),
 t AS (SELECT max(extracted_at) AS t FROM ex)
 SELECT l.product_id, 'insert' AS change_type, l.product_name, l.collection_name, l.base_price,
-       l.status, (SELECT t FROM t) AS valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to
+       l.status, (SELECT t FROM t) AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
 FROM last l LEFT JOIN cur c ON c.product_id = l.product_id
 WHERE c.product_id IS NULL
    OR c.product_name IS DISTINCT FROM l.product_name

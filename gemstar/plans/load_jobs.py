@@ -74,7 +74,7 @@ def resume_fact_load_job(spark, data_dir):
     args = (wh, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
             readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
     try:
-        load_fact_incremental(*args, stop_after=1)
+        load_fact_incremental(*args, stop_after=1, n_chunks=4)
     except LoadInterrupted:
         pass
     return load_fact_incremental(*args).fact()
@@ -449,18 +449,18 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_sales_order f
     ("window_stg", """
 SELECT * FROM stg_delta
 WHERE event_type = 'checkout_success'
-  AND order_timestamp >= TIMESTAMPTZ '2026-06-21 00:00:00+00'
-  AND order_timestamp < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  AND order_timestamp >= TIMESTAMP '2026-06-21 00:00:00'
+  AND order_timestamp < TIMESTAMP '2026-07-01 00:00:00'
 UNION ALL
 SELECT * FROM stg_events r
 WHERE r.event_type = 'checkout_success'
-  AND r.order_timestamp >= TIMESTAMPTZ '2026-06-21 00:00:00+00'
-  AND r.order_timestamp < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  AND r.order_timestamp >= TIMESTAMP '2026-06-21 00:00:00'
+  AND r.order_timestamp < TIMESTAMP '2026-07-01 00:00:00'
   AND NOT EXISTS (SELECT 1 FROM stg_delta d
                   WHERE d.event_type = 'checkout_success' AND d.event_id = r.event_id
                     AND d.product_id IS NOT DISTINCT FROM r.product_id
-                    AND d.order_timestamp >= TIMESTAMPTZ '2026-06-21 00:00:00+00'
-                    AND d.order_timestamp < TIMESTAMPTZ '2026-07-01 00:00:00+00')"""),
+                    AND d.order_timestamp >= TIMESTAMP '2026-06-21 00:00:00'
+                    AND d.order_timestamp < TIMESTAMP '2026-07-01 00:00:00')"""),
     ("window_lines", _keyed_lines("window_stg")),
 ]
 
@@ -475,8 +475,8 @@ LOADED_FACT_SQL = "SELECT * FROM loaded"
 
 MICROBATCH_FACT_SQL = """
 SELECT * FROM fact_sales_order
-WHERE order_timestamp IS NULL OR order_timestamp < TIMESTAMPTZ '2026-06-21 00:00:00+00'
-   OR order_timestamp >= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+WHERE order_timestamp IS NULL OR order_timestamp < TIMESTAMP '2026-06-21 00:00:00'
+   OR order_timestamp >= TIMESTAMP '2026-07-01 00:00:00'
 UNION ALL SELECT * FROM window_lines"""
 
 REFRESH_SUMMARY_SQL = """
@@ -557,7 +557,7 @@ UNION ALL SELECT * FROM {_B}"""
 
 APPEND_ROWS_SQL = f"SELECT * FROM raw_events UNION ALL SELECT * FROM {_B}"
 
-_DAY = "CAST(to_timestamp(time_stamp) AS DATE)"
+_DAY = "CAST(make_timestamp(time_stamp * 1000000) AS DATE)"
 
 OVERWRITE_STATIC_PARTITIONS_SQL = f"""
 SELECT * FROM (SELECT *, {_DAY} AS event_date FROM raw_events)
@@ -605,5 +605,5 @@ FROM fact_sales_order"""
 
 WRITE_INGESTION_PARTITIONED_SQL = """
 SELECT * EXCLUDE (order_timestamp),
-       CAST(date_trunc('day', order_timestamp) AS TIMESTAMPTZ) AS partition_time
+       CAST(date_trunc('day', order_timestamp) AS TIMESTAMP) AS partition_time
 FROM fact_sales_order"""

@@ -87,8 +87,21 @@ def chunk_of(n_chunks: int):
                                                    F.lit("NA"))), F.lit(n_chunks))
 
 
-def append_pending(wh: Warehouse, pending_path: str, progress_dir: str, n_chunks: int = 4,
-                   stop_after: int | None = None) -> None:
+ROWS_PER_CHUNK = 2_000_000
+
+
+def chunk_count(spark: SparkSession, pending_path: str) -> int:
+    """Chunks for appending pending lines: one per ``ROWS_PER_CHUNK`` rows.
+
+    The count comes from the pending table's file footers.  The number is
+    recorded next to the progress markers so a restart uses the same split.
+    """
+    n = read_back(spark, pending_path, FACT_SALES_ORDER).count()
+    return max(1, -(-n // ROWS_PER_CHUNK))
+
+
+def append_pending(wh: Warehouse, pending_path: str, progress_dir: str,
+                   n_chunks: int | None = None, stop_after: int | None = None) -> None:
     """Append pending lines to the stored fact chunk by chunk, restartably.
 
     A chunk already marked done is skipped.  Before appending, a chunk is
@@ -97,6 +110,13 @@ def append_pending(wh: Warehouse, pending_path: str, progress_dir: str, n_chunks
     :class:`LoadInterrupted` after that many chunks (to rehearse a stop).
     """
     spark = wh.spark
+    plan = f"{progress_dir}/chunks"
+    recorded = runtime.read_marker(spark, plan)
+    if recorded is not None:
+        n_chunks = int(recorded)
+    else:
+        n_chunks = n_chunks or chunk_count(spark, pending_path)
+        runtime.write_marker(spark, plan, str(n_chunks))
     done = set(runtime.list_dir(spark, progress_dir))
     pending = read_back(spark, pending_path, FACT_SALES_ORDER).withColumn("_chunk", chunk_of(n_chunks))
     written = 0
@@ -107,17 +127,17 @@ def append_pending(wh: Warehouse, pending_path: str, progress_dir: str, n_chunks
         if stop_after is not None and written >= stop_after:
             raise LoadInterrupted(f"stopped before chunk {chunk}")
         rows = pending.filter(F.col("_chunk") == chunk).drop("_chunk")
-        fresh = unseen_lines(rows, wh.fact())
-        staged = f"{pending_path}-chunk-{chunk:05d}"
-        write_table(fresh, staged)
-        read_back(spark, staged, FACT_SALES_ORDER).write.mode("append").parquet(wh.fact_path)
+        # The stored fact's files are listed when this plan is built, so the
+        # append below never reads its own output.
+        unseen_lines(rows, wh.fact()).write.mode("append").parquet(wh.fact_path)
         runtime.write_marker(spark, f"{progress_dir}/{marker}", "done")
         written += 1
 
 
 def load_fact_incremental(wh: Warehouse, batch_raw: DataFrame, places: DataFrame,
                           names: DataFrame, work_dir: str, as_of=None,
-                          stop_after: int | None = None) -> Warehouse:
+                          stop_after: int | None = None, n_chunks: int | None = None
+                          ) -> Warehouse:
     """Add a delivery's unseen order lines to the stored fact.
 
     Rerunning with the same ``work_dir`` after a stop resumes: pending lines
@@ -130,5 +150,5 @@ def load_fact_incremental(wh: Warehouse, batch_raw: DataFrame, places: DataFrame
         dim_paths = {n: f"{dims_dir}/{n}" for n in DIM_NAMES}
     else:
         pending, dim_paths = pending_lines(wh, batch_raw, places, names, work_dir, as_of)
-    append_pending(wh, pending, f"{work_dir}/progress", stop_after=stop_after)
+    append_pending(wh, pending, f"{work_dir}/progress", n_chunks=n_chunks, stop_after=stop_after)
     return Warehouse(spark, wh.fact_path, dim_paths)

@@ -56,8 +56,8 @@ STAR_REPORTS = {
 RAW_QUERIES = {
     "check_accepted_values": None,
     "source_freshness": """
-SELECT to_timestamp(max(time_stamp)) AS max_loaded_at,
-       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS snapshotted_at
+SELECT make_timestamp(max(time_stamp) * 1000000) AS max_loaded_at,
+       TIMESTAMP '2026-07-01 00:00:00' AS snapshotted_at
 FROM raw_events WHERE collection = 'checkout_success'""",
     "funnel_conversion": analytics.FUNNEL_CONVERSION_SQL,
     "top_search_terms": analytics.TOP_SEARCH_TERMS_SQL,
@@ -124,8 +124,15 @@ def load_queries() -> dict[str, str]:
     return out
 
 
+STAR_TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ["stg_events", "dim_customer", "dim_device", "dim_store", "dim_product",
+              "dim_location", "dim_date", "fact_sales_order"])
+
+
 def reference_sql() -> dict[str, str]:
     out = {name: star_sql(sql) for name, sql in STAR_REPORTS.items()}
+    out["build_star_schema"] = star_sql(STAR_TABLE_COUNTS_SQL)
     for name, sql in RAW_QUERIES.items():
         out[name] = sql if sql is not None else _accepted_values_sql()
     out.update(load_queries())

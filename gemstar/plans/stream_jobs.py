@@ -86,7 +86,7 @@ g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 T
       FROM ev WINDOW w AS (PARTITION BY device_id ORDER BY ts, _id)),
 s AS (SELECT *, sum(st) OVER (PARTITION BY device_id ORDER BY ts, _id ROWS UNBOUNDED PRECEDING) AS sid
       FROM g)
-SELECT device_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts)) AS session_end,
+SELECT device_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timestamp(max(ts) * 1000000) AS session_end,
        CAST(count(DISTINCT _id) AS BIGINT) AS events,
        bool_or(collection = 'checkout_success') AS has_checkout
 FROM s GROUP BY device_id, sid"""

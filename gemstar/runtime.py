@@ -13,6 +13,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar maths, adaptive re-planning
@@ -120,7 +121,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint keeps partitioning and row order within partitions,
     and survives executor loss; it needs :func:`checkpoint_root` to be set.
+    The input is persisted while the checkpoint is written, so it is
+    computed once rather than once for the count and again for the write.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
