@@ -269,3 +269,23 @@ SELECT 'product_by_units', 1, coalesce(n.product_name, 'Unknown'), u.units
 FROM (SELECT product_id, {_UNITS} FROM fact_sales_order WHERE product_id IS NOT NULL
       GROUP BY 1 ORDER BY units DESC NULLS LAST, product_id LIMIT 1) u
 LEFT JOIN {_NAMES} n ON n.product_id = u.product_id"""
+
+
+def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Revenue and orders per store and currency; lines without a store read ``Unknown``."""
+    stores = dim_store.select("store_key", "store_id", "store_domain")
+    joined = fact.join(stores, "store_key", "left")
+    return (joined.groupBy(F.coalesce("store_id", F.lit(UNKNOWN)).alias("store_id"),
+                           F.coalesce("store_domain", F.lit(UNKNOWN)).alias("store_domain"),
+                           "currency")
+            .agg(revenue(), orders(), units()))
+
+
+REVENUE_BY_STORE_SQL = f"""
+SELECT coalesce(s.store_id, 'Unknown') AS store_id,
+       coalesce(s.store_domain, 'Unknown') AS store_domain, f.currency,
+       CAST(sum(CAST(f.line_total AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
+       CAST(sum(f.order_quantity) AS BIGINT) AS units
+FROM fact_sales_order f LEFT JOIN dim_store s ON s.store_key = f.store_key
+GROUP BY 1, 2, 3"""

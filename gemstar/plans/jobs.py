@@ -399,3 +399,8 @@ def checkout_propensity_job(spark, data_dir):
 
     scored, _ = checkout_propensity(_raw(spark, data_dir))
     return scored
+
+
+def revenue_by_store_job(spark, data_dir):
+    """Revenue, orders and units per store (with its domain) and currency."""
+    return reports.revenue_by_store(_fact(spark, data_dir), _dim(spark, data_dir, "dim_store"))

@@ -26,6 +26,7 @@ STAR_REPORTS = {
     "total_revenue": reports.TOTAL_REVENUE_SQL,
     "total_orders": reports.TOTAL_ORDERS_SQL,
     "headline_leaders": reports.HEADLINE_LEADERS_SQL,
+    "revenue_by_store": reports.REVENUE_BY_STORE_SQL,
     "build_fact_sales_order": "SELECT * FROM fact_sales_order",
     "stage_events": "SELECT * FROM stg_events",
     "build_dim_customer": "SELECT * FROM dim_customer",
