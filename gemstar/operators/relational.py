@@ -111,17 +111,18 @@ def generate_series(spark: SparkSession, n: int) -> DataFrame:
 
 def date_spine(spark: SparkSession, part: str, start: _dt.datetime, end: _dt.datetime,
                name: str = "date_") -> DataFrame:
-    """One row per period from ``start``, end excluded; empty when reversed."""
+    """One row per period from ``start``, end excluded; empty when reversed.
+
+    The number of periods counts boundaries crossed, as :func:`date_diff`
+    does; each row is a zoneless datetime.
+    """
     s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     n = spark.range(1).select(date_diff(s, e, part).alias("n")).first()["n"]
     n = max(int(n or 0), 0)
-    ids = spark.range(0, n)
-    return ids.select(F.expr(
-        f"timestamp_add({'day' if part == 'week' else part}, "
-        f"id * {7 if part == 'week' else 1}, cast('{start:%Y-%m-%d %H:%M:%S}' as timestamp_ntz))"
-    ).alias(name)) if part != "quarter" else ids.select(
-        F.expr(f"timestamp_add(month, id * 3, cast('{start:%Y-%m-%d %H:%M:%S}' as timestamp_ntz))"
-               ).alias(name))
+    unit, step = {"week": ("day", 7), "quarter": ("month", 3)}.get(part, (part, 1))
+    origin = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return spark.range(0, n).select(
+        F.timestamp_add(unit, F.col("id") * step, origin).alias(name))
 
 
 def ordinal_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gemstar import runtime
 from gemstar.operators import analytics, quality, reports
 from gemstar.operators import dimensions as dims
-from gemstar.operators.staging import stage_events
+from gemstar.operators.staging import project_events, stage_events
 from gemstar.plans.star import StarSchema, build_star_schema, table_counts
 from gemstar.sources import readers
 from gemstar.sources.writers import read_back, write_table
@@ -74,6 +74,11 @@ def stage_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_events(_raw(spark, data_dir))
 
 
+# Customer, device, store and location dimensions only take distinct values,
+# maxima and "any" flags, which do not depend on how many cart lines an event
+# has, so they read event-level rows and the cart column is never scanned.
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, job: str, schema=None) -> DataFrame:
     path = f"{runtime.new_run_dir(spark, job)}/table"
     write_table(df, path)
@@ -81,17 +86,17 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str, schema=None) -
 
 
 def build_dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = stage_events(_raw(spark, data_dir), dedupe=False)
+    stg = project_events(_raw(spark, data_dir))
     return _write_and_read(spark, dims.build_dim_customer(stg), "dim_customer")
 
 
 def build_dim_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = stage_events(_raw(spark, data_dir), dedupe=False)
+    stg = project_events(_raw(spark, data_dir))
     return _write_and_read(spark, dims.build_dim_device(stg), "dim_device")
 
 
 def build_dim_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = stage_events(_raw(spark, data_dir), dedupe=False)
+    stg = project_events(_raw(spark, data_dir))
     return _write_and_read(spark, dims.build_dim_store(stg), "dim_store")
 
 
@@ -103,7 +108,7 @@ def build_dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = stage_events(_raw(spark, data_dir), dedupe=False)
+    stg = project_events(_raw(spark, data_dir))
     places = readers.read_ip_locations(spark, data_dir)
     return _write_and_read(spark, dims.build_dim_location(stg, places, runtime.default_as_of()),
                            "dim_location")

@@ -19,7 +19,7 @@ from gemstar.operators import dimensions as dims
 from gemstar.operators import incremental as inc
 from gemstar.operators import quality, reports
 from gemstar.operators.facts import fact_lines, unseen_lines
-from gemstar.operators.staging import filter_checkouts, stage_events
+from gemstar.operators.staging import filter_checkouts, project_events, stage_events
 from gemstar.plans.jobs import star_for
 from gemstar.plans.loads import (
     DIM_NAMES,
@@ -83,7 +83,7 @@ def resume_fact_load_job(spark, data_dir):
 def refresh_dim_customer_job(spark, data_dir):
     runtime.configure(spark)
     existing = star_for(spark, data_dir).table("dim_customer")
-    batch = stage_events(_delta_raw(spark, data_dir), dedupe=False)
+    batch = project_events(_delta_raw(spark, data_dir))
     path = f"{runtime.new_run_dir(spark, 'dim_customer_refresh')}/dim_customer"
     write_table(dims.refresh_dim_customer(existing, batch), path)
     return read_back(spark, path)
@@ -103,7 +103,7 @@ def reconcile_tables_job(spark, data_dir):
     """Incrementally refreshed customers against a rebuild over both deliveries."""
     expected = refresh_dim_customer_job(spark, data_dir)
     both = readers.read_raw_events(spark, data_dir).unionByName(_delta_raw(spark, data_dir))
-    actual = dims.build_dim_customer(stage_events(both, dedupe=False))
+    actual = dims.build_dim_customer(project_events(both))
     return quality.reconcile_tables(actual, expected, ["customer_key", "customer_id"])
 
 
