@@ -328,26 +328,44 @@ def sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFram
 def device_identity_graph(raw: DataFrame) -> DataFrame:
     """Connected components of devices linked through shared customer ids.
 
-    Label propagation on the device-customer edge list: each round a
-    customer takes the least label of its devices and each device the least
-    label of its customers.  Every round is two aggregations (combined
-    map-side, so a customer with very many devices is not a hot spot) and is
-    checkpointed; it stops when no label changes.
+    Each device carries a label, a device id of its component, starting as
+    itself.  A round takes, per customer, the least label of its devices and
+    gives every device the least label of its customers (two aggregations,
+    combined map-side, so a customer with very many devices is not a hot
+    spot).  A device whose label dropped also lowers the label of the
+    device it used to point at (hooking), and every device then jumps to
+    its label's label (pointer jumping), so trees merge and flatten in a
+    logarithmic number of rounds.  Labels only decrease and stay inside the
+    component, so at the fixed point every device holds its component's
+    least device id.  Rounds are checkpointed; the loop stops when no label
+    changes.
     """
-    edges = (raw.filter(present(F.col("device_id")) & present(F.col("user_id_db")))
-             .select("device_id", F.col("user_id_db").alias("customer_id")).distinct())
-    edges = cut_lineage(edges)
+    edges = cut_lineage(
+        raw.filter(present(F.col("device_id")) & present(F.col("user_id_db")))
+        .select("device_id", F.col("user_id_db").alias("customer_id")).distinct())
     devices = raw.filter(present(F.col("device_id"))).select("device_id").distinct()
     labels = cut_lineage(devices.withColumn("label", F.col("device_id")))
     while True:
         cust = (edges.join(labels, "device_id")
                 .groupBy("customer_id").agg(F.min("label").alias("clabel")))
-        dev = (edges.join(cust, "customer_id")
-               .groupBy("device_id").agg(F.min("clabel").alias("nlabel")))
-        updated = (labels.join(dev, "device_id", "left")
-                   .select("device_id", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                           (F.col("nlabel") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
+        reached = (edges.join(cust, "customer_id")
+                   .groupBy("device_id").agg(F.min("clabel").alias("nlabel")))
+        hooked = (labels.join(reached, "device_id", "left")
+                  .select("device_id", "label",
+                          F.least("label", F.coalesce("nlabel", "label")).alias("hooked")))
+        # A device whose label dropped also pulls its old label's owner down,
+        # so whole trees move at once (roots hook onto smaller neighbours).
+        roots = (hooked.groupBy(F.col("label").alias("device_id"))
+                 .agg(F.min("hooked").alias("root_hook")))
+        rooted = (hooked.join(roots, "device_id", "left")
+                  .select("device_id", "label",
+                          F.least("hooked", F.coalesce("root_hook", "hooked")).alias("hooked")))
+        parent = rooted.select(F.col("device_id").alias("hooked"), F.col("hooked").alias("jump"))
+        jumped = (rooted.join(parent, "hooked", "left")
+                  .select("device_id", F.least("hooked", F.coalesce("jump", "hooked")).alias("new"),
+                          "label"))
+        updated = cut_lineage(jumped.select(
+            "device_id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")))
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if not changed:

@@ -103,14 +103,6 @@ def unseen_lines(batch_lines: DataFrame, target: DataFrame) -> DataFrame:
     return batch_lines.join(tk, cond, "left_anti")
 
 
-def first_per_line(lines: DataFrame, order_cols: list[Column]) -> DataFrame:
-    """One row per (event_id, product_id), the first by ``order_cols``."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("event_id", "product_id").orderBy(*order_cols)
-    return lines.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 # Reference SQL (DuckDB dialect) for the fact, over ``stg_events`` and the
 # five dimension views named as the tables.
 FACT_SALES_ORDER_SQL = """

@@ -115,46 +115,36 @@ PROPENSITY_EVENTS = ["view_product_detail", "select_product_option", "view_landi
 
 
 def session_features(raw: DataFrame) -> DataFrame:
-    """Per device session: what happened before its first successful checkout.
-
-    Two groups of counts per event type: inside the session before the
-    first checkout (the whole session if there is none), and over the
-    device's earlier sessions (a running sum over its sessions, so each
-    device's window holds at most one row per session).  Also the earlier
-    purchases, the hour and weekday of the start, and the label
-    ``converted``.
+    """Per device session: what the device did in its earlier sessions.
+
+    Per session, counts of each event type (one aggregation, combined
+    map-side, so one endless session is not a hot spot); then running sums
+    over the device's earlier sessions (a window per device holds one row
+    per session, bounded by the time span, not by the event count).  Also
+    the hour and weekday of the start, and the label ``converted``: the
+    session holds a successful checkout.
     """
     tagged = sessionize(session_events(raw))
-    w = Window.partitionBy("device_id", "session_start")
-    first_buy = F.min(F.when(F.col("collection") == CHECKOUT_SUCCESS, F.col("ts"))).over(w)
-    tagged = tagged.withColumn("_first_buy", first_buy)
-    before = F.col("_first_buy").isNull() | (F.col("ts") < F.col("_first_buy"))
+    kinds = PROPENSITY_EVENTS + [CHECKOUT_SUCCESS]
     per_session = tagged.groupBy("device_id", "session_start").agg(
-        *[F.count_if(before & (F.col("collection") == e)).cast("double").alias(f"n_{e}")
-          for e in PROPENSITY_EVENTS],
-        *[F.count_if(F.col("collection") == e).cast("double").alias(f"_all_{e}")
-          for e in PROPENSITY_EVENTS + [CHECKOUT_SUCCESS]],
-        F.count_if(before).cast("double").alias("n_events"),
-        (F.coalesce(F.max(F.when(before, F.col("ts"))), F.col("session_start"))
-         - F.col("session_start")).cast("double").alias("seconds"),
-        F.max(F.col("_first_buy").isNotNull()).cast("double").alias("converted"),
-    )
+        *[F.count_if(F.col("collection") == e).cast("double").alias(f"_all_{e}") for e in kinds],
+        F.count(F.lit(1)).cast("double").alias("n_events"),
+    ).withColumn("converted", (F.col(f"_all_{CHECKOUT_SUCCESS}") > 0).cast("double"))
     earlier = (Window.partitionBy("device_id").orderBy("session_start")
                .rowsBetween(Window.unboundedPreceding, -1))
     history = [F.coalesce(F.sum(f"_all_{e}").over(earlier), F.lit(0.0)).alias(f"prior_{e}")
-               for e in PROPENSITY_EVENTS + [CHECKOUT_SUCCESS]]
+               for e in kinds]
     start = F.timestamp_seconds("session_start")
     return per_session.select(
-        "device_id", "session_start", "converted", "n_events", "seconds",
-        *[f"n_{e}" for e in PROPENSITY_EVENTS], *history,
+        "device_id", "session_start", "converted", "n_events", *history,
         F.count(F.lit(1)).over(earlier).cast("double").alias("prior_sessions"),
         F.hour(start).cast("double").alias("hour"),
         F.dayofweek(start).cast("double").alias("weekday"))
 
 
 # Model inputs: only what is known when the session starts.  Counts inside
-# the session are kept as columns but not used: a session that opens with
-# its checkout has no events before it, which would leak the label.
+# the session are left out: a session that opens with its checkout has no
+# events before it, which would leak the label.
 PROPENSITY_FEATURES = (["prior_sessions", "hour", "weekday"]
                        + [f"prior_{e}" for e in PROPENSITY_EVENTS + [CHECKOUT_SUCCESS]])
 

@@ -95,25 +95,28 @@ def stream_revenue_by_hour(spark: SparkSession, landing: str, out_path: str, che
 
 # ------------------------------------------------------------------ fact load
 
-def _initial_warehouse(spark: SparkSession, state_dir: str) -> Warehouse:
+def _initial_warehouse(spark: SparkSession, state_dir: str, as_of=None) -> Warehouse:
     """An empty fact and dimensions holding only their unknown members."""
-    from gemstar.schemas import STAGING
-
-    empty = spark.createDataFrame([], STAGING)
-    empty_names = spark.createDataFrame([], "product_id bigint, product_name string")
-    empty_places = spark.createDataFrame(
-        [], "ip string, country_long string, country_short string, region string, city string")
-    built = {
-        "dim_customer": dims.build_dim_customer(empty),
-        "dim_device": dims.build_dim_device(empty),
-        "dim_store": dims.build_dim_store(empty),
-        "dim_product": dims.build_dim_product(empty, empty_names),
-        "dim_location": dims.build_dim_location(empty, empty_places),
+    from gemstar.operators.keys import unknown_member
+    from gemstar.schemas import (
+        DIM_CUSTOMER,
+        DIM_DEVICE,
+        DIM_LOCATION,
+        DIM_PRODUCT,
+        DIM_STORE,
+    )
+
+    like = {
+        "dim_customer": (DIM_CUSTOMER, dims.CUSTOMER_UNKNOWN),
+        "dim_device": (DIM_DEVICE, dims.DEVICE_UNKNOWN),
+        "dim_store": (DIM_STORE, dims.STORE_UNKNOWN),
+        "dim_product": (DIM_PRODUCT, dims.product_unknown(as_of)),
+        "dim_location": (DIM_LOCATION, dims.location_unknown(as_of)),
     }
     paths = {}
-    for name, df in built.items():
+    for name, (schema, values) in like.items():
         paths[name] = f"{state_dir}/dims-initial/{name}"
-        write_table(df, paths[name])
+        write_table(unknown_member(spark.createDataFrame([], schema), values), paths[name])
     fact_path = f"{state_dir}/fact_sales_order"
     if not runtime.path_exists(spark, f"{fact_path}/_SUCCESS"):
         write_table(spark.createDataFrame([], FACT_SALES_ORDER), fact_path)
@@ -134,7 +137,7 @@ def stream_fact_load(spark: SparkSession, landing: str, state_dir: str, checkpoi
     def current() -> Warehouse:
         where = runtime.read_marker(spark, pointer)
         if where is None:
-            return _initial_warehouse(spark, state_dir)
+            return _initial_warehouse(spark, state_dir, as_of)
         return Warehouse(spark, f"{state_dir}/fact_sales_order",
                          {n: f"{where}/{n}" for n in DIM_NAMES})
 
