@@ -1,18 +1,20 @@
 """Surrogate keys and unknown members for dimensions.
 
-Dense keys (1..n in natural-key order) are assigned without a global window:
-an unpartitioned ``row_number`` would funnel every member through one task.
-Instead the members are range-partitioned and sorted on the natural key,
-checkpointed to freeze the partition boundaries, counted per partition (one
-small row per partition reaches the driver), and numbered with each
-partition's running offset plus the row's position inside its partition.
+Dense keys (1..n in natural-key order) are assigned without a global window
+over an unbounded input: an unpartitioned ``row_number`` would funnel every
+member through one task.  Large member sets are range-partitioned and sorted
+on the natural key, checkpointed to freeze the partition boundaries, counted
+per partition (one small row per partition reaches the driver), and numbered
+with each partition's running offset plus the row's position inside its
+partition.  Member sets whose counted size is small enough are numbered in
+one task directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemstar.runtime import cut_lineage
@@ -20,17 +22,27 @@ from gemstar.runtime import cut_lineage
 UNKNOWN_KEY = -1
 
 
+# Up to this many members are numbered in one task; the count that proves
+# the bound costs one pass over the member keys.
+SINGLE_TASK_MEMBERS = 100_000
+
+
 def dense_keys(members: DataFrame, natural_key: str, key_name: str,
-               start_after: int = 0) -> DataFrame:
+               start_after: int = 0, single_task_limit: int = SINGLE_TASK_MEMBERS) -> DataFrame:
     """Number distinct ``members`` ``start_after + 1 ...`` in ascending key order.
 
     ``members`` must hold one row per natural key.  Strings order by their
     UTF-8 bytes.  Returns ``members`` with ``key_name`` (bigint) first.
+    When the member count is at most ``single_task_limit`` the numbering is
+    one small window in a single task; otherwise it is distributed.
     """
-    ordered = cut_lineage(
-        members.repartitionByRange(F.col(natural_key).asc_nulls_first())
-        .sortWithinPartitions(F.col(natural_key).asc_nulls_first())
-    )
+    order = F.col(natural_key).asc_nulls_first()
+    if members.count() <= single_task_limit:
+        w = Window.orderBy(order)
+        numbered = members.coalesce(1).withColumn(
+            key_name, (F.row_number().over(w) + F.lit(int(start_after))).cast("bigint"))
+        return numbered.select(key_name, *members.columns)
+    ordered = cut_lineage(members.repartitionByRange(order).sortWithinPartitions(order))
     counts = {
         r["pid"]: r["n"]
         for r in ordered.groupBy(F.spark_partition_id().alias("pid"))
@@ -47,7 +59,7 @@ def dense_keys(members: DataFrame, natural_key: str, key_name: str,
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
                           pid + F.lit(1)) if offsets else F.lit(0).cast("bigint")
     numbered = ordered.withColumn(key_name, (offset + position + F.lit(1)).cast("bigint"))
-    return numbered.select(key_name, *[c for c in members.columns])
+    return numbered.select(key_name, *members.columns)
 
 
 def unknown_member(like: DataFrame, values: Mapping[str, object]) -> DataFrame:
