@@ -41,24 +41,26 @@ def resolve_key(rows: DataFrame, dim: DataFrame, natural: str, key: str,
                 spread_by: list[str]) -> DataFrame:
     """Left-join ``rows`` to ``dim`` on ``natural``; misses and blanks get -1.
 
-    The unknown member never matches.  Rows whose natural key is NULL or
-    empty are spread over the shuffle by ``spread_by`` instead of piling up
-    in one partition.
+    The unknown member never matches.  The join key is the pair (natural
+    key, salt): real keys carry salt 0 on both sides, while rows whose
+    natural key is NULL or empty carry a salt from ``spread_by`` that no
+    dimension row has, so they hash across the shuffle instead of piling up
+    in one partition.  A single struct key keeps the salt in the shuffle's
+    hash (a separate constant key would be folded away by the optimizer).
     """
     nk = F.col(natural)
     usable = nk.isNotNull() if dict(rows.dtypes)[natural] != "string" else present(nk)
     buckets = _salt_buckets(rows)
-    left = rows.withColumn("_nk", F.when(usable, nk)).withColumn(
-        "_salt",
-        F.when(usable, F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)) + 1),
-    )
+    salt = F.when(usable, F.lit(0).cast("bigint")).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)) + 1)
+    left = rows.withColumn("_jk", F.struct(F.when(usable, nk).alias("k"), salt.alias("s")))
     right = dim.filter(F.col(key) != UNKNOWN_KEY).select(
-        F.col(natural).alias("_nk"), F.lit(0).alias("_salt"), F.col(key).alias("_key"))
+        F.struct(F.col(natural).alias("k"), F.lit(0).cast("bigint").alias("s")).alias("_jk"),
+        F.col(key).alias("_key"))
     return (
-        left.join(right, ["_nk", "_salt"], "left")
+        left.join(right, "_jk", "left")
         .withColumn(key, F.coalesce(F.col("_key"), F.lit(UNKNOWN_KEY).cast("bigint")))
-        .drop("_nk", "_salt", "_key")
+        .drop("_jk", "_key")
     )
 
 

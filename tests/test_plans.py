@@ -51,3 +51,14 @@ def test_report_plans_stay_distributed(spark, sf001, build):
         assert bad not in text
     windows = [line for line in text.splitlines() if "Window" in line and "partitionBy" in line]
     assert all("[]" not in line for line in windows)
+
+
+def test_guest_rows_are_salted_in_the_shuffle(spark, sf001):
+    star = jobs.star_for(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(build_fact_sales_order(star.staging, star.dims()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(_jk" in line]
+    assert len(exchanges) >= 5
