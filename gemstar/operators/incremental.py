@@ -166,26 +166,34 @@ def write_static_partition_overwrite(spark: SparkSession, path: str, batch: Data
                                      field: str, values: Sequence) -> None:
     """Store the static overwrite in a table partitioned by ``field``.
 
-    Each listed partition is replaced with the batch's rows for it (empty
-    when the batch has none), through ``INSERT OVERWRITE ... PARTITION``;
+    Listed partitions that the batch fills are replaced in one dynamic
+    overwrite; listed partitions the batch leaves empty are emptied through
+    ``INSERT OVERWRITE ... PARTITION`` (one statement each, only for those);
     batch rows of other partitions are appended.
     """
     schema = spark.read.parquet(path).schema
     ordered = [f.name for f in schema.fields if f.name != field]
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    table = _external_table(spark, path, schema, field)
-    try:
-        for value in values:
-            view = f"{table}_v"
-            batch.filter(F.col(field) == F.lit(value)).select(*ordered).createOrReplaceTempView(view)
-            lit = f"DATE'{value}'" if types[field] == "date" else repr(value)
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{field}` = {lit}) "
-                      f"SELECT * FROM {view}")
+    listed = batch.filter(F.col(field).isin(list(values)))
+    filled = {r[0] for r in listed.select(field).distinct().collect()}
+    (listed.select(*ordered, field).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(field).parquet(path))
+    empty = [v for v in values if v not in filled]
+    if empty:
+        table = _external_table(spark, path, schema, field)
+        try:
+            view = f"{table}_empty"
+            spark.createDataFrame([], StructType([f for f in schema.fields if f.name != field])
+                                  ).createOrReplaceTempView(view)
+            for value in empty:
+                lit = f"DATE'{value}'" if types[field] == "date" else repr(value)
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{field}` = {lit}) "
+                          f"SELECT * FROM {view}")
             spark.catalog.dropTempView(view)
-        rest = batch.filter(partition_value_filter(F.col(field), values))
-        rest.select(*ordered, field).write.mode("append").partitionBy(field).parquet(path)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    rest = batch.filter(partition_value_filter(F.col(field), values))
+    rest.select(*ordered, field).write.mode("append").partitionBy(field).parquet(path)
 
 
 def write_dynamic_partition_overwrite(path: str, batch: DataFrame, field: str) -> None:
