@@ -207,25 +207,54 @@ def order_product_list(fact: DataFrame) -> DataFrame:
             .select("order_id", "product_list", "line_count"))
 
 
-def basket_pairs(fact: DataFrame, min_orders: int = 2) -> DataFrame:
+def basket_pairs(fact: DataFrame, min_orders: int = 2, heavy_products: int = 1000) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders.
 
-    Each order contributes its distinct product pairs (a < b); pair counts
-    are combined map-side before the shuffle on the pair, and products that
-    occur in fewer than ``min_orders`` orders are dropped first since no pair
-    with them can qualify.
+    Products in fewer than ``min_orders`` orders are dropped first, since no
+    pair with them can qualify.  Orders with at most ``heavy_products``
+    distinct products enumerate their pairs (a < b, bounded per order);
+    pair counts are combined map-side.  Heavy orders never enumerate their
+    own pairs: they add to the light orders' candidate pairs through
+    membership joins, and contribute new pairs only where two heavy orders
+    share both products, and every such pair is already in the answer.
     """
     items = (fact.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
              .select("order_id", "product_id").distinct())
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= min_orders).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
-    return (pairs.groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
-            .filter(F.col("orders") >= min_orders))
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    heavy_orders = sizes.filter(F.col("_size") > heavy_products).select("order_id")
+    light = kept.join(heavy_orders, "order_id", "left_anti")
+    heavy = kept.join(heavy_orders, "order_id", "left_semi").select(
+        F.col("order_id").alias("h"), "product_id")
+
+    a = light.select("order_id", F.col("product_id").alias("product_a"))
+    b = light.select("order_id", F.col("product_id").alias("product_b"))
+    light_pairs = (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+                   .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_light")))
+
+    # Pairs that two heavy orders share; each is bought together at least twice.
+    x = heavy.select(F.col("h").alias("h1"), "product_id")
+    y = heavy.select(F.col("h").alias("h2"), "product_id")
+    shared = x.join(y, "product_id").filter(F.col("h1") < F.col("h2"))
+    sa = shared.select("h1", "h2", F.col("product_id").alias("product_a"))
+    sb = shared.select("h1", "h2", F.col("product_id").alias("product_b"))
+    heavy_pairs = (sa.join(sb, ["h1", "h2"]).filter(F.col("product_a") < F.col("product_b"))
+                   .select("product_a", "product_b").distinct())
+
+    candidates = (light_pairs.select("product_a", "product_b").unionByName(heavy_pairs)
+                  .distinct())
+    ha = heavy.select("h", F.col("product_id").alias("product_a"))
+    hb = heavy.select("h", F.col("product_id").alias("product_b"))
+    in_heavy = (candidates.join(ha, "product_a").join(hb, ["h", "product_b"])
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_heavy")))
+    counted = (candidates.join(light_pairs, ["product_a", "product_b"], "left")
+               .join(in_heavy, ["product_a", "product_b"], "left")
+               .select("product_a", "product_b",
+                       (F.coalesce("_light", F.lit(0)) + F.coalesce("_heavy", F.lit(0)))
+                       .cast("bigint").alias("orders")))
+    return counted.filter(F.col("orders") >= min_orders)
 
 
 def daily_order_spine(fact: DataFrame, start: _dt.date = _dt.date(2025, 1, 1),

@@ -130,3 +130,28 @@ def test_checkout_propensity_beats_chance_on_held_out_devices(spark, sf001):
     assert auc > 0.6
     both = scored.groupBy("device_id").agg(F.countDistinct("split").alias("k"))
     assert both.filter("k > 1").count() == 0
+
+
+def test_basket_pairs_with_heavy_orders_matches_brute_force(spark):
+    from itertools import combinations
+
+    from gemstar.operators.analytics import basket_pairs
+
+    # Made-up orders: two big orders sharing products, small ones, a repeat line
+    # and a line without a product.
+    lines = ([("big1", p) for p in range(1, 9)] + [("big2", p) for p in range(5, 12)]
+             + [("s1", 1), ("s1", 2), ("s2", 1), ("s2", 2), ("s2", 2), ("s3", 6), ("s3", 20),
+                ("s4", 20), ("s4", 6), ("s5", None), ("s6", 11), ("s6", 30)])
+    fact = spark.createDataFrame(lines, "order_id string, product_id long")
+    orders = {}
+    for o, p in lines:
+        if p is not None:
+            orders.setdefault(o, set()).add(p)
+    counts = {}
+    for prods in orders.values():
+        for pair in combinations(sorted(prods), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    expected = {k: v for k, v in counts.items() if v >= 2}
+    for heavy in (3, 1000):
+        got = {(r[0], r[1]): r[2] for r in basket_pairs(fact, heavy_products=heavy).collect()}
+        assert got == expected
