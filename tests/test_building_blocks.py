@@ -64,6 +64,7 @@ def _raw(spark, rows):
 
 
 def test_carts(spark):
+    # Made-up events; some carts are deliberately broken or not arrays.
     rows = [
         ("a", "checkout_success", 1, "c1", "d1", "ip", "s", None, None,
          '[{"product_id": 7, "price": "1,00", "amount": 2}, {"product_id": "7", "amount": 5},'
