@@ -80,7 +80,8 @@ def interactions(stg: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10,
-                            rank: int = 16, seed: int = SEED) -> DataFrame:
+                            rank: int = 16, seed: int = SEED, usual_owned: int = 100
+                            ) -> DataFrame:
     """Top ``k`` products per customer that they have not bought yet.
 
     Columns: customer_id, rank, product_id, score.
@@ -96,8 +97,20 @@ def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10
               .select("customer_id", "product_id").distinct())
     users = data.select("user", "customer_id").distinct()
     owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned"))
-    depth = int(k + (owned.agg(F.max("_owned")).first()[0] or 0))
-    recs = model.recommendForUserSubset(users.select("user"), depth)
+    sized = users.join(owned, "customer_id", "left").withColumn(
+        "_owned", F.coalesce("_owned", F.lit(0)))
+    # Ask for k plus the products a customer already owns, so k new ones
+    # remain after removing them.  Most customers own few products; the rare
+    # heavy buyers get a second, deeper request instead of deepening
+    # everyone's.
+    depth = sized.agg(
+        F.max(F.when(F.col("_owned") <= usual_owned, F.col("_owned"))).alias("common"),
+        F.max(F.when(F.col("_owned") > usual_owned, F.col("_owned"))).alias("heavy")).first()
+    common = sized.filter(F.col("_owned") <= usual_owned).select("user")
+    recs = model.recommendForUserSubset(common, k + int(depth["common"] or 0))
+    if depth["heavy"] is not None:
+        heavy = sized.filter(F.col("_owned") > usual_owned).select("user")
+        recs = recs.unionByName(model.recommendForUserSubset(heavy, k + int(depth["heavy"])))
     flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "r")).select(
         "user", F.col("r.item").cast("bigint").alias("product_id"), F.col("r.rating").alias("score"))
     named = flat.join(users, "user").join(bought, ["customer_id", "product_id"], "left_anti")
