@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # JSON number and a quoted number read the same way.
 CART_ITEM_DDL = "struct<product_id:string,price:string,currency:string,amount:string>"
 
+# Standard JSON only: text with single-quoted names or values does not parse.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
 
 def json_array_items(c: Column) -> Column:
     """Split a JSON array into the text of its elements.
@@ -22,7 +25,7 @@ def json_array_items(c: Column) -> Column:
     that does not parse) gives NULL.  ``[]`` gives an empty array.
     """
     return F.when(
-        F.ltrim(c).startswith("["), F.from_json(c, "array<string>")
+        F.ltrim(c).startswith("["), F.from_json(c, "array<string>", JSON_OPTIONS)
     )
 
 

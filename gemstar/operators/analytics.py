@@ -519,3 +519,35 @@ PARTITION_STATS_SQL = """
 SELECT min(d) AS first_partition, max(d) AS last_partition,
        CAST(count(*) AS BIGINT) AS partition_count, CAST(sum(n) AS BIGINT) AS total_rows
 FROM (SELECT CAST(order_timestamp AS DATE) AS d, count(*) AS n FROM fact_sales_order GROUP BY 1)"""
+
+
+def cart_abandonment(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per UTC day of session start: sessions that added to the cart, those of
+    them that did not reach a successful checkout, and the abandoned share."""
+    tagged = sessionize(session_events(raw), gap_seconds)
+    per_session = tagged.groupBy("device_id", "session_start").agg(
+        F.bool_or(F.col("collection") == ADD_TO_CART).alias("_added"),
+        F.bool_or(F.col("collection") == CHECKOUT_SUCCESS).alias("_bought"))
+    carts = per_session.filter("_added")
+    daily = carts.groupBy(event_day(F.col("session_start")).alias("session_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("cart_sessions"),
+        F.count_if(~F.col("_bought")).cast("bigint").alias("abandoned"))
+    return daily.withColumn("abandonment_rate", F.col("abandoned") / F.col("cart_sessions"))
+
+
+CART_ABANDONMENT_SQL = """
+WITH ev AS (SELECT DISTINCT _id, device_id, time_stamp AS ts, collection FROM raw_events
+            WHERE time_stamp IS NOT NULL AND device_id IS NOT NULL AND device_id <> ''),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS st
+      FROM ev WINDOW w AS (PARTITION BY device_id ORDER BY ts, _id)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY device_id ORDER BY ts, _id ROWS UNBOUNDED PRECEDING) AS sid
+      FROM g),
+sess AS (SELECT device_id, sid, min(ts) AS start_ts,
+                bool_or(collection = 'add_to_cart_action') AS added,
+                bool_or(collection = 'checkout_success') AS bought
+         FROM s GROUP BY device_id, sid)
+SELECT CAST(make_timestamp(start_ts * 1000000) AS DATE) AS session_date,
+       CAST(count(*) AS BIGINT) AS cart_sessions,
+       CAST(count(*) FILTER (WHERE NOT bought) AS BIGINT) AS abandoned,
+       count(*) FILTER (WHERE NOT bought) / count(*) AS abandonment_rate
+FROM sess WHERE added GROUP BY 1"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gemstar.functions.columns import (
     CART_ITEM_DDL,
+    JSON_OPTIONS,
     digits_to_long,
     json_array_items,
     normalize_price,
@@ -57,7 +58,8 @@ def cart_lines(cart: Column, price_style: str = "legacy") -> Column:
     """
     parsed = F.transform(
         json_array_items(cart),
-        lambda x, i: F.struct(F.from_json(x, CART_ITEM_DDL).alias("item"), i.alias("pos")),
+        lambda x, i: F.struct(F.from_json(x, CART_ITEM_DDL, JSON_OPTIONS).alias("item"),
+                              i.alias("pos")),
     )
     items = F.transform(
         parsed,

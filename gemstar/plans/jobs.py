@@ -409,3 +409,8 @@ def checkout_propensity_job(spark, data_dir):
 def revenue_by_store_job(spark, data_dir):
     """Revenue, orders and units per store (with its domain) and currency."""
     return reports.revenue_by_store(_fact(spark, data_dir), _dim(spark, data_dir, "dim_store"))
+
+
+def cart_abandonment_job(spark, data_dir):
+    """Per day, sessions that added to the cart and how many of them did not buy."""
+    return analytics.cart_abandonment(_raw(spark, data_dir))

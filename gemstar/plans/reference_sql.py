@@ -64,6 +64,7 @@ FROM raw_events WHERE collection = 'checkout_success'""",
     "top_search_terms": analytics.TOP_SEARCH_TERMS_SQL,
     "traffic_by_site_section": analytics.TRAFFIC_BY_SITE_SECTION_SQL,
     "payment_method_mix": analytics.PAYMENT_METHOD_MIX_SQL,
+    "cart_abandonment": analytics.CART_ABANDONMENT_SQL,
     "ingest_raw_events": """
 SELECT * FROM raw_events WHERE _id IS NOT NULL AND _id <> '' AND time_stamp IS NOT NULL""",
 }
