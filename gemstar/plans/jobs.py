@@ -121,16 +121,22 @@ def build_fact_sales_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole first build into a new folder; row count per written table."""
+    """Run the whole first build; row count per written table.
+
+    The build runs twice over one new folder: the rerun replaces every table
+    the first run wrote, and the counts are read from the replaced tables.
+    """
     runtime.configure(spark)
-    star = build_star_schema(
-        spark,
-        readers.read_raw_events(spark, data_dir),
-        readers.read_ip_locations(spark, data_dir),
-        readers.read_product_names(spark, data_dir),
-        runtime.new_run_dir(spark, "star"),
-        as_of=runtime.default_as_of(),
-    )
+    out_dir = runtime.new_run_dir(spark, "star")
+    for _ in range(2):
+        star = build_star_schema(
+            spark,
+            readers.read_raw_events(spark, data_dir),
+            readers.read_ip_locations(spark, data_dir),
+            readers.read_product_names(spark, data_dir),
+            out_dir,
+            as_of=runtime.default_as_of(),
+        )
     return table_counts(star)
 
 

@@ -296,8 +296,11 @@ def write_ingestion_partitioned_job(spark, data_dir):
 
 
 def copy_tables_job(spark, data_dir):
+    """Copy the raw events and the later delivery into one table, replacing
+    the destination (which first holds an earlier copy of the delivery)."""
     runtime.configure(spark)
     path = f"{runtime.new_run_dir(spark, 'copy')}/raw_events_all"
+    w.copy_tables([_delta_raw(spark, data_dir)], path)
     w.copy_tables([readers.read_raw_events(spark, data_dir), _delta_raw(spark, data_dir)], path)
     return read_back(spark, path, RAW_EVENTS)
 
@@ -360,9 +363,11 @@ def seed_csv_lookup_job(spark, data_dir):
     """Load the product lookup from delimited text, replacing the stored lookup."""
     runtime.configure(spark)
     run = runtime.new_run_dir(spark, "seed")
-    text = f"{run}/product_names.csv"
-    w.write_csv(readers.read_product_names(spark, data_dir), text)
+    names = readers.read_product_names(spark, data_dir)
     table = f"{run}/product_names"
+    write_table(names, table)
+    text = f"{run}/product_names.csv"
+    w.write_csv(names, text)
     write_table(readers.seed_csv(spark, text, readers.DECLARED["product_names_raw"]), table)
     return read_back(spark, table, readers.DECLARED["product_names_raw"])
 
