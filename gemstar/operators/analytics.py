@@ -233,6 +233,10 @@ def basket_pairs(fact: DataFrame, min_orders: int = 2, heavy_products: int = 100
     b = light.select("order_id", F.col("product_id").alias("product_b"))
     light_pairs = (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_light")))
+    if not heavy_orders.limit(1).collect():
+        return light_pairs.select("product_a", "product_b",
+                                  F.col("_light").cast("bigint").alias("orders")).filter(
+            F.col("orders") >= min_orders)
 
     # Pairs that two heavy orders share; each is bought together at least twice.
     x = heavy.select(F.col("h").alias("h1"), "product_id")
