@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-META = ["scd_id", "scd_updated_at", "valid_from", "valid_to", "is_deleted"]
 FAR_FUTURE = _dt.datetime(9999, 12, 31, tzinfo=_dt.timezone.utc)
 
 

@@ -530,7 +530,6 @@ SELECT * FROM stg_delta
 WHERE (SELECT max(order_timestamp) FROM stg_events) IS NULL
    OR order_timestamp > (SELECT max(order_timestamp) FROM stg_events)"""
 
-_R = ", ".join(_RAW_COLS)
 _B = f"({_DELTA_AS_RAW})"
 
 

@@ -66,10 +66,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/gemstar-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(run_dir: str, name: str) -> str:
-    return f"{run_dir}/{name}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

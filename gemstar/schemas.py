@@ -94,13 +94,6 @@ DIM_DATE = _schema(
     "year_number bigint, is_weekend boolean"
 )
 
-SCD_HISTORY = _schema(
-    "scd_id string, product_id bigint, product_name string, collection_name string, "
-    "base_price double, status string, scd_updated_at timestamp, "
-    "valid_from timestamp, valid_to timestamp"
-)
-
-
 def with_field(schema: StructType, name: str, data_type) -> StructType:
     """A copy of ``schema`` with one more nullable column (the input is unchanged)."""
     return StructType(list(schema.fields) + [StructField(name, data_type, True)])

@@ -14,12 +14,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemstar.runtime import list_dir, path_exists
+from gemstar.runtime import list_dir
 from gemstar.schemas import (
     IP_LOCATIONS,
     PRODUCT_NAMES,
     PRODUCT_SNAPSHOTS,
-    RAW_COLUMNS,
     RAW_EVENTS,
 )
 
@@ -206,11 +205,3 @@ def seed_csv(spark: SparkSession, path: str, schema, delimiter: str = ",") -> Da
         .option("mode", "FAILFAST")
         .csv(path)
     )
-
-
-def raw_columns() -> list[str]:
-    return list(RAW_COLUMNS)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

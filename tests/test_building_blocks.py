@@ -229,3 +229,78 @@ def test_stored_dynamic_overwrite_keeps_null_partition(spark, tmp_path):
     inc.write_dynamic_partition_overwrite(path, batch, "d")
     got = sorted((r["x"], r["d"]) for r in spark.read.schema("x long, d date").parquet(path).collect())
     assert got == sorted([(9, days[0]), (2, days[1]), (3, None), (7, None)])
+
+
+def test_grouping_helpers(spark):
+    from gemstar.operators import relational as R
+
+    df = spark.createDataFrame([("g", "b", 2), ("g", "a", 1), ("g", None, 3), ("g", "a", 4),
+                                ("h", "c", 5)], "k string, v string, n long")
+    lists = {r["k"]: r["v"] for r in R.group_listagg(df, "k", "v").collect()}
+    assert lists == {"g": "a,a,b", "h": "c"}
+    first_two = {r["k"]: r["v"] for r in R.group_listagg(df, "k", "v", sep="|", order_by=["n"],
+                                                           limit=2).collect()}
+    assert first_two == {"g": "a|b", "h": "c"}
+    sets = {r["k"]: r["v"] for r in R.group_array_agg(df, "k", "v", distinct=True).collect()}
+    assert sets == {"g": ["a", "b"], "h": ["c"]}
+    assert {r["k"]: r["v"] for r in R.group_max(df, "k", "v").collect()} == {"g": "b", "h": "c"}
+    flags = R.group_bool_or(df, "k", F.col("v") == "c", "has_c").collect()
+    assert {r["k"]: r["has_c"] for r in flags} == {"g": False, "h": True}
+    assert [r["k"] for r in R.group_count_having(df, ["k"], F.col("n") > 1).collect()] == ["g"]
+    same = R.group_any_value(df.filter("k = 'h'"), "k", "v").first()
+    assert (same["k"], same["v"]) == ("h", "c")
+    assert R.distinct_keys(df, ["k"]).count() == 2
+    assert [r["n"] for r in R.limit_rows(R.sort_rows(df, ["n"]), 2, ["n"]).collect()] == [1, 2]
+    a = spark.createDataFrame([(1,), (1,), (2,)], "x long")
+    b = spark.createDataFrame([(2,), (3,)], "x long")
+    assert [r["x"] for r in R.intersect_distinct(a, b).collect()] == [2]
+    assert [r["x"] for r in R.except_distinct(a, b).collect()] == [1]
+    days = R.date_range(spark, dt.date(2020, 2, 27), dt.date(2020, 3, 1))
+    assert days.count() == 4
+
+
+def test_scalar_helpers(spark):
+    df = spark.createDataFrame(
+        [('{"a": 1, "b": {"c": 2}, "d": [1], "e": null}', "shard_20240131", True, ["1", "x"],
+          "2.6", dt.date(2020, 2, 10))],
+        "j string, t string, f boolean, arr array<string>, num string, d date")
+    r = df.select(
+        C.json_scalar(F.col("j"), "$.a").alias("a"), C.json_scalar(F.col("j"), "$.b").alias("b"),
+        C.json_scalar(F.col("j"), "$.d").alias("d"), C.json_scalar(F.col("j"), "$.e").alias("e"),
+        C.regex_extract(F.col("t"), r"_(\d{8})$").alias("day"),
+        C.regex_extract(F.lit("none"), r"_(\d{8})$").alias("miss"),
+        C.bool_to_text(F.col("f")).alias("flag"),
+        C.safe_cast(F.col("arr"), "array<int>").alias("ints"),
+        C.strict_cast(F.col("num"), "bigint").alias("rounded"),
+        C.period_last_day(F.col("d"), "month").alias("eom"),
+        C.period_last_day(F.col("d"), "quarter").alias("eoq"),
+        C.epoch_to_timestamp(F.lit(0)).alias("epoch"),
+        C.null_safe_equals(F.lit(None).cast("int"), F.lit(None).cast("int"), True).alias("nn"),
+        C.array_append(C.array_construct([F.lit("x")]), F.lit("y")).alias("xy"),
+        C.array_concat(F.col("arr"), C.array_construct([], "string")).alias("same"),
+    ).first()
+    assert (r["a"], r["b"], r["d"], r["e"]) == ("1", None, None, None)
+    assert (r["day"], r["miss"], r["flag"]) == ("20240131", None, "true")
+    assert (r["ints"], r["rounded"]) == ([1, None], 3)
+    assert (r["eom"], r["eoq"]) == (dt.date(2020, 2, 29), dt.date(2020, 3, 31))
+    assert r["epoch"] == dt.datetime(1970, 1, 1) and r["nn"] is True
+    assert r["xy"] == ["x", "y"] and r["same"] == ["1", "x"]
+
+
+def test_corrected_agent_rules(spark):
+    # Made-up agent text.
+    df = spark.createDataFrame([("Mozilla (iPad; CPU OS 16_3 like Mac OS X) Mobile Safari",)], "a string")
+    r = df.select(C.classify_device_type(F.col("a"), C.CORRECTED_DEVICE_TYPE_RULES).alias("t"),
+                  C.classify_os(F.col("a"), C.CORRECTED_OS_RULES).alias("o"),
+                  C.classify_browser(F.col("a"), C.CORRECTED_BROWSER_RULES).alias("b")).first()
+    assert (r["t"], r["o"], r["b"]) == ("tablet", "iOS", "Safari")
+
+
+def test_unknown_rows_and_views(spark):
+    from gemstar.operators.keys import default_dimension_row
+    from gemstar.sources.writers import publish_view
+
+    row = default_dimension_row(spark, "store_key", dt.datetime(2025, 1, 1)).first()
+    assert (row["store_key"], row["label"], row["is_default"]) == (-1, "Unknown", True)
+    publish_view(spark.createDataFrame([(1,)], "x long"), "gemstar_test_view")
+    assert spark.sql("SELECT sum(x) FROM gemstar_test_view").first()[0] == 1
