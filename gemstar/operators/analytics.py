@@ -555,3 +555,48 @@ SELECT CAST(make_timestamp(start_ts * 1000000) AS DATE) AS session_date,
        CAST(count(*) FILTER (WHERE NOT bought) AS BIGINT) AS abandoned,
        count(*) FILTER (WHERE NOT bought) / count(*) AS abandonment_rate
 FROM sess WHERE added GROUP BY 1"""
+
+
+def product_view_to_buy(raw: DataFrame, stg: DataFrame) -> DataFrame:
+    """Per product: distinct devices that viewed its page, distinct devices
+    that bought it, and buyers per viewer (NULL without viewers).
+
+    Views come from product-page events' ``viewing_product_id`` (whole-number
+    text), purchases from checkout staging lines; both sides are reduced to
+    distinct (device, product) pairs before counting.
+    """
+    from gemstar.functions.columns import digits_to_long
+
+    views = (raw.filter((F.col("collection") == VIEW_PRODUCT) & present(F.col("device_id")))
+             .select("device_id", digits_to_long(F.col("viewing_product_id")).alias("product_id"))
+             .filter(F.col("product_id").isNotNull()).distinct()
+             .groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("viewers")))
+    buys = (stg.filter((F.col("event_type") == CHECKOUT_SUCCESS) & present(F.col("device_id"))
+                       & F.col("product_id").isNotNull())
+            .select("device_id", "product_id").distinct()
+            .groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("buyers")))
+    both = views.join(buys, "product_id", "full_outer").select(
+        "product_id", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+        F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"))
+    return both.withColumn("view_to_buy",
+                           F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")))
+
+
+PRODUCT_VIEW_TO_BUY_SQL = """
+SELECT coalesce(v.product_id, b.product_id) AS product_id,
+       CAST(coalesce(v.viewers, 0) AS BIGINT) AS viewers,
+       CAST(coalesce(b.buyers, 0) AS BIGINT) AS buyers,
+       CASE WHEN coalesce(v.viewers, 0) > 0 THEN coalesce(b.buyers, 0) / v.viewers END AS view_to_buy
+FROM (SELECT product_id, count(*) AS viewers FROM (
+        SELECT DISTINCT device_id,
+               CASE WHEN regexp_full_match(trim(viewing_product_id), '[+-]?[0-9]{1,18}')
+                    THEN TRY_CAST(trim(viewing_product_id) AS BIGINT) END AS product_id
+        FROM raw_events
+        WHERE collection = 'view_product_detail' AND device_id IS NOT NULL AND device_id <> '')
+      WHERE product_id IS NOT NULL GROUP BY 1) v
+FULL OUTER JOIN (
+      SELECT product_id, count(*) AS buyers FROM (
+        SELECT DISTINCT device_id, product_id FROM stg_events
+        WHERE event_type = 'checkout_success' AND device_id IS NOT NULL AND device_id <> ''
+          AND product_id IS NOT NULL)
+      GROUP BY 1) b ON v.product_id = b.product_id"""

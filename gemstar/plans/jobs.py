@@ -420,3 +420,8 @@ def revenue_by_store_job(spark, data_dir):
 def cart_abandonment_job(spark, data_dir):
     """Per day, sessions that added to the cart and how many of them did not buy."""
     return analytics.cart_abandonment(_raw(spark, data_dir))
+
+
+def product_view_to_buy_job(spark, data_dir):
+    """Per product, viewing devices, buying devices and buyers per viewer."""
+    return analytics.product_view_to_buy(_raw(spark, data_dir), star_for(spark, data_dir).staging)
