@@ -289,3 +289,23 @@ SELECT coalesce(s.store_id, 'Unknown') AS store_id,
        CAST(sum(f.order_quantity) AS BIGINT) AS units
 FROM fact_sales_order f LEFT JOIN dim_store s ON s.store_key = f.store_key
 GROUP BY 1, 2, 3"""
+
+
+def revenue_by_store_country(fact: DataFrame, dim_store: DataFrame,
+                             dim_location: DataFrame) -> DataFrame:
+    """Revenue, orders and units per store, buyer country and currency."""
+    rows = _with_member(_with_member(fact, dim_store, "store_key", ["store_id"]),
+                        dim_location, "location_key", ["country_name"])
+    return rows.groupBy("store_id", "country_name", "currency").agg(revenue(), orders(), units())
+
+
+REVENUE_BY_STORE_COUNTRY_SQL = f"""
+SELECT coalesce(s.store_id, 'Unknown') AS store_id,
+       coalesce(l.country_name, 'Unknown') AS country_name, f.currency,
+       CAST(sum(CAST(f.line_total AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
+       CAST(sum(f.order_quantity) AS BIGINT) AS units
+FROM fact_sales_order f
+LEFT JOIN dim_store s ON s.store_key = f.store_key
+LEFT JOIN dim_location l ON l.location_key = f.location_key
+GROUP BY 1, 2, 3"""

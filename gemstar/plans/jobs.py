@@ -425,3 +425,10 @@ def cart_abandonment_job(spark, data_dir):
 def product_view_to_buy_job(spark, data_dir):
     """Per product, viewing devices, buying devices and buyers per viewer."""
     return analytics.product_view_to_buy(_raw(spark, data_dir), star_for(spark, data_dir).staging)
+
+
+def revenue_by_store_country_job(spark, data_dir):
+    """Revenue, orders and units per store, buyer country and currency."""
+    return reports.revenue_by_store_country(_fact(spark, data_dir),
+                                            _dim(spark, data_dir, "dim_store"),
+                                            _dim(spark, data_dir, "dim_location"))

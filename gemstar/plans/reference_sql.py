@@ -27,6 +27,7 @@ STAR_REPORTS = {
     "total_orders": reports.TOTAL_ORDERS_SQL,
     "headline_leaders": reports.HEADLINE_LEADERS_SQL,
     "revenue_by_store": reports.REVENUE_BY_STORE_SQL,
+    "revenue_by_store_country": reports.REVENUE_BY_STORE_COUNTRY_SQL,
     "product_view_to_buy": analytics.PRODUCT_VIEW_TO_BUY_SQL,
     "build_fact_sales_order": "SELECT * FROM fact_sales_order",
     "stage_events": "SELECT * FROM stg_events",
