@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemstar.llm import decontamination, secrets, sharding
-from gemstar.llm.common import read_table
+from gemstar.llm import decontamination, licenses, packing, secrets, sharding, simhash, toxicity
+from gemstar.llm.common import read_table, stored
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,28 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases, tags and labels per document."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", licenses.license_evidence(F.col("text")).alias("found"))
+    base = F.filter("found.places", lambda p: p["kind"] == "phrase")
+    labels = F.array_sort(F.array_distinct(F.transform("base", lambda p: p["label"])))
+    return docs.select("doc_id", "found", base.alias("base")).select(
+        "doc_id", "found.n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda p: p["word"])).alias("first_word"),
+        F.array_max(F.transform("base", lambda p: p["word"])).alias("last_word"),
+        F.concat_ws(",", labels).alias("base_labels"), F.concat_ws(",", "found.labels").alias("labels"),
+        "found.score")
+
+
+def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint per document, and the group of near copies it belongs to."""
+    marked = read_table(spark, data_dir, "documents").select(
+        "doc_id", simhash.fingerprint(F.col("text"), 3).alias("fingerprint"))
+    return simhash.group_fingerprints(stored(marked, "simhash"), 3).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials per document: counts by pattern and a digest of their places."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -52,3 +74,30 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in sequences of 4096 tokens."""
+    pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), capacity=4096)
+    return packing.pack_pieces(pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 4096)
+
+
+def _held_out(parts: int):
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents, a fifth of which is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(5)).select("doc_id", "toxic")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.train_toxicity(docs.join(labels, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of being toxic per document."""
+    model = toxicity_model(spark, data_dir)
+    return (read_table(spark, data_dir, "documents")
+            .select("doc_id", _held_out(5).alias("held_out"),
+                    toxicity.toxicity_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
