@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemstar.llm import decontamination, licenses, packing, secrets, sharding, simhash, toxicity
+from gemstar.llm import (
+    decontamination,
+    language_model,
+    lattice,
+    licenses,
+    packing,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+)
 from gemstar.llm.common import read_table, stored
 
 
@@ -39,6 +49,18 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "found.score")
 
 
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every vector to near copies (cosine 0.95 or more) and its group."""
+    return lattice.group_vectors(read_table(spark, data_dir, "embeddings"), 0.95)
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that a tenth of them did not train."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0")
+    return scores.select("doc_id", _held_out(10).alias("held_out"), *scores.columns[1:])
+
+
 def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint per document, and the group of near copies it belongs to."""
     marked = read_table(spark, data_dir, "documents").select(
@@ -78,7 +100,11 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every tokenised document lies in sequences of 4096 tokens."""
-    pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), capacity=4096)
+    return pack_table(read_table(spark, data_dir, "documents"))
+
+
+def pack_table(documents: DataFrame) -> DataFrame:
+    pieces = packing.tokenized_pieces(documents, capacity=4096)
     return packing.pack_pieces(pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 4096)
 

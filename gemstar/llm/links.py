@@ -18,10 +18,11 @@ BUCKET_PART = 1000
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries (``bucket``, ``id``, ...) whose bucket holds more than one, ready to compare.
 
-    Adds ``part``: rows that share ``bucket`` and ``part`` are to be compared
-    with each other.  A bucket of more than :data:`BUCKET_PART` rows is dealt
-    into parts, and every pair of parts meets once (a part also meets itself),
-    so no task holds a large bucket whole and no pair is missed.
+    Adds ``part`` and ``side``: rows that share ``bucket`` and ``part`` but not
+    ``side`` are to be compared with each other.  A bucket of more than
+    :data:`BUCKET_PART` rows is dealt into parts, and every pair of parts meets
+    once (a part also meets itself), so no task holds a large bucket whole and
+    every pair is compared once.
     """
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
     parts = F.ceil(F.col("_n") / BUCKET_PART)
@@ -30,6 +31,8 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
             .withColumn("_own", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
             .withColumn("part", F.least("_own", "_other") * F.col("_parts") + F.greatest("_own", "_other"))
+            # Within one part all sides differ; between two parts there are two sides.
+            .withColumn("side", F.when(F.col("_own") == F.col("_other"), F.lit(-1)).otherwise(F.col("_own")))
             .drop("_n", "_parts", "_own", "_other"))
 
 
@@ -67,9 +70,9 @@ def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield table, groups(table)
 
 
-def near_pairs(groups: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]
+def near_pairs(groups: np.ndarray, sides: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places (i, j) of the pairs within a group for which ``near(i, j)`` holds.
+    """Places (i, j) of the pairs to compare for which ``near(i, j)`` holds.
 
     Compares every row with the one ``step`` places on, for growing steps, so
     many small groups cost no more than one large one and memory stays in
@@ -82,9 +85,10 @@ def near_pairs(groups: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.n
         i = i[groups[i] == groups[i + step]]
         if not len(i):
             return
-        close = near(i, i + step)
-        if close.any():
-            yield i[close], i[close] + step
+        a = i[(sides[i] != sides[i + step]) | (sides[i] < 0)]
+        a = a[near(a, a + step)]
+        if len(a):
+            yield a, a + step
         step += 1
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -18,7 +19,10 @@ from gemstar.llm.common import stored, with_rank
 
 END_ID = 1
 # Words whose ids a worker keeps; it starts afresh when the table is full.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+# Ids by word, kept between the tasks of a worker, for one tokenizer at a time.
+_known: dict[str, dict[bytes, bytes]] = {}
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Lengths over this share of a sequence are packed by configuration, the rest by best fit.
 LARGE_SHARE = 1 / 8
 # Numbers of size groups to try: few are quick to fill, many round up less.
@@ -46,18 +50,33 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str | None = None, ca
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(settings)
-        known: dict[bytes, bytes] = {}
-        end = np.array([END_ID], "<u4").tobytes()
+        if settings not in _known:
+            _known.clear()
+            _known[settings] = {}
+        known = _known[settings]
+
+        def learn(words: set[bytes]) -> None:
+            """Ids of new words; a word's closing punctuation has ids of its own."""
+            parts = {}
+            for word in words:
+                stem = word.rstrip(PUNCTUATION)
+                parts[word] = (stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word else (word,)
+            new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
+            for part, got in zip(new, tokenizer.encode_batch_fast(
+                    [p.decode() for p in new], add_special_tokens=False), strict=True):
+                known[part] = array("I", got.ids).tobytes()
+            for word, ps in parts.items():
+                known[word] = b"".join(map(known.__getitem__, ps))
+
+        end = array("I", [END_ID]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                texts = [(t or b"").split() for t in part.column(1).to_pylist()]
+                # The tokenizer ignores case, except in its own marks.
+                texts = [(t if b"<|" in t else t.lower()).split() if t else [] for t in part.column(1).to_pylist()]
                 if len(known) > KNOWN_WORDS:
-                    known = {}
-                new = [w for w in {w for t in texts for w in t} if w not in known]
-                for word, got in zip(new, tokenizer.encode_batch_fast(
-                        [w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[word] = np.array(got.ids, "<u4").tobytes()
+                    known.clear()
+                learn({w for t in texts for w in t if w not in known})
                 rows, pieces, starts, ids = [], [], [], []
                 for row, words in enumerate(texts):
                     whole = b"".join([*map(known.__getitem__, words), end])

@@ -16,6 +16,8 @@ HEX_KEY = r"[0-9a-f]{16,}"
 STRING = r"[A-Za-z0-9+/_-]{16,}"
 
 MIN_ASSIGNED = 12
+# Stands in a text where a secret was.
+MARK = "[secret]"
 KINDS = ("assign", "access", "hex", "random")
 
 # Symbols of the character model; any other character counts as the last one.
@@ -140,7 +142,7 @@ def find_secrets(documents: DataFrame, model: list[float], text: str = "text",
         "_fixed", _located(whole, STRING, F.col("_string"), 3, unseen))).alias("secrets"))
 
 
-def redact_secrets(documents: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
+def redact_secrets(documents: DataFrame, text: str = "text", mark: str = MARK) -> DataFrame:
     """Replace the places listed in ``secrets`` by ``mark`` and drop that column.
 
     Overlapping places are replaced together.  Texts without secrets stay as

@@ -84,13 +84,14 @@ def group_fingerprints(rows: DataFrame, distance: int = 3, key: str = "doc_id",
             ids = table["id"].to_numpy()
             marks = table["mark"].to_numpy().view(np.uint64)
             root = np.arange(len(ids))
-            for i, j in near_pairs(groups, lambda i, j, m=marks: np.bitwise_count(m[i] ^ m[j]) <= distance):
+            for i, j in near_pairs(groups, table["side"].to_numpy(),
+                                   lambda i, j, m=marks: np.bitwise_count(m[i] ^ m[j]) <= distance):
                 unite(root, i, j)
             joined = np.flatnonzero(root != np.arange(len(ids)))
             yield pa.RecordBatch.from_pydict({"a": ids[joined], "b": ids[root[joined]]})
 
     edges = (shared_buckets(entries).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-             .select("bucket", "part", "id", "mark").mapInArrow(linked, "a long, b long"))
+             .select("bucket", "part", "side", "id", "mark").mapInArrow(linked, "a long, b long"))
     groups = marks.join(components(edges), F.col("id") == F.col("node"), "left").select(
         F.col("mark").alias("_mark"), F.coalesce("component", "id").alias("component_id"))
     return (rows.drop("component_id").join(groups, F.col(mark).eqNullSafe(F.col("_mark")), "left").drop("_mark"))
