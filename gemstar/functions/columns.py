@@ -38,12 +38,12 @@ def json_scalar(c: Column, path: str) -> Column:
 def digits_to_long(c: Column) -> Column:
     """Whole-number text (optionally signed) as a bigint; anything else is NULL."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 # -------------------------------------------------------------------- prices
 
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def normalize_price(c: Column, style: str = "legacy") -> Column:

@@ -69,7 +69,7 @@ PRODUCT_PAGE = r"-[0-9]+\.html$"
 
 def page_parts(url: Column) -> dict[str, Column]:
     """Host, language and section of a page address, query removed."""
-    path = F.regexp_replace(url, r"\?.*$", "")
+    path = F.substring_index(url, "?", 1)
     parts = F.split(path, "/")
 
     def part(n):
@@ -286,7 +286,7 @@ def order_values(fact: DataFrame) -> DataFrame:
     """Per (currency, order): the sum of its line totals; orders with no total dropped."""
     return (fact.filter(F.col("order_id").isNotNull() & F.col("line_total").isNotNull())
             .groupBy("currency", "order_id")
-            .agg(F.sum(F.col("line_total").cast("decimal(38,6)")).cast("double").alias("value")))
+            .agg(F.sum(F.col("line_total").cast("double")).alias("value")))
 
 
 def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -589,7 +589,7 @@ SELECT coalesce(v.product_id, b.product_id) AS product_id,
        CASE WHEN coalesce(v.viewers, 0) > 0 THEN coalesce(b.buyers, 0) / v.viewers END AS view_to_buy
 FROM (SELECT product_id, count(*) AS viewers FROM (
         SELECT DISTINCT device_id,
-               CASE WHEN regexp_full_match(trim(viewing_product_id), '[+-]?[0-9]{1,18}')
+               CASE WHEN regexp_full_match(trim(viewing_product_id), '[+-]?[0-9]+')
                     THEN TRY_CAST(trim(viewing_product_id) AS BIGINT) END AS product_id
         FROM raw_events
         WHERE collection = 'view_product_detail' AND device_id IS NOT NULL AND device_id <> '')

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from gemstar.operators.quality import schema_diff
@@ -270,7 +271,10 @@ def load_after_high_water(target: DataFrame, batch: DataFrame, field: str) -> Da
 
     An empty target (no non-NULL value) loads every batch row.
     """
-    high = target.agg(F.max(field)).first()[0]
+    timed = isinstance(target.schema[field].dataType, T.TimestampType)
+    greatest = F.max(field)
+    high = target.agg(F.unix_micros(greatest) if timed else greatest).first()[0]
     if high is None:
         return batch
-    return batch.filter(F.col(field) > F.lit(high))
+    # A time passes through Python as a number, so the driver's zone cannot move it.
+    return batch.filter(F.col(field) > (F.timestamp_micros(F.lit(high)) if timed else F.lit(high)))

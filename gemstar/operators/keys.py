@@ -2,19 +2,18 @@
 
 Dense keys (1..n in natural-key order) are assigned without a global window
 over an unbounded input: an unpartitioned ``row_number`` would funnel every
-member through one task.  Large member sets are range-partitioned and sorted
+member through one task.  Members are range-partitioned and sorted
 on the natural key, checkpointed to freeze the partition boundaries, counted
 per partition (one small row per partition reaches the driver), and numbered
 with each partition's running offset plus the row's position inside its
-partition.  Member sets whose counted size is small enough are numbered in
-one task directly.
+partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemstar.runtime import cut_lineage
@@ -22,26 +21,15 @@ from gemstar.runtime import cut_lineage
 UNKNOWN_KEY = -1
 
 
-# Up to this many members are numbered in one task; the count that proves
-# the bound costs one pass over the member keys.
-SINGLE_TASK_MEMBERS = 100_000
-
 
 def dense_keys(members: DataFrame, natural_key: str, key_name: str,
-               start_after: int = 0, single_task_limit: int = SINGLE_TASK_MEMBERS) -> DataFrame:
+               start_after: int = 0) -> DataFrame:
     """Number distinct ``members`` ``start_after + 1 ...`` in ascending key order.
 
     ``members`` must hold one row per natural key.  Strings order by their
     UTF-8 bytes.  Returns ``members`` with ``key_name`` (bigint) first.
-    When the member count is at most ``single_task_limit`` the numbering is
-    one small window in a single task; otherwise it is distributed.
     """
     order = F.col(natural_key).asc_nulls_first()
-    if members.count() <= single_task_limit:
-        w = Window.orderBy(order)
-        numbered = members.coalesce(1).withColumn(
-            key_name, (F.row_number().over(w) + F.lit(int(start_after))).cast("bigint"))
-        return numbered.select(key_name, *members.columns)
     ordered = cut_lineage(members.repartitionByRange(order).sortWithinPartitions(order))
     counts = {
         r["pid"]: r["n"]
@@ -78,15 +66,3 @@ def unknown_member(like: DataFrame, values: Mapping[str, object]) -> DataFrame:
 def append_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Add the unknown member row (key -1), even when the dimension is empty."""
     return dim.unionByName(unknown_member(dim, values))
-
-
-def default_dimension_row(spark, key_name: str = "dimension_key", as_of=None) -> DataFrame:
-    """Generic unknown member: key -1, label and description ``Unknown``."""
-    ts = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
-    return spark.range(1).select(
-        F.lit(UNKNOWN_KEY).cast("bigint").alias(key_name),
-        F.lit("Unknown").alias("label"),
-        F.lit("Unknown").alias("description"),
-        F.lit(True).alias("is_default"),
-        ts.alias("updated_at"),
-    )

@@ -23,7 +23,7 @@ from gemstar.functions.columns import UNKNOWN
 
 
 def revenue(col: str = "line_total") -> Column:
-    return F.sum(F.col(col).cast("decimal(38,6)")).cast("double").alias("revenue")
+    return F.sum(F.col(col).cast("double")).alias("revenue")
 
 
 def orders() -> Column:

@@ -136,13 +136,13 @@ FROM (
            e.utm_medium, e.key_search, e.referrer_url AS referrer, e.is_paypal,
            e.viewing_product_id, make_timestamp(e.time_stamp * 1000000) AS order_timestamp,
            u.pos,
-           CASE WHEN regexp_full_match(trim(u.it->>'product_id'), '[+-]?[0-9]{1,18}')
+           CASE WHEN regexp_full_match(trim(u.it->>'product_id'), '[+-]?[0-9]+')
                 THEN TRY_CAST(trim(u.it->>'product_id') AS BIGINT) END AS product_id,
            CASE WHEN regexp_full_match(translate(u.it->>'price', ',.''', '.'),
                                        '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
                 THEN TRY_CAST(translate(u.it->>'price', ',.''', '.') AS DOUBLE) END AS unit_price,
            u.it->>'currency' AS currency,
-           CASE WHEN regexp_full_match(trim(u.it->>'amount'), '[+-]?[0-9]{1,18}')
+           CASE WHEN regexp_full_match(trim(u.it->>'amount'), '[+-]?[0-9]+')
                 THEN TRY_CAST(trim(u.it->>'amount') AS BIGINT) END AS quantity
     FROM (
       SELECT DISTINCT * EXCLUDE (option),

@@ -5,6 +5,8 @@ every run."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ HISTORY_COLUMNS = ["scd_id", "product_id", *PRODUCT_ATTRIBUTES, "scd_updated_at"
 
 
 def extract_times(snapshots: DataFrame) -> list:
-    """The distinct extract times, ascending (one small row per extract)."""
-    return [r[0] for r in snapshots.select("extracted_at").distinct()
-            .orderBy("extracted_at").collect()]
+    """The distinct extract times in UTC, ascending (one small row per extract)."""
+    micros = snapshots.select(F.unix_micros("extracted_at").alias("t")).distinct().orderBy("t")
+    return [runtime.utc(1970, 1, 1) + _dt.timedelta(microseconds=r.t) for r in micros.collect()]
 
 
 def replay(spark: SparkSession, data_dir: str, snap: Snapshot, job: str,

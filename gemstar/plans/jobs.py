@@ -20,8 +20,9 @@ from gemstar.operators import analytics, quality, reports
 from gemstar.operators import dimensions as dims
 from gemstar.operators.staging import project_events, stage_events
 from gemstar.plans.star import StarSchema, build_star_schema, table_counts
+from gemstar.schemas import FACT_SALES_ORDER
 from gemstar.sources import readers
-from gemstar.sources.writers import read_back, write_table
+from gemstar.sources.writers import read_back, write_clustered, write_table
 
 _STARS: dict[tuple, StarSchema] = {}
 _LOCK = threading.Lock()
@@ -115,28 +116,24 @@ def build_dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_sales_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact, built over staging and freshly built dimensions, stored clustered."""
-    star = star_for(spark, data_dir)
-    return star.fact
+    """The fact, built over staging and dimensions, stored clustered on every call."""
+    path = f"{runtime.new_run_dir(spark, 'fact')}/fact_sales_order"
+    write_clustered(star_for(spark, data_dir).fact, path, ["order_timestamp"])
+    return read_back(spark, path, FACT_SALES_ORDER)
 
 
 def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole first build; row count per written table.
-
-    The build runs twice over one new folder: the rerun replaces every table
-    the first run wrote, and the counts are read from the replaced tables.
-    """
+    """Run the whole first build; row count per written table."""
     runtime.configure(spark)
     out_dir = runtime.new_run_dir(spark, "star")
-    for _ in range(2):
-        star = build_star_schema(
-            spark,
-            readers.read_raw_events(spark, data_dir),
-            readers.read_ip_locations(spark, data_dir),
-            readers.read_product_names(spark, data_dir),
-            out_dir,
-            as_of=runtime.default_as_of(),
-        )
+    star = build_star_schema(
+        spark,
+        readers.read_raw_events(spark, data_dir),
+        readers.read_ip_locations(spark, data_dir),
+        readers.read_product_names(spark, data_dir),
+        out_dir,
+        as_of=runtime.default_as_of(),
+    )
     return table_counts(star)
 
 

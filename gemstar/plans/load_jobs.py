@@ -116,7 +116,9 @@ def microbatch_fact_load_job(spark, data_dir, start=_dt.date(2026, 6, 21),
     fact_path = f"{run}/fact_by_day"
     w.write_time_partitioned(star.fact, fact_path, "order_timestamp", "day", "order_date")
 
-    raw_stg = stage_events(readers.read_raw_events(spark, data_dir))
+    bounds = [int(_dt.datetime.combine(d, _dt.time(), _dt.timezone.utc).timestamp()) for d in (start, end)]
+    raw_stg = stage_events(readers.read_raw_events(spark, data_dir).filter(
+        (F.col("time_stamp") >= bounds[0]) & (F.col("time_stamp") < bounds[1])))
     delta_stg = stage_events(_delta_raw(spark, data_dir))
     wh = Warehouse(spark, star.path("fact_sales_order"),
                    {n: star.path(n) for n in DIM_NAMES})
@@ -127,7 +129,8 @@ def microbatch_fact_load_job(spark, data_dir, start=_dt.date(2026, 6, 21),
     window = ((F.col("order_timestamp") >= F.lit(start).cast("timestamp"))
               & (F.col("order_timestamp") < F.lit(end).cast("timestamp")))
     delta_lines = filter_checkouts(delta_stg).filter(window)
-    raw_lines = unseen_lines(filter_checkouts(raw_stg).filter(window), delta_lines)
+    # A line sent again replaces the stored one even where its new type or time is left out.
+    raw_lines = unseen_lines(filter_checkouts(raw_stg).filter(window), delta_stg)
     source = fact_lines(raw_lines.unionByName(delta_lines), refreshed)
     days = [start + _dt.timedelta(days=i) for i in range((end - start).days)]
     batch = source.withColumn("order_date", F.to_date("order_timestamp"))
@@ -249,7 +252,7 @@ def sync_event_schema_job(spark, data_dir):
     run, path = _stored_raw(spark, data_dir, "sync_schema")
     target = read_back(spark, path, RAW_EVENTS)
     delivery = readers.read_delivery(spark, data_dir)
-    digits = F.col("store_id").rlike("^[0-9]+$")
+    digits = F.col("store_id").rlike(r"^[0-9]+\z")
     synced = inc.sync_all_columns(
         target, delivery,
         converters={"store_id": F.when(digits, F.col("store_id").try_cast("bigint"))})

@@ -1,7 +1,6 @@
 """Runnable streaming jobs.  Each lands the given tables as deliveries in a
-fresh folder of this run, runs the stream until it has caught up, then runs
-it again from its checkpoint (as a restart would) and returns the stored
-result."""
+fresh folder of this run, runs the stream until it has caught up and returns
+the stored result."""
 
 from __future__ import annotations
 
@@ -25,24 +24,21 @@ def _landed_raw(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]
 
 def stream_dedupe_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run, landing = _landed_raw(spark, data_dir, "stream_dedupe")
-    for _ in range(2):
-        pipelines.stream_deduplicated_events(spark, landing, f"{run}/events",
-                                             f"{run}/checkpoint")
+    pipelines.stream_deduplicated_events(spark, landing, f"{run}/events",
+                                         f"{run}/checkpoint")
     return read_back(spark, f"{run}/events", RAW_EVENTS)
 
 
 def stream_revenue_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run, landing = _landed_raw(spark, data_dir, "stream_revenue")
-    for _ in range(2):
-        pipelines.stream_revenue_by_hour(spark, landing, f"{run}/revenue_by_hour",
-                                         f"{run}/checkpoint")
+    pipelines.stream_revenue_by_hour(spark, landing, f"{run}/revenue_by_hour",
+                                     f"{run}/checkpoint")
     return read_back(spark, f"{run}/revenue_by_hour")
 
 
 def stream_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run, landing = _landed_raw(spark, data_dir, "stream_sessions")
-    for _ in range(2):
-        path = pipelines.stream_sessions(spark, landing, f"{run}/state", f"{run}/checkpoint")
+    path = pipelines.stream_sessions(spark, landing, f"{run}/state", f"{run}/checkpoint")
     return pipelines.read_sessions(spark, path)
 
 

@@ -18,6 +18,8 @@ landed and stops; run it again (same checkpoint) to pick up new deliveries.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def stream_revenue_by_hour(spark: SparkSession, landing: str, out_path: str, che
              .select(F.date_trunc("hour", "order_timestamp").alias("hour_start"), "currency",
                      (F.col("quantity").cast("double") * F.col("unit_price")).alias("line_total")))
     hourly = lines.groupBy("hour_start", "currency").agg(
-        F.sum(F.col("line_total").cast("decimal(38,6)")).alias("revenue"),
+        F.sum(F.col("line_total").cast("double")).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -129,7 +131,9 @@ def stream_fact_load(spark: SparkSession, landing: str, state_dir: str, checkpoi
 
     Every delivery goes through the incremental load (dimensions refreshed,
     unseen lines appended); the first one starts from empty dimensions, which
-    gives the first build's keys.  Which dimensions are current is recorded
+    gives the first build's keys.  A delivery may land in several files and
+    arrive over several micro-batches; lines already stored are never added
+    again, so a repeated micro-batch changes nothing.  Which dimensions are current is recorded
     next to the fact, so a restarted stream continues from the stored state.
     """
     pointer = f"{state_dir}/current_dims"
@@ -143,14 +147,11 @@ def stream_fact_load(spark: SparkSession, landing: str, state_dir: str, checkpoi
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for number in delivery_numbers(batch):
-            done = f"{state_dir}/done/delivery={number:05d}"
-            if runtime.path_exists(spark, done):
-                continue
             rows = batch.filter(F.col("delivery") == number).drop("delivery")
-            work = f"{state_dir}/loads/delivery={number:05d}"
+            # A folder per attempt: a repeated micro-batch may read what the first one wrote.
+            work = f"{state_dir}/loads/delivery={number:05d}-batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
             load_fact_incremental(current(), rows, places, names, work, as_of)
             runtime.write_marker(spark, pointer, f"{work}/dims")
-            runtime.write_marker(spark, done, "done")
 
     stream = read_deliveries(spark, landing)
     _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
@@ -178,13 +179,15 @@ def stream_sessions(spark: SparkSession, landing: str, state_dir: str, checkpoin
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ev = analytics.session_events(batch).withColumn("bucket", _bucket())
+        # Buckets of the whole batch: a repeat after a failure finds its events stored
+        # already, but their sessions may still be missing.
+        touched = [r[0] for r in ev.select("bucket").distinct().collect()]
         if runtime.path_exists(spark, events_path):
             stored = spark.read.parquet(events_path).select("_id", "bucket")
             ev = ev.join(stored, ["_id", "bucket"], "left_anti")
         staged = f"{state_dir}/staged/batch={batch_id:08d}"
         write_table(ev, staged)
         fresh = spark.read.parquet(staged)
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
         if not touched:
             return
         fresh.write.mode("append").partitionBy("bucket").parquet(events_path)

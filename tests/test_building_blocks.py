@@ -296,11 +296,8 @@ def test_corrected_agent_rules(spark):
     assert (r["t"], r["o"], r["b"]) == ("tablet", "iOS", "Safari")
 
 
-def test_unknown_rows_and_views(spark):
-    from gemstar.operators.keys import default_dimension_row
+def test_published_view_reads_its_query(spark):
     from gemstar.sources.writers import publish_view
 
-    row = default_dimension_row(spark, "store_key", dt.datetime(2025, 1, 1)).first()
-    assert (row["store_key"], row["label"], row["is_default"]) == (-1, "Unknown", True)
     publish_view(spark.createDataFrame([(1,)], "x long"), "gemstar_test_view")
     assert spark.sql("SELECT sum(x) FROM gemstar_test_view").first()[0] == 1
