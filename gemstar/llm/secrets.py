@@ -76,7 +76,7 @@ def train_string_model(samples: DataFrame) -> list[float]:
 
 
 def _ratio(string: Column, model: list[float]) -> Column:
-    """Mean log-likelihood ratio per character pair of a string."""
+    """Log-likelihood ratio of a string: secret over ordinary."""
     weights = F.from_json(F.lit(str(model)), "array<double>")
     size = len(ALPHABET)
 
@@ -84,9 +84,8 @@ def _ratio(string: Column, model: list[float]) -> Column:
         place = F.instr(F.lit(ALPHABET), F.substring(string, i, F.lit(1)))
         return F.when(place > 0, place - 1).otherwise(size - 1)
 
-    total = F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0),
+    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0),
                         lambda acc, i: acc + F.get(weights, code(i) * size + code(i + 1)))
-    return total / (F.length(string) - 1)
 
 
 def _located(text: Column, pattern: str, matches: Column, kind: int, keep) -> Column:
@@ -111,15 +110,15 @@ def _located(text: Column, pattern: str, matches: Column, kind: int, keep) -> Co
 
 
 def find_secrets(documents: DataFrame, model: list[float], text: str = "text",
-                 threshold: float = 1.0) -> DataFrame:
+                 threshold: float = 8.0) -> DataFrame:
     """Add ``secrets`` to every row: the places of credentials in its text.
 
     ``secrets`` lists ``start``, ``kind`` (place in :data:`KINDS`), ``end`` and
     ``value``, ordered by start and kind; places are code points, ends
     exclusive.  Assigned values of at least 12 characters, access keys and
     hexadecimal keys are found by pattern.  Any other unbroken string counts as
-    a secret when its mean log-likelihood ratio under ``model`` exceeds
-    ``threshold`` and no pattern covers part of it.  NULL and empty texts hold
+    a secret when its log-likelihood ratio under ``model`` exceeds
+    ``threshold`` (8: about 3000 to 1) and no pattern covers part of it.  NULL and empty texts hold
     no secrets; an input column called ``secrets`` is replaced.
     """
     own = [c for c in documents.columns if c != "secrets"]
