@@ -110,7 +110,7 @@ def _located(text: Column, pattern: str, matches: Column, kind: int, keep) -> Co
 
 
 def find_secrets(documents: DataFrame, model: list[float], text: str = "text",
-                 threshold: float = 8.0) -> DataFrame:
+                 threshold: float = 2.0) -> DataFrame:
     """Add ``secrets`` to every row: the places of credentials in its text.
 
     ``secrets`` lists ``start``, ``kind`` (place in :data:`KINDS`), ``end`` and
@@ -118,7 +118,7 @@ def find_secrets(documents: DataFrame, model: list[float], text: str = "text",
     exclusive.  Assigned values of at least 12 characters, access keys and
     hexadecimal keys are found by pattern.  Any other unbroken string counts as
     a secret when its log-likelihood ratio under ``model`` exceeds
-    ``threshold`` (8: about 3000 to 1) and no pattern covers part of it.  NULL and empty texts hold
+    ``threshold`` (2: about 7 to 1) and no pattern covers part of it.  NULL and empty texts hold
     no secrets; an input column called ``secrets`` is replaced.
     """
     own = [c for c in documents.columns if c != "secrets"]
