@@ -19,7 +19,7 @@ from gemstar.llm.common import stored, with_rank
 
 END_ID = 1
 # Words whose ids a worker keeps; it starts afresh when the table is full.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 # Ids by word, kept between the tasks of a worker, for one tokenizer at a time.
 _known: dict[str, dict[bytes, bytes]] = {}
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -54,6 +54,9 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str | None = None, ca
             _known.clear()
             _known[settings] = {}
         known = _known[settings]
+        vocabulary = tokenizer.get_vocab()
+        closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
         def learn(words: set[bytes]) -> None:
             """Ids of new words; a word's closing punctuation has ids of its own."""
@@ -62,6 +65,16 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str | None = None, ca
                 stem = word.rstrip(PUNCTUATION)
                 parts[word] = (stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word else (word,)
             new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
+            # Words of letters are encoded in one go: each ends with its only closing token.
+            letters = [p for p in new if p.decode().isalpha()]
+            ids = np.array(tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(closes[ids]) + 1
+            if len(ends) == len(letters):
+                whole, at = ids.tobytes(), 0
+                for part, to in zip(letters, (4 * ends).tolist(), strict=True):
+                    known[part] = whole[at:to]
+                    at = to
+                new = [p for p in new if p not in known]
             for part, got in zip(new, tokenizer.encode_batch_fast(
                     [p.decode() for p in new], add_special_tokens=False), strict=True):
                 known[part] = array("I", got.ids).tobytes()
