@@ -31,8 +31,8 @@ def json_array_items(c: Column) -> Column:
 
 def json_scalar(c: Column, path: str) -> Column:
     """A scalar at ``path`` as text; missing, null, objects and arrays give NULL."""
-    v = F.get_json_object(c, path)
-    return F.when(~(v.startswith("{") | v.startswith("[")), v)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(c), path, "variant"))
+    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.get_json_object(c, path))
 
 
 def digits_to_long(c: Column) -> Column:

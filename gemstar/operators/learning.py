@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gemstar.functions.columns import digits_to_long, present
 from gemstar.operators.analytics import session_events, sessionize
+from gemstar.operators.keys import dense_keys
 from gemstar.operators.staging import CHECKOUT_SUCCESS
 
 SEED = 7
@@ -75,8 +76,7 @@ def interactions(stg: DataFrame, dim_customer: DataFrame) -> DataFrame:
               .filter(F.col("product_id").isNotNull()))
     scores = bought.unionByName(viewed).groupBy("customer_id", "product_id").agg(
         F.sum("w").alias("strength"))
-    return scores.join(customers, "customer_id").filter(
-        F.col("product_id").between(0, 2**31 - 1))
+    return scores.join(customers, "customer_id")
 
 
 def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10,
@@ -86,9 +86,12 @@ def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10
 
     Columns: customer_id, rank, product_id, score.
     """
-    data = interactions(stg, dim_customer).select(
-        F.col("customer_key").cast("int").alias("user"),
-        F.col("product_id").cast("int").alias("item"), "strength", "customer_id")
+    known = interactions(stg, dim_customer)
+    # The model takes 32-bit item numbers; product ids may be longer.
+    items = dense_keys(known.select("product_id").distinct(), "product_id", "item").select(
+        F.col("item").cast("int").alias("item"), "product_id")
+    data = known.join(items, "product_id").select(
+        F.col("customer_key").cast("int").alias("user"), "item", "strength", "customer_id")
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True,
               rank=rank, regParam=0.05, alpha=10.0, maxIter=10, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
@@ -112,7 +115,7 @@ def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10
         heavy = sized.filter(F.col("_owned") > usual_owned).select("user")
         recs = recs.unionByName(model.recommendForUserSubset(heavy, k + int(depth["heavy"])))
     flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "r")).select(
-        "user", F.col("r.item").cast("bigint").alias("product_id"), F.col("r.rating").alias("score"))
+        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")).join(items, "item").drop("item")
     named = flat.join(users, "user").join(bought, ["customer_id", "product_id"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))
     return (named.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -18,14 +18,14 @@ from gemstar import runtime
 from gemstar.operators import dimensions as dims
 from gemstar.operators import incremental as inc
 from gemstar.operators import quality, reports
-from gemstar.operators.facts import fact_lines, unseen_lines
+from gemstar.operators.facts import FACT_LINES_SQL, fact_lines, unseen_lines
 from gemstar.operators.staging import filter_checkouts, project_events, stage_events
 from gemstar.plans.jobs import star_for
 from gemstar.plans.loads import (
     DIM_NAMES,
-    LoadInterrupted,
     Warehouse,
     load_fact_incremental,
+    pending_lines,
     refresh_dimensions,
 )
 from gemstar.schemas import FACT_SALES_ORDER, RAW_EVENTS, with_field
@@ -67,16 +67,15 @@ def load_fact_incremental_job(spark, data_dir):
 
 
 def resume_fact_load_job(spark, data_dir):
-    """A fact load stopped after its first chunk, then restarted to completion."""
+    """A fact load stopped while it appended its lines, then restarted to completion."""
     runtime.configure(spark)
     run = runtime.new_run_dir(spark, "fact_resume")
     wh = _stored_warehouse(spark, data_dir, run)
     args = (wh, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
             readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
-    try:
-        load_fact_incremental(*args, stop_after=1, n_chunks=4)
-    except LoadInterrupted:
-        pass
+    pending, _ = pending_lines(*args)
+    landed = read_back(spark, pending, FACT_SALES_ORDER).filter(F.xxhash64("event_id", "product_id") % 3 == 0)
+    write_table(landed, wh.fact_path, "append")
     return load_fact_incremental(*args).fact()
 
 
@@ -397,29 +396,6 @@ _DELTA_AS_RAW = ("SELECT " + ", ".join(
     + " FROM raw_events_delta")
 
 
-def _keyed_lines(source: str) -> str:
-    """Fact rows for the checkout staging rows of ``source`` against refreshed dimensions."""
-    return f"""
-SELECT ('0x' || substr(md5(s.event_id || '-' || coalesce(CAST(s.product_id AS VARCHAR), 'NA')),
-        1, 15))::BIGINT AS sales_order_key,
-       s.event_id, s.order_id, s.product_id,
-       coalesce(c.customer_key, -1) AS customer_key,
-       CASE WHEN s.product_id IS NULL THEN -1
-            ELSE ('0x' || substr(md5(CAST(s.product_id AS VARCHAR)), 1, 15))::BIGINT END AS product_key,
-       coalesce(CAST(strftime(s.order_timestamp, '%Y%m%d') AS BIGINT), -1) AS date_key,
-       CASE WHEN s.ip IS NULL OR s.ip = '' THEN -1
-            ELSE ('0x' || substr(md5(s.ip), 1, 15))::BIGINT END AS location_key,
-       coalesce(d.device_key, -1) AS device_key,
-       coalesce(st.store_key, -1) AS store_key,
-       s.quantity AS order_quantity, s.order_timestamp, s.unit_price,
-       s.quantity * s.unit_price AS line_total, s.currency
-FROM {source} s
-LEFT JOIN dim_customer2 c ON c.customer_id = s.customer_id AND c.customer_key <> -1
-LEFT JOIN dim_device2 d ON d.device_id = s.device_id AND d.device_key <> -1
-LEFT JOIN dim_store2 st ON st.store_id = s.store_id AND st.store_key <> -1
-WHERE s.event_type = 'checkout_success'"""
-
-
 LOAD_EXTRA_SQL = [
     ("delta_raw", _DELTA_AS_RAW),
     ("stg_delta", None),
@@ -447,7 +423,7 @@ SELECT CAST((SELECT greatest(max(store_key), 0) FROM dim_store)
 FROM (SELECT DISTINCT store_id FROM stg_delta
       WHERE store_id IS NOT NULL AND store_id <> ''
         AND store_id NOT IN (SELECT store_id FROM dim_store))"""),
-    ("delta_lines", _keyed_lines("stg_delta")),
+    ("delta_lines", FACT_LINES_SQL.format(staging="stg_delta", version="2")),
     ("loaded", """
 SELECT * FROM fact_sales_order
 UNION ALL
@@ -469,7 +445,7 @@ WHERE r.event_type = 'checkout_success'
                     AND d.product_id IS NOT DISTINCT FROM r.product_id
                     AND d.order_timestamp >= TIMESTAMP '2026-06-21 00:00:00'
                     AND d.order_timestamp < TIMESTAMP '2026-07-01 00:00:00')"""),
-    ("window_lines", _keyed_lines("window_stg")),
+    ("window_lines", FACT_LINES_SQL.format(staging="window_stg", version="2")),
 ]
 
 

@@ -5,8 +5,8 @@ refreshed with it (existing keys never move), its checkout lines are keyed
 against the refreshed dimensions, and only lines whose (event_id,
 product_id) pair is not stored yet are appended.  Loaded lines are never
 changed.  New lines are first written to a pending table and appended from
-there, so a stopped load can be restarted: progress markers (one per
-finished chunk) live next to the stored fact, outside the job.
+there in one go, so a stopped load can be restarted: the pending table and a
+marker of the finished append live in the load's folder, outside the job.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gemstar import runtime
 from gemstar.operators import dimensions as dims
-from gemstar.operators.facts import fact_lines, unseen_lines
+from gemstar.operators.facts import fact_lines, loaded_lines, unseen_lines
 from gemstar.operators.staging import filter_checkouts, stage_events
 from gemstar.schemas import FACT_SALES_ORDER
 from gemstar.sources.writers import read_back, write_table
@@ -26,10 +25,6 @@ from gemstar.sources.writers import read_back, write_table
 DIM_NAMES = ["dim_customer", "dim_device", "dim_store", "dim_product", "dim_location"]
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised when a load is told to stop early (used to rehearse restarts)."""
-
-
 @dataclass
 class Warehouse:
     """Folders of a stored fact and its current dimensions."""
@@ -75,80 +70,33 @@ def pending_lines(wh: Warehouse, batch_raw: DataFrame, places: DataFrame, names:
     batch_stg = read_back(spark, stg_path)
     dim_paths = refresh_dimensions(wh, batch_stg, places, names, f"{work_dir}/dims", as_of)
     refreshed = {n: read_back(spark, p) for n, p in dim_paths.items()}
-    lines = fact_lines(filter_checkouts(batch_stg), refreshed)
+    checkouts = filter_checkouts(batch_stg)
+    unseen = unseen_lines(checkouts, loaded_lines(wh.fact(), checkouts))
     pending = f"{work_dir}/pending_lines"
-    write_table(unseen_lines(lines, wh.fact()), pending)
+    write_table(fact_lines(unseen, refreshed), pending)
     return pending, dim_paths
 
 
-def chunk_of(n_chunks: int):
-    """Deterministic chunk number of a line from its natural key."""
-    return F.pmod(F.xxhash64("event_id", F.coalesce(F.col("product_id").cast("string"),
-                                                   F.lit("NA"))), F.lit(n_chunks))
-
-
-ROWS_PER_CHUNK = 2_000_000
-
-
-def chunk_count(spark: SparkSession, pending_path: str) -> int:
-    """Chunks for appending pending lines: one per ``ROWS_PER_CHUNK`` rows.
-
-    The count comes from the pending table's file footers.  The number is
-    recorded next to the progress markers so a restart uses the same split.
-    """
-    n = read_back(spark, pending_path, FACT_SALES_ORDER).count()
-    return max(1, -(-n // ROWS_PER_CHUNK))
-
-
-def append_pending(wh: Warehouse, pending_path: str, progress_dir: str,
-                   n_chunks: int | None = None, stop_after: int | None = None) -> None:
-    """Append pending lines to the stored fact chunk by chunk, restartably.
-
-    A chunk already marked done is skipped.  Before appending, a chunk is
-    anti-joined against the stored fact, so a chunk whose files landed but
-    whose marker did not is not appended twice.  ``stop_after`` raises
-    :class:`LoadInterrupted` after that many chunks (to rehearse a stop).
-    """
-    spark = wh.spark
-    plan = f"{progress_dir}/chunks"
-    recorded = runtime.read_marker(spark, plan)
-    if recorded is not None:
-        n_chunks = int(recorded)
-    else:
-        n_chunks = n_chunks or chunk_count(spark, pending_path)
-        runtime.write_marker(spark, plan, str(n_chunks))
-    done = set(runtime.list_dir(spark, progress_dir))
-    pending = read_back(spark, pending_path, FACT_SALES_ORDER).withColumn("_chunk", chunk_of(n_chunks))
-    written = 0
-    for chunk in range(n_chunks):
-        marker = f"chunk-{chunk:05d}"
-        if marker in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            raise LoadInterrupted(f"stopped before chunk {chunk}")
-        rows = pending.filter(F.col("_chunk") == chunk).drop("_chunk")
-        # The stored fact's files are listed when this plan is built, so the
-        # append below never reads its own output.
-        unseen_lines(rows, wh.fact()).write.mode("append").parquet(wh.fact_path)
-        runtime.write_marker(spark, f"{progress_dir}/{marker}", "done")
-        written += 1
-
-
 def load_fact_incremental(wh: Warehouse, batch_raw: DataFrame, places: DataFrame,
-                          names: DataFrame, work_dir: str, as_of=None,
-                          stop_after: int | None = None, n_chunks: int | None = None
-                          ) -> Warehouse:
+                          names: DataFrame, work_dir: str, as_of=None) -> Warehouse:
     """Add a delivery's unseen order lines to the stored fact.
 
     Rerunning with the same ``work_dir`` after a stop resumes: pending lines
-    already computed are reused and finished chunks are skipped.
+    already computed are reused, and those that reached the fact before the
+    stop are left out.
     """
     spark = wh.spark
     pending = f"{work_dir}/pending_lines"
-    dims_dir = f"{work_dir}/dims"
-    if runtime.path_exists(spark, f"{pending}/_SUCCESS"):
-        dim_paths = {n: f"{dims_dir}/{n}" for n in DIM_NAMES}
+    finished = f"{work_dir}/appended"
+    resumed = runtime.path_exists(spark, f"{pending}/_SUCCESS")
+    if resumed:
+        dim_paths = {n: f"{work_dir}/dims/{n}" for n in DIM_NAMES}
     else:
         pending, dim_paths = pending_lines(wh, batch_raw, places, names, work_dir, as_of)
-    append_pending(wh, pending, f"{work_dir}/progress", n_chunks=n_chunks, stop_after=stop_after)
+    if runtime.read_marker(spark, finished) is None:
+        rows = read_back(spark, pending, FACT_SALES_ORDER)
+        if resumed:
+            rows = unseen_lines(rows, loaded_lines(wh.fact(), rows))
+        write_table(rows, wh.fact_path, "append")
+        runtime.write_marker(spark, finished, "done")
     return Warehouse(spark, wh.fact_path, dim_paths)

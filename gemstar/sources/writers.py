@@ -47,9 +47,10 @@ def write_clustered(df: DataFrame, path: str, cols: Sequence[str], mode: str = "
 
 def _partitioned_write(df: DataFrame, path: str, part_col: str, mode: str,
                        order_cols: Sequence[str] = ()) -> None:
+    """Write one folder per value of ``part_col``; a large one is shared by several tasks."""
     order = [F.col(part_col).asc_nulls_first()] + [F.col(c) for c in order_cols]
     (
-        df.repartitionByRange(*order)
+        df.repartitionByRange(*order, F.xxhash64(*df.columns))
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -94,15 +95,8 @@ def write_ingestion_partitioned(df: DataFrame, path: str, field: str,
                                 name: str = "partition_time", mode: str = "overwrite") -> None:
     """Move ``field`` out of the data columns into a daily partition time."""
     out = df.withColumn(name, F.date_trunc("day", F.col(field))).drop(field)
-    out = out.withColumn("_pkey", F.date_format(F.col(name), "yyyyMMdd"))
-    (
-        out.repartitionByRange(F.col("_pkey").asc_nulls_first())
-        .drop(name)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("_pkey")
-        .parquet(path)
-    )
+    out = out.withColumn("_pkey", F.date_format(F.col(name), "yyyyMMdd")).drop(name)
+    _partitioned_write(out, path, "_pkey", mode)
 
 
 def read_ingestion_partitioned(spark: SparkSession, path: str, data_schema: StructType,

@@ -77,7 +77,8 @@ def stream_revenue_by_hour(spark: SparkSession, landing: str, out_path: str, che
     """
     _use_rocksdb_state(spark)
     raw = read_deliveries(spark, landing, max_files_per_trigger).drop("delivery")
-    events = raw.dropDuplicates(["_id"])
+    # Only checkouts make lines, so only their ids are kept as state.
+    events = raw.filter(F.col("collection") == CHECKOUT_SUCCESS).dropDuplicates(["_id"])
     lines = (stage_events(events, dedupe=False)
              .filter((F.col("event_type") == CHECKOUT_SUCCESS)
                      & F.col("order_timestamp").isNotNull())

@@ -13,8 +13,10 @@ from gemstar.functions import columns as C
 from gemstar.operators import dimensions as dims
 from gemstar.operators import history as H
 from gemstar.operators import incremental as inc
+from gemstar.operators.learning import product_recommendations
 from gemstar.operators.staging import stage_events
 from gemstar.schemas import RAW_EVENTS
+from gemstar.sources.writers import write_date_shards, write_ingestion_partitioned
 
 
 def one(spark, expr, value=None, schema="v string"):
@@ -301,3 +303,38 @@ def test_published_view_reads_its_query(spark):
 
     publish_view(spark.createDataFrame([(1,)], "x long"), "gemstar_test_view")
     assert spark.sql("SELECT sum(x) FROM gemstar_test_view").first()[0] == 1
+
+
+def test_text_that_looks_like_json_stays_text(spark):
+    rows = spark.createDataFrame([('{"a": "{not json", "b": {"c": 1}, "d": ["x"], "e": "[x] ring"}',)], "j string")
+    got = rows.select(*(C.json_scalar(F.col("j"), f"$.{k}").alias(k) for k in "abdef")).first()
+    assert tuple(got) == ("{not json", None, None, "[x] ring", None)
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    day = F.timestamp_seconds(F.lit(1750000000))
+    rows = spark.range(20000).select("id", day.alias("at"))
+    # So few rows would otherwise be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_ingestion_partitioned(rows, str(tmp_path / "ingested"), "at")
+        write_date_shards(rows, str(tmp_path / "shards"), "events_", F.col("at"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in ("ingested", "shards"):
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert stored.select("id").distinct().count() == stored.count() == 20000
+        assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_recommendations_take_long_product_ids(spark):
+    ids = [5_000_000_000 + i for i in range(6)]
+    bought = [(str(c), ids[(c + i) % 6]) for c in range(1, 13) for i in range(3)]
+    staged = spark.createDataFrame(
+        [(c, p, "checkout_success", 1, None) for c, p in bought],
+        "customer_id string, product_id long, event_type string, quantity long, viewing_product_id string")
+    customers = spark.createDataFrame([(c, str(c)) for c in range(1, 13)], "customer_key long, customer_id string")
+    got = product_recommendations(staged, customers, k=2).collect()
+    assert {r.customer_id for r in got} == {str(c) for c in range(1, 13)}
+    assert {r.product_id for r in got} <= set(ids)
+    assert not {(r.customer_id, r.product_id) for r in got} & set(bought)

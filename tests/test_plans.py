@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from gemstar.operators.analytics import basket_pairs, checkout_lines, customer_rfm
-from gemstar.operators.facts import build_fact_sales_order
+from gemstar.operators.facts import DIMENSION_KEYS, build_fact_sales_order, loaded_lines
 from gemstar.operators.reports import revenue_by_country, top_cities
 from gemstar.operators.staging import project_events, stage_events
 from gemstar.plans import jobs
@@ -61,4 +61,13 @@ def test_guest_rows_are_salted_in_the_shuffle(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = [line for line in text.splitlines() if "hashpartitioning(_jk" in line]
-    assert len(exchanges) >= 5
+    assert len(exchanges) == len(DIMENSION_KEYS) == text.count("\nJoin type: LeftOuter")
+
+
+def test_stored_fact_is_scanned_once_and_not_shuffled_for_a_small_batch(spark, sf001):
+    fact = jobs.star_for(spark, sf001).fact
+    batch = spark.range(2).selectExpr("cast(id as string) AS event_id", "id AS product_id")
+    text = plan(loaded_lines(fact, batch))
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert scans == ["ReadSchema: struct<event_id:string,product_id:bigint>"]
+    assert "hashpartitioning" not in text
