@@ -59,9 +59,9 @@ def normalize_price(c: Column, style: str = "legacy") -> Column:
     if style == "legacy":
         cleaned = F.translate(c, ",.'", ".")
     elif style == "locale_aware":
-        has_decimal = c.rlike(r"[.,][0-9]{1,2}$")
-        head = F.regexp_replace(c, r"[.,][0-9]{1,2}$", "")
-        tail = F.regexp_extract(c, r"[.,]([0-9]{1,2})$", 1)
+        has_decimal = c.rlike(r"[.,][0-9]{1,2}\z")
+        head = F.regexp_replace(c, r"[.,][0-9]{1,2}\z", "")
+        tail = F.regexp_extract(c, r"[.,]([0-9]{1,2})\z", 1)
         whole = F.translate(head, ",.'", "")
         cleaned = F.when(has_decimal, F.concat(whole, F.lit("."), tail)).otherwise(
             F.translate(c, ",.'", "")

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +134,9 @@ def _keep(snap: Snapshot, valid_to: Column | None = None) -> Column:
     )
 
 
-def _changed(snap: Snapshot) -> Column:
+def _changed(snap: Snapshot, renew: bool = False) -> Column:
+    if renew:
+        return F.lit(True)
     if snap.strategy == "timestamp":
         return F.coalesce(F.col(f"s_{snap.updated_at}") > F.col("h_scd_updated_at"), F.lit(False))
     cond = F.lit(False)
@@ -143,10 +145,12 @@ def _changed(snap: Snapshot) -> Column:
     return cond
 
 
-def run_versions(open_versions: DataFrame, extract: DataFrame, run_time, snap: Snapshot
-                 ) -> DataFrame:
+def run_versions(open_versions: DataFrame, extract: DataFrame, run_time, snap: Snapshot,
+                 renew: bool = False) -> DataFrame:
     """The versions that replace ``open_versions`` after one run.
 
+    ``renew`` opens a new version for every key of the extract, changed or not.
+
     Returned rows are the closed-by-this-run and still-open versions (all in
     the history schema, ``is_deleted`` included); previously closed versions
     are not touched and not returned.
@@ -167,7 +171,7 @@ def run_versions(open_versions: DataFrame, extract: DataFrame, run_time, snap: S
         renewed = [_keep(snap, t), _version(snap, "s", t, t, open_v, False)]
 
     both = F.when(deleted, F.array(_keep(snap, t), fresh)).when(
-        _changed(snap), F.array(*renewed)).otherwise(F.array(_keep(snap)))
+        _changed(snap, renew), F.array(*renewed)).otherwise(F.array(_keep(snap)))
     if snap.tombstones:
         gone = F.when(deleted, F.array(_keep(snap))).otherwise(F.array(
             _keep(snap, t), _version(snap, "h", t, t, open_v, True)))
@@ -216,11 +220,13 @@ class HistoryStore:
     Run ``n`` writes one partition ``run=n`` holding the versions it closed
     and the versions open after it (flagged ``is_open``).  The history is
     every closed version of every run plus the open versions of the latest
-    run; earlier runs' partitions are never rewritten.
+    run; earlier runs' partitions are never rewritten.  Extract columns in
+    ``ignored`` are not kept.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, snap: Snapshot):
-        self.spark, self.root, self.schema, self.snap = spark, root, schema, snap
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, snap: Snapshot,
+                 ignored: Sequence[str] = ()):
+        self.spark, self.root, self.schema, self.snap, self.ignored = spark, root, schema, snap, ignored
         self.run = 0
 
     def _runs(self) -> DataFrame:
@@ -244,8 +250,17 @@ class HistoryStore:
         return rows.select(*self.schema.fieldNames())
 
     def apply(self, extract: DataFrame, run_time) -> None:
-        """Run one extract and store its versions as the next run's partition."""
-        nxt = run_versions(self.open_versions(), extract, run_time, self.snap)
+        """Run one extract and store its versions as the next run's partition.
+
+        Columns that the history lacks become checked attributes: they are NULL
+        in all versions so far, and every key of the extract gets a new version.
+        """
+        known = {*self.schema.fieldNames(), self.snap.updated_at, *self.ignored}
+        new = [f for f in extract.schema.fields if f.name not in known]
+        if new:
+            self.snap = replace(self.snap, attributes=[*self.snap.attributes, *(f.name for f in new)])
+            self.schema = StructType([*self.schema.fields, *new])
+        nxt = run_versions(self.open_versions(), extract, run_time, self.snap, renew=bool(new and self.run))
         out = nxt.select(*self.schema.fieldNames()).withColumn("is_open", _is_open(self.snap))
         self.run += 1
         out.write.mode("overwrite").parquet(f"{self.root}/run={self.run}")

@@ -11,8 +11,10 @@ allows), and no full shuffle of the target is needed to find inserts.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from gemstar.operators.quality import schema_diff
+from gemstar.runtime import list_dir
+from gemstar.sources.writers import time_partition_value
+
+# How partitions of each batch size are named.
+TIME_FORMATS = {"hour": "%Y-%m-%d %H", "day": "%Y-%m-%d", "month": "%Y-%m", "year": "%Y"}
 
 
 class MergeError(ValueError):
@@ -164,15 +171,16 @@ def _external_table(spark: SparkSession, path: str, schema: StructType, part: st
 
 
 def write_static_partition_overwrite(spark: SparkSession, path: str, batch: DataFrame,
-                                     field: str, values: Sequence) -> None:
+                                     field: str, values: Sequence, schema: StructType | None = None) -> None:
     """Store the static overwrite in a table partitioned by ``field``.
 
     Listed partitions that the batch fills are replaced in one dynamic
     overwrite; listed partitions the batch leaves empty are emptied through
     ``INSERT OVERWRITE ... PARTITION`` (one statement each, only for those);
-    batch rows of other partitions are appended.
+    batch rows of other partitions are appended.  ``schema`` is the table's,
+    read from its files by default.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     ordered = [f.name for f in schema.fields if f.name != field]
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
     listed = batch.filter(F.col(field).isin(list(values)))
@@ -197,6 +205,47 @@ def write_static_partition_overwrite(spark: SparkSession, path: str, batch: Data
     rest.select(*ordered, field).write.mode("append").partitionBy(field).parquet(path)
 
 
+def batch_bounds(size: str, start: _dt.datetime, end: _dt.datetime) -> list[_dt.datetime]:
+    """Starts of all hours, days, months or years that touch ``[start, end)``, then the end of the last."""
+    first = {"hour": {}, "day": {"hour": 0}, "month": {"hour": 0, "day": 1}, "year": {"hour": 0, "day": 1, "month": 1}}
+    bounds = [start.replace(minute=0, second=0, microsecond=0, **first[size])]
+    while bounds[-1] < end:
+        at = bounds[-1]
+        if size in ("hour", "day"):
+            bounds.append(at + _dt.timedelta(**{f"{size}s": 1}))
+        else:
+            months = at.year * 12 + at.month - 1 + (12 if size == "year" else 1)
+            bounds.append(at.replace(year=months // 12, month=months % 12 + 1))
+    return bounds
+
+
+def replace_time_batches(spark: SparkSession, path: str, source: DataFrame, time: Column, field: str,
+                         size: str, start: _dt.datetime, end: _dt.datetime) -> None:
+    """Make the stored table hold exactly the source's rows of every batch in a window.
+
+    The table at ``path`` is partitioned by ``field``, the hour, day, month or
+    year (``size``) of its time, as :func:`~gemstar.sources.writers.write_time_partitioned`
+    writes it; other partitions raise ``ValueError``.  The window ``[start, end)``
+    (UTC) is widened to whole batches.  Rows outside it and rows without a time
+    stay as they are, so a rerun changes nothing.
+    """
+    text = TIME_FORMATS[size]
+    for entry in list_dir(spark, path):
+        name, _, value = entry.partition("=")
+        if name == field and value != "__HIVE_DEFAULT_PARTITION__":
+            try:
+                _dt.datetime.strptime(unquote(value), text)
+            except ValueError:
+                raise ValueError(f"{path} is not stored by {size}: {entry}") from None
+    *starts, after = batch_bounds(size, start, end)
+    if not starts:
+        return
+    values = [at.date() if size == "day" else at.strftime(text) for at in starts]
+    inside = (time >= F.lit(starts[0])) & (time < F.lit(after))
+    batch = source.filter(inside).withColumn(field, time_partition_value(time, size))
+    write_static_partition_overwrite(spark, path, batch, field, values, batch.schema)
+
+
 def write_dynamic_partition_overwrite(path: str, batch: DataFrame, field: str) -> None:
     """Replace exactly the non-NULL partitions present in the batch; add NULL-partition
     rows to the stored NULL partition."""

@@ -67,6 +67,20 @@ def check_summary(failures: DataFrame, name: str, warn_if: int = 0, error_if: in
     )
 
 
+def measure_failures(failures: DataFrame, name: str, measure: Column | None = None,
+                     warn_if: str = "> 0", error_if: str = "> 0") -> DataFrame:
+    """Reduce failing rows to one number and compare it with the check's own limits.
+
+    ``measure`` is any aggregate over the failing rows (their count by default;
+    0 without rows).  ``warn_if`` and ``error_if`` are comparisons such as
+    ``"> 10"`` or ``"between 1 and 5"``.
+    """
+    measured = failures.agg((F.count("*") if measure is None else measure).alias("failures"))
+    return measured.select(
+        F.lit(name).alias("check_name"), F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
+    ).select("*", F.expr(f"failures {warn_if}").alias("should_warn"), F.expr(f"failures {error_if}").alias("should_error"))
+
+
 def store_failures(failures: DataFrame, path: str, limit: int | None = None) -> None:
     """Save failing rows as a table (all of them unless ``limit`` is given)."""
     rows = failures.limit(limit) if limit is not None else failures

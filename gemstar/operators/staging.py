@@ -52,7 +52,7 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 def cart_lines(cart: Column, price_style: str = "legacy") -> Column:
     """The distinct-product lines of a JSON cart as an array of structs.
 
-    Each item becomes ``(product_id, pos, unit_price, currency, quantity)``.
+    Each item becomes ``(product_id, pos, unit_price, price_text, currency, quantity)``.
     Items repeating a product (NULL counting as one product) keep the lowest
     cart position.  A NULL, empty, non-array or unparsable cart gives NULL.
     """
@@ -75,6 +75,7 @@ def cart_lines(cart: Column, price_style: str = "legacy") -> Column:
             s["product_id"].alias("product_id"),
             s["pos"].alias("pos"),
             normalize_price(s["item"]["price"], price_style).alias("unit_price"),
+            s["item"]["price"].alias("price_text"),
             s["item"]["currency"].alias("currency"),
             digits_to_long(s["item"]["amount"]).alias("quantity"),
         ),
@@ -92,11 +93,12 @@ def _first_per_product(lines: Column) -> Column:
 
 
 def stage_events(raw: DataFrame, price_style: str = "legacy",
-                 dedupe: bool = True) -> DataFrame:
+                 dedupe: bool = True, keep_price_text: bool = False) -> DataFrame:
     """Staging rows: one per (event_id, product_id) with typed item fields.
 
     ``raw`` holds the 22 raw columns.  Events whose cart is NULL, empty or
-    not an array keep one row with NULL item fields.
+    not an array keep one row with NULL item fields.  ``keep_price_text`` adds
+    ``price_text``, the price as the cart states it.
     """
     events = distinct_events(raw) if dedupe else raw
     projected = project_events(events).withColumn(
@@ -110,7 +112,8 @@ def stage_events(raw: DataFrame, price_style: str = "legacy",
             line[c].alias(c) if c in ("product_id", "unit_price", "currency", "quantity")
             else F.col(c)
             for c in STAGING_COLUMNS
-        ]
+        ],
+        *([line["price_text"].alias("price_text")] if keep_price_text else []),
     )
 
 

@@ -9,6 +9,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gemstar import runtime
 from gemstar.operators.history import (
@@ -36,11 +37,21 @@ def replay(spark: SparkSession, data_dir: str, snap: Snapshot, job: str,
     """Apply the first ``runs`` extracts (all by default) to a new stored history."""
     runtime.configure(spark)
     snapshots = readers.read_product_snapshots(spark, data_dir)
+    extracts = [(t, snapshots.filter(F.col("extracted_at") == F.lit(t))) for t in extract_times(snapshots)[:runs]]
+    return keep_history(spark, extracts, snap, job, snapshots.schema)
+
+
+def keep_history(spark: SparkSession, extracts: list[tuple[_dt.datetime, DataFrame]], snap: Snapshot,
+                 job: str, schema: StructType) -> HistoryStore:
+    """Apply extracts, each with its time, to a new stored history.
+
+    The history starts with the attributes of ``snap``, typed as in ``schema``,
+    and takes up columns that later extracts add.
+    """
     store = HistoryStore(spark, f"{runtime.new_run_dir(spark, job)}/product_history",
-                         history_schema(snapshots.schema, snap), snap)
-    times = extract_times(snapshots)
-    for t in times[:runs] if runs is not None else times:
-        store.apply(snapshots.filter(F.col("extracted_at") == F.lit(t)), t)
+                         history_schema(schema, snap), snap, ignored=["extracted_at"])
+    for time, extract in extracts:
+        store.apply(extract, time)
     return store
 
 

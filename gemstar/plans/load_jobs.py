@@ -12,12 +12,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from gemstar import runtime
 from gemstar.operators import dimensions as dims
 from gemstar.operators import incremental as inc
 from gemstar.operators import quality, reports
+from gemstar.operators.erasure import erase_customers
 from gemstar.operators.facts import FACT_LINES_SQL, fact_lines, unseen_lines
 from gemstar.operators.staging import filter_checkouts, project_events, stage_events
 from gemstar.plans.jobs import star_for
@@ -28,6 +29,7 @@ from gemstar.plans.loads import (
     pending_lines,
     refresh_dimensions,
 )
+from gemstar.plans.summaries import keep_summary
 from gemstar.schemas import FACT_SALES_ORDER, RAW_EVENTS, with_field
 from gemstar.sources import readers
 from gemstar.sources import writers as w
@@ -137,6 +139,29 @@ def microbatch_fact_load_job(spark, data_dir, start=_dt.date(2026, 6, 21),
     return read_back(spark, fact_path).select(*FACT_SALES_ORDER.fieldNames())
 
 
+def load_delivery_job(spark, data_dir):
+    """Take the later delivery through the whole refresh; rows and failed checks per table."""
+    run, raw_path = _stored_raw(spark, data_dir, "delivery")
+    star = star_for(spark, data_dir)
+    before = _stored_warehouse(spark, data_dir, run)
+    write_table(_delta_raw(spark, data_dir), raw_path, "append")
+    counts = _table_rows(before, star, "rows_before")
+    after = load_fact_incremental(
+        before, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
+        readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
+    tables = {**after.dims(), "dim_date": star.table("dim_date"), "fact_sales_order": after.fact()}
+    checks = quality.run_checks(tables, [c for c in quality.DECLARED_CHECKS if c[0] in tables])
+    failures = checks.groupBy(F.col("model").alias("table_name")).agg(F.sum("failures").cast("bigint").alias("failures"))
+    return (counts.join(_table_rows(after, star, "rows_after"), "table_name").join(failures, "table_name", "left")
+            .select("table_name", "rows_before", "rows_after", F.coalesce("failures", F.lit(0)).alias("failures")))
+
+
+def _table_rows(wh: Warehouse, star, name: str) -> DataFrame:
+    """Rows stored per table of the star, counted now."""
+    tables = {**wh.dims(), "dim_date": star.table("dim_date"), "fact_sales_order": wh.fact()}
+    return wh.spark.createDataFrame([(n, t.count()) for n, t in tables.items()], f"table_name string, {name} bigint")
+
+
 def load_after_high_water_job(spark, data_dir):
     target = star_for(spark, data_dir).staging
     batch = stage_events(_delta_raw(spark, data_dir))
@@ -189,6 +214,52 @@ def append_rows_job(spark, data_dir):
     return read_back(spark, path, RAW_EVENTS)
 
 
+def microbatch_load_job(spark, data_dir, start=runtime.utc(2026, 5, 1), end=runtime.utc(2026, 7, 1)):
+    """Rebuild the months of a window of the stored raw events from both deliveries.
+
+    An event sent again takes the later delivery's values.
+    """
+    runtime.configure(spark)
+    path = f"{runtime.new_run_dir(spark, 'microbatch_events')}/raw_events_by_month"
+    time = F.timestamp_seconds("time_stamp")
+    raw, delta = readers.read_raw_events(spark, data_dir), _delta_raw(spark, data_dir)
+    w.write_time_partitioned(raw.withColumn("event_time", time), path, "event_time", "month", "event_month")
+    since, *_, until = inc.batch_bounds("month", start, end)
+    window = (F.col("time_stamp") >= int(since.timestamp())) & (F.col("time_stamp") < int(until.timestamp()))
+    kept = raw.filter(window).join(delta.select("_id"), "_id", "left_anti").select(*raw.columns)
+    source = kept.unionByName(delta).withColumn("event_time", time)
+    inc.replace_time_batches(spark, path, source, F.col("event_time"), "event_month", "month", start, end)
+    return read_back(spark, path, with_field(RAW_EVENTS, "event_month", StringType())).drop("event_month")
+
+
+EVENTS_PER_DAY = """
+SELECT date(timestamp_seconds(time_stamp)) AS event_date, count(DISTINCT _id) AS events
+FROM {events} GROUP BY 1"""
+
+EVENTS_AND_DEVICES_PER_DAY = """
+SELECT date(timestamp_seconds(time_stamp)) AS event_date, count(DISTINCT _id) AS events,
+       count(DISTINCT nullif(device_id, '')) AS devices
+FROM {events} GROUP BY 1"""
+
+
+def maintain_summary_job(spark, data_dir):
+    """A stored daily summary: created, refreshed after an append, and given a second measure."""
+    run, path = _stored_raw(spark, data_dir, "kept_summary")
+    target = f"{run}/events_per_day"
+    keep_summary(spark, target, EVENTS_PER_DAY, events=read_back(spark, path, RAW_EVENTS))
+    write_table(_delta_raw(spark, data_dir), path, "append")
+    keep_summary(spark, target, EVENTS_PER_DAY, events=read_back(spark, path, RAW_EVENTS))
+    return keep_summary(spark, target, EVENTS_AND_DEVICES_PER_DAY, events=read_back(spark, path, RAW_EVENTS))
+
+
+def erase_stored_customers(spark, path: str, requests: DataFrame) -> DataFrame:
+    """Replace the raw events stored at ``path`` by the same events without the listed customers."""
+    erased = f"{runtime.new_run_dir(spark, 'erasure')}/raw_events"
+    write_table(erase_customers(read_back(spark, path, RAW_EVENTS), requests), erased)
+    write_table(read_back(spark, erased, RAW_EVENTS), path)
+    return read_back(spark, path, RAW_EVENTS)
+
+
 def delete_insert_job(spark, data_dir):
     run, path = _stored_raw(spark, data_dir, "delete_insert")
     target = read_back(spark, path, RAW_EVENTS)

@@ -42,6 +42,15 @@ def stream_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.read_sessions(spark, path)
 
 
+def stream_cart_reminders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts that devices left behind for a day, from the event stream."""
+    runtime.configure(spark)
+    run = runtime.new_run_dir(spark, "cart_reminders")
+    land_delivery(readers.read_session_events(spark, data_dir), f"{run}/landing", 1)
+    pipelines.stream_cart_events(spark, f"{run}/landing", f"{run}/state", f"{run}/checkpoint")
+    return pipelines.read_cart_reminders(spark, f"{run}/state")
+
+
 def stream_fact_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the raw events, stream them in, then deliver the later batch and
     restart the stream from its checkpoint to load it."""

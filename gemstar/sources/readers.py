@@ -24,6 +24,7 @@ from gemstar.schemas import (
 
 DECLARED = {
     "raw_events": RAW_EVENTS,
+    "session_events": RAW_EVENTS,
     "ip_locations_raw": IP_LOCATIONS,
     "product_names_raw": PRODUCT_NAMES,
     "product_snapshots": PRODUCT_SNAPSHOTS,
@@ -47,6 +48,11 @@ def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_scan(spark, data_dir, "raw_events")
 
 
+def read_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of whole visits, in the raw events' columns."""
+    return source_scan(spark, data_dir, "session_events")
+
+
 def read_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_scan(spark, data_dir, "ip_locations_raw")
 

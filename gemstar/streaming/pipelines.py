@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemstar import runtime
+from gemstar.functions.columns import present
 from gemstar.operators import analytics
 from gemstar.operators import dimensions as dims
-from gemstar.operators.staging import CHECKOUT_SUCCESS, stage_events
+from gemstar.operators.staging import CHECKOUT_SUCCESS, cart_lines, stage_events
 from gemstar.plans.loads import DIM_NAMES, Warehouse, load_fact_incremental
 from gemstar.schemas import FACT_SALES_ORDER, RAW_COLUMNS
 from gemstar.sources.writers import read_back, write_table
@@ -212,3 +213,65 @@ def stream_sessions(spark: SparkSession, landing: str, state_dir: str, checkpoin
 def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
     return read_back(spark, sessions_path).select(
         "device_id", "session_start", "session_end", "events", "has_checkout")
+
+
+# ------------------------------------------------------------- cart reminders
+
+CART_EVENTS = ("add_to_cart_action", "view_shopping_cart", "checkout", CHECKOUT_SUCCESS)
+CART_COLUMNS = ("_id string, device_id string, ts bigint, collection string, customer_id string, "
+                "products array<bigint>")
+DAY_SECONDS = 86_400
+
+
+def stream_cart_events(spark: SparkSession, landing: str, state_dir: str, checkpoint: str) -> None:
+    """Store the cart events of landed deliveries, and the latest time seen, as they arrive.
+
+    Each micro-batch replaces folders of its own, so a repeat adds nothing.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        usable = batch.filter(F.col("time_stamp").isNotNull() & present(F.col("device_id")) & F.col("_id").isNotNull())
+        ids = F.transform(cart_lines(F.col("cart_products")), lambda line: line["product_id"])
+        write_table(usable.filter(F.col("collection").isin(*CART_EVENTS)).select(
+            "_id", "device_id", F.col("time_stamp").alias("ts"), "collection",
+            F.nullif("user_id_db", F.lit("")).alias("customer_id"),
+            F.array_sort(F.array_distinct(F.array_compact(ids))).alias("products")),
+            f"{state_dir}/cart_events/batch={batch_id}")
+        write_table(usable.agg(F.max("time_stamp").alias("latest")), f"{state_dir}/latest/batch={batch_id}")
+
+    _run(read_deliveries(spark, landing).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+
+
+def read_cart_reminders(spark: SparkSession, state_dir: str, wait_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Carts that their device left alone for ``wait_seconds`` without an order, as known now.
+
+    Read again after more events have arrived, the list lacks the reminders
+    that late events disprove.  The next event is looked up within periods of
+    ``wait_seconds``, so a busy device is spread over many tasks.
+    """
+    events = spark.read.schema(CART_COLUMNS).parquet(f"{state_dir}/cart_events").select(
+        "_id", "device_id", "ts", "collection", "customer_id", "products").distinct()
+    events = events.withColumn("period", F.floor(F.col("ts") / wait_seconds))
+    latest = spark.read.schema("latest bigint").parquet(f"{state_dir}/latest").agg(F.max("latest")).first()[0]
+    following = events.groupBy("device_id", (F.col("period") - 1).alias("period")).agg(F.min("ts").alias("after"))
+    order = Window.partitionBy("device_id", "period").orderBy("ts", "_id")
+    later = F.coalesce("next", "after")
+    return (events.withColumn("next", F.lead("ts").over(order)).join(following, ["device_id", "period"], "left")
+            .filter((F.col("collection") != CHECKOUT_SUCCESS) & (F.size("products") > 0)
+                    & (later.isNull() | (later - F.col("ts") > wait_seconds))
+                    & (F.col("ts") <= F.lit(latest).cast("bigint") - wait_seconds))
+            .select("device_id", F.timestamp_seconds("ts").alias("left_at"), "customer_id", "products"))
+
+
+# Reference SQL (DuckDB dialect) over a ``session_events`` view and its staging rows ``stg``.
+CART_REMINDERS_SQL = """
+WITH kept AS (SELECT DISTINCT _id, device_id, time_stamp AS ts, collection, nullif(user_id_db, '') AS customer_id
+              FROM session_events WHERE _id IS NOT NULL AND time_stamp IS NOT NULL AND device_id <> ''),
+carts AS (SELECT *, lead(ts) OVER (PARTITION BY device_id ORDER BY ts, _id) AS next FROM kept
+          WHERE collection IN ('add_to_cart_action', 'view_shopping_cart', 'checkout', 'checkout_success')),
+held AS (SELECT event_id, list(DISTINCT product_id ORDER BY product_id) AS products FROM ({stg})
+         WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT device_id, make_timestamp(ts * 1000000), customer_id, products
+FROM carts JOIN held ON event_id = _id
+WHERE collection <> 'checkout_success' AND coalesce(next - ts > 86400, true)
+  AND ts <= (SELECT max(ts) FROM kept) - 86400"""

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["raw_events", "raw_events_delta", "ip_locations_raw", "product_names_raw",
-          "product_snapshots"]
+          "product_snapshots", "session_events"]
 
 
 def data_root() -> str:
