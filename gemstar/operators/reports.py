@@ -4,8 +4,8 @@ Definitions shared by every report: revenue is the sum of ``line_total``
 (NULLs ignored, NULL when there is none), orders is the number of distinct
 non-NULL ``order_id``, units is the sum of ``order_quantity``.  Amounts are
 never converted between currencies, so revenue is always grouped by the
-line's currency text as well.  Money is summed as ``decimal(38,6)`` and
-returned as a double, so totals do not depend on how rows are partitioned.
+line's currency text as well.  Money is summed as doubles, so very large and
+very small amounts count.
 
 Time attributes come straight from the UTC order time rather than a join to
 the calendar, which keeps lines outside the calendar's range and saves a
