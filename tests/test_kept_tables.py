@@ -97,3 +97,17 @@ def test_history_takes_up_a_new_column(spark):
                                       Snapshot(["product_id"], ["name"]), "history_test", first.schema)
     got = store.history().select("product_id", "colour", F.day("valid_from"), F.day("valid_to")).collect()
     assert sorted(map(tuple, got), key=str) == [(1, None, 1, 2), (1, None, 2, None), (2, None, 1, None), (3, "x", 2, None)]
+
+
+def test_delivery_grows_every_table(spark, sf001):
+    rows = {r.table_name: r for r in load_jobs.load_delivery_job(spark, sf001).collect()}
+    members = {"dim_customer": "user_id_db", "dim_device": "device_id", "dim_location": "ip"}
+    con = duck(sf001)
+    for table, column in members.items():
+        before, after = con.sql(f"""
+            SELECT count(DISTINCT {column}) FILTER (old) + 1, count(DISTINCT {column}) + 1
+            FROM (SELECT {column}, true AS old FROM raw_events UNION ALL SELECT {column}, false FROM raw_events_delta)
+            WHERE {column} <> ''""").fetchall()[0]
+        assert (rows[table].rows_before, rows[table].rows_after, rows[table].failures) == (before, after, 0)
+    assert len(rows) == 7 and all(r.rows_after >= r.rows_before for r in rows.values())
+    assert rows["fact_sales_order"].rows_after > rows["fact_sales_order"].rows_before
