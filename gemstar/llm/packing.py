@@ -59,11 +59,12 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str | None = None, ca
         closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
         def learn(words: set[bytes]) -> None:
-            """Ids of new words; a word's closing punctuation has ids of its own."""
+            """Ids of new words; closing punctuation has ids of its own, unless it may end a tokenizer's mark."""
             parts = {}
             for word in words:
                 stem = word.rstrip(PUNCTUATION)
-                parts[word] = (stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word else (word,)
+                split = stem[-1:].isalpha() and stem != word and b"<|" not in word
+                parts[word] = (stem, word[len(stem):]) if split else (word,)
             new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
             # Words of letters are encoded in one go: each ends with its only closing token.
             letters = [p for p in new if p.decode().isalpha()]
