@@ -41,8 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 4096."""
-    return jobs.pack_table(docs)
+    """The documents' token ids, in pieces with their places in sequences of 4096."""
+    return packing.pack_pieces(packing.tokenized_pieces(docs, capacity=4096), 4096)
 
 
 STAGES = [
