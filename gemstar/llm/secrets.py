@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A keyword, an assignment sign and a value; keyword letters in either case.
-ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-            r"""([A-Za-z0-9+/_.=-]+)""")
+KEYWORD = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+VALUE = r"[A-Za-z0-9+/_.=-]+"
+ASSIGNED = f"{KEYWORD}({VALUE})"
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_KEY = r"[0-9a-f]{16,}"
 # Unbroken strings that the character model judges.
@@ -21,7 +22,14 @@ MARK = "[secret]"
 KINDS = ("assign", "access", "hex", "random")
 
 # Symbols of the character model; any other character counts as the last one.
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-?"
+UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABET = f"{UPPER}{LOWER}{DIGITS}+/_-?"
+# What random keys are written in.
+KEY_ALPHABETS = (
+    UPPER + DIGITS, LOWER + DIGITS, UPPER + LOWER, UPPER + LOWER + DIGITS, f"{UPPER}{LOWER}{DIGITS}+/",
+    f"{UPPER}{LOWER}{DIGITS}_-", f"ABCDEF{DIGITS}")
+# Pairs that each of these alphabets, and the secrets of the samples together, count for.
+PAIRS = 60_000
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -31,28 +39,34 @@ def _matches(text: Column, pattern: str) -> Column:
 def labelled_strings(documents: DataFrame, text: str = "text") -> DataFrame:
     """Long strings of the documents with a label: ``string``, ``secret`` (1 or 0).
 
-    Values that a fixed pattern recognises are secrets; the other unbroken
-    strings are ordinary identifiers and words.
+    Strings within assigned values, and those that hold an access key or a
+    hexadecimal key, are secrets; the other unbroken strings are ordinary
+    identifiers and words.
     """
     whole = F.col(text)
-    found = documents.select(
-        _matches(whole, STRING).alias("strings"),
-        F.regexp_extract_all(whole, F.lit(ASSIGNED), F.lit(1)).alias("values"))
-    is_secret = (F.array_contains("values", F.col("string"))
-                 | F.col("string").rlike(f"{ACCESS_KEY}|{HEX_KEY}"))
-    return (found.where(F.size("strings") > 0)
-            .select("values", F.explode("strings").alias("string"))
+    values = F.array_join(F.regexp_extract_all(whole, F.lit(ASSIGNED), F.lit(1)), " ")
+    others = F.regexp_replace(whole, f"({KEYWORD}){VALUE}", "$1 ")
+    found = documents.select(F.explode(F.array(
+        F.struct(_matches(values, STRING).alias("strings"), F.lit(True).alias("assigned")),
+        F.struct(_matches(others, STRING).alias("strings"), F.lit(False).alias("assigned")))).alias("part"))
+    is_secret = F.col("assigned") | F.col("string").rlike(f"{ACCESS_KEY}|{HEX_KEY}")
+    return (found.select("part.assigned", F.explode("part.strings").alias("string"))
             .select("string", is_secret.cast("int").alias("secret")))
 
 
 def train_string_model(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, from labelled ``string``, ``secret`` rows.
 
-    Two first-order Markov models, one of secrets and one of ordinary strings,
-    are counted with one extra observation of every pair.  The result has one
-    number per pair of :data:`ALPHABET` symbols, row by row: positive where the
-    pair is likelier in a secret.  Its size does not depend on the data.
-    Without samples of both kinds every ratio is 0.
+    Two first-order Markov models are compared.  That of secrets is counted on
+    the secrets of the samples and on evenly random strings of each of the
+    :data:`KEY_ALPHABETS`, all with equal weight, so that keys of one common
+    kind do not hide the others.  That of ordinary strings is scaled to the
+    same number of pairs before each gets one extra observation of every pair:
+    the ratios do not depend on how many samples there are of either kind.
+
+    The result has one number per pair of :data:`ALPHABET` symbols, row by row:
+    positive where the pair is likelier in a secret.  Its size does not depend
+    on the data.  Without ordinary samples every ratio is 0.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("string") - 1),
                         lambda i: F.substring("string", i, F.lit(2)))
@@ -61,12 +75,17 @@ def train_string_model(samples: DataFrame) -> list[float]:
     size = len(ALPHABET)
     code = {c: i for i, c in enumerate(ALPHABET)}
     counts = {0: [1.0] * size * size, 1: [1.0] * size * size}
-    seen = {r.secret for r in rows}
-    if not {0, 1} <= seen:
+    total = {k: sum(r.n for r in rows if r.secret == k) for k in (0, 1)}
+    if not total[0]:
         return [0.0] * size * size
+    weight = {0: PAIRS * (len(KEY_ALPHABETS) + (total[1] > 0)), 1: PAIRS}
     for r in rows:
         a, b = (code.get(c, size - 1) for c in r.pair)
-        counts[r.secret][a * size + b] += r.n
+        counts[r.secret][a * size + b] += weight[r.secret] * r.n / total[r.secret]
+    for letters in KEY_ALPHABETS:
+        for a in letters:
+            for b in letters:
+                counts[1][code[a] * size + code[b]] += PAIRS / len(letters) ** 2
     ratios = []
     for a in range(size):
         secret, plain = (counts[k][a * size:(a + 1) * size] for k in (1, 0))
