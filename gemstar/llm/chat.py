@@ -37,9 +37,11 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
 
     Running sums of turn tokens cut each conversation into spans of whole
     turns.  A window holds the conversation's system turn (if it comes first),
-    up to ``history`` tokens of the turns before the span, and the span, which
-    has at most ``budget - history`` tokens; a longer turn has a window of its
-    own.  Only assistant texts of the span itself are targets, so each is
+    up to ``history`` tokens of the turns before the span, and the span; all
+    three share the ``budget``, and history gives way to the span where the
+    system turn leaves little.  A turn too long for that has a window of its
+    own.  A system turn of over half the budget is not repeated: it is a turn
+    like any other.  Only assistant texts of the span itself are targets, so each is
     learned once however often it is repeated as history.
 
     Returns ``conv_id``, ``window`` (ascending), ``text``, ``repeated`` (turns
@@ -48,27 +50,30 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
     ordered by role and text, repeated rows are turns like any other, and NULL
     roles and texts count as empty.  An empty table gives no windows.
     """
-    room = budget - history
-    if not 0 <= history <= room:
+    if not 0 <= history <= budget - history:
         raise ValueError("history may take up to half of the budget")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("place", F.row_number().over(order)).withColumn(
         "tokens", token_estimate(F.col("text")) + 3)
-    retained = (F.col("place") == 1) & (F.col("role") == "system")
+    retained = (F.col("place") == 1) & (F.col("role") == "system") & (F.col("tokens") * 2 <= budget)
     sums = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("free", budget - F.first(F.when(retained, F.col("tokens")).otherwise(0)).over(sums))
+    rows = rows.withColumn("history", F.least(F.lit(history), F.floor(F.col("free") / 2)))
+    rows = rows.withColumn("room", F.col("free") - F.col("history"))
+    room = F.col("room")
     rows = rows.withColumn("stop", F.sum(F.when(retained, 0).otherwise(F.col("tokens"))).over(sums))
     rows = rows.withColumn("start", F.when(retained, 0).otherwise(F.col("stop") - F.col("tokens")))
     block = F.floor(F.col("start") / room)
     over = F.floor((F.greatest(F.col("stop"), F.lit(1)) - 1) / room) > block
     head = F.concat(F.lit("<|"), _escape_role(F.col("role")), F.lit("|>"))
     rows = stored(rows.select(
-        "conv_id", "place", "start", "stop", retained.alias("retained"),
+        "conv_id", "place", "start", "stop", "room", "history", retained.alias("retained"),
         (2 * block + over.cast("int")).alias("window"), (F.col("role") == "assistant").alias("target"),
         head.alias("head"), escape(F.col("text")).alias("body")), "turns")
 
-    windows = rows.groupBy("conv_id", "window").agg(F.min("start").alias("opens"), F.min("place").alias("first"))
+    windows = rows.groupBy("conv_id", "window", "room").agg(F.min("start").alias("opens"), F.min("place").alias("first"))
     windows = windows.select(F.col("conv_id").alias("of"), F.col("window").alias("into"), "opens", "first",
                              F.floor(F.col("opens") / room).alias("near"))
     part = ["place", "head", "body"]
@@ -77,7 +82,7 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
     ends_in = F.floor(F.col("stop") / room)
     before = (rows.where("not retained").withColumn("near_to", F.explode(F.array(ends_in, ends_in + 1)))
               .join(windows, same & (F.col("near_to") == F.col("near")) & (F.col("place") < F.col("first"))
-                    & (F.col("start") >= F.col("opens") - history)))
+                    & (F.col("start") >= F.col("opens") - F.col("history"))))
     system = rows.where("retained").join(windows, same & (F.col("first") > 1))
     again = before.select("conv_id", "into", *part).union(system.select("conv_id", "into", *part)).select(
         "conv_id", F.col("into").alias("window"), *part, F.lit(False).alias("target"), F.lit(True).alias("repeated"))
