@@ -1,4 +1,4 @@
-"""Toxicity of documents from class-conditional Kneser-Ney models of words and word pairs."""
+"""Toxicity of documents from the words and word pairs that tell toxic documents from others."""
 
 from __future__ import annotations
 
