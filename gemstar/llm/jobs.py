@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemstar.llm import (
+    centroids,
     decontamination,
+    exact_copies,
     language_model,
     lattice,
     licenses,
@@ -123,3 +125,15 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", _held_out(5).alias("held_out"),
                     toxicity.toxicity_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def group_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of equal texts it belongs to, and the one that stays."""
+    return exact_copies.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with the nearest of 40 centroids."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
