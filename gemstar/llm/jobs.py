@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gemstar.llm import (
     centroids,
+    collocations,
     decontamination,
     exact_copies,
     language_model,
@@ -137,3 +138,8 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
