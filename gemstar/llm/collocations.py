@@ -19,7 +19,7 @@ from gemstar.llm.common import stored
 # Every mark that ends a piece of text becomes a full stop, which no word contains.
 PIECE_ENDS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
 # Words that a task counts before it sends its counts on.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 # Phrases (repeats included) that one summary covers.
 SUMMARY_MASS = 1 << 25
 # Spare fingerprint bits, so that few different phrases share one.
@@ -49,7 +49,8 @@ class WordBlock:
         """Distinct phrases of one word, two words and so on: word numbers, hashes and counts.
 
         With ``wanted``, a test of hashes, only phrases that pass it are
-        returned, and only they are made longer.
+        returned, and only they are made longer.  Without it, the word numbers
+        are those of single words only.
         """
         codes = np.concatenate(self.texts)
         size = len(self.numbers)
@@ -62,7 +63,7 @@ class WordBlock:
             keep = counts > 0
             if wanted:
                 keep &= wanted(hashes)
-            yield members[keep], hashes[keep], counts[keep]
+            yield members[keep] if wanted else members, hashes[keep], counts[keep]
             if length == longest:
                 return
             # A longer phrase starts where this one and the one a word later are kept.
@@ -77,7 +78,8 @@ class WordBlock:
             before, last = pairs // size, pairs % size
             hashes = (hashes[before] ^ (hashes[before] >> np.uint64(31))) * MIX + words[last]
             hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX
-            members = np.column_stack([members[before], last])
+            if wanted:
+                members = np.column_stack([members[before], last])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, WordBlock]]:
@@ -111,9 +113,11 @@ def frequent_filter(texts: DataFrame, longest: int, least: int) -> tuple[np.ndar
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _blocks(batches):
-            found = [(h >> np.uint64(64 - bits), n) for lang, block in blocks.items()
+            found = [(h >> np.uint64(64 - bits), n.astype(np.uint32)) for lang, block in blocks.items()
                      for _, h, n in block.phrases(lang, longest)]
+            blocks.clear()
             marks, counts = (np.concatenate(c) for c in zip(*found, strict=True))
+            found.clear()
             order = np.argsort(marks)
             marks, counts = marks[order], counts[order]
             owners = marks >> np.uint64(slice_bits)
@@ -123,7 +127,7 @@ def frequent_filter(texts: DataFrame, longest: int, least: int) -> tuple[np.ndar
                 "owner": owners[starts].astype(np.int64),
                 "code": [golomb.encode(marks[p] & np.uint64((1 << slice_bits) - 1)) for p in parts],
                 "repeated": [np.packbits(counts[p] > 1).tobytes() for p in parts],
-                "counts": [counts[p][counts[p] > 1].astype(np.uint32).tobytes() for p in parts],
+                "counts": [counts[p][counts[p] > 1].tobytes() for p in parts],
                 "mass": pa.array([int(counts[p].sum()) for p in parts], pa.int64())})
 
     def summarise(table: pa.Table) -> pa.Table:
