@@ -19,7 +19,7 @@ from gemstar.llm.common import stored
 # Every mark that ends a piece of text becomes a full stop, which no word contains.
 PIECE_ENDS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
 # Words that a task counts before it sends its counts on.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 # Phrases (repeats included) that one summary covers.
 SUMMARY_MASS = 1 << 25
 # Spare fingerprint bits, so that few different phrases share one.
@@ -87,8 +87,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, WordBlock]]
     blocks: defaultdict[str, WordBlock] = defaultdict(WordBlock)
     size = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            size += blocks[lang].add(text)
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            size += blocks[lang.as_py()].add(text.as_py())
             if size >= BLOCK:
                 yield blocks
                 blocks, size = defaultdict(WordBlock), 0
