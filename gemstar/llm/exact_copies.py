@@ -120,8 +120,8 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     # Written first, so that its size is known when the join is planned.
     suspects = stored(marked.where("suspect").select(F.col("key").alias("of")).distinct(), "suspect-keys")
     groups = stored(
-        documents.join(suspects, F.col(key).eqNullSafe(F.col("of")), "left_semi")
-        .select(F.col(key).alias("key"), lower_ascii(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+        documents.select(F.col(key).alias("key"), lower_ascii(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+        .join(suspects, F.col("key").eqNullSafe(F.col("of")), "left_semi")
         .groupBy("text").agg(F.max("key").alias("keep"), F.count("*").alias("copies")).where("copies > 1")
         .select(F.unhex(F.sha2("text", 256)).alias("of"), "keep", "copies"), "equal-texts")
     keep = F.when(F.col("copies").isNull(), F.col("key")).otherwise(F.col("keep"))
