@@ -34,7 +34,7 @@ def units(col: str = "order_quantity") -> Column:
     return F.sum(F.col(col)).cast("bigint").alias("units")
 
 
-def _with_member(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+def with_member(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Attach dimension attributes by surrogate key; a miss reads ``Unknown``."""
     joined = fact.join(dim.select(key, *attrs), key, "left")
     return joined.select(*fact.columns, *[F.coalesce(F.col(a), F.lit(UNKNOWN)).alias(a)
@@ -74,12 +74,12 @@ def weekly_revenue(fact: DataFrame) -> DataFrame:
 
 
 def revenue_by_country(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    rows = _with_member(fact, dim_location, "location_key", ["country_name"])
+    rows = with_member(fact, dim_location, "location_key", ["country_name"])
     return rows.groupBy("country_name", "currency").agg(revenue(), orders())
 
 
 def orders_by_country(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    rows = _with_member(fact, dim_location, "location_key", ["country_name"])
+    rows = with_member(fact, dim_location, "location_key", ["country_name"])
     return rows.groupBy("country_name").agg(orders())
 
 
@@ -92,7 +92,7 @@ def _top(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") ->
 
 def top_cities(fact: DataFrame, dim_location: DataFrame, k: int = 10) -> DataFrame:
     attrs = ["city_name", "region_name", "country_name"]
-    rows = _with_member(fact, dim_location, "location_key", attrs)
+    rows = with_member(fact, dim_location, "location_key", attrs)
     counted = rows.groupBy(*attrs).agg(orders())
     ranked = _top(counted, k, [F.col("orders").desc()] + [F.col(a).asc() for a in attrs])
     return ranked.select("rank", *attrs, "orders")
@@ -100,14 +100,14 @@ def top_cities(fact: DataFrame, dim_location: DataFrame, k: int = 10) -> DataFra
 
 def top_regions(fact: DataFrame, dim_location: DataFrame, k: int = 10) -> DataFrame:
     attrs = ["region_name", "country_name"]
-    rows = _with_member(fact, dim_location, "location_key", attrs)
+    rows = with_member(fact, dim_location, "location_key", attrs)
     counted = rows.groupBy(*attrs).agg(orders())
     ranked = _top(counted, k, [F.col("orders").desc()] + [F.col(a).asc() for a in attrs])
     return ranked.select("rank", *attrs, "orders")
 
 
 def _device_report(fact: DataFrame, dim_device: DataFrame, attr: str) -> DataFrame:
-    rows = _with_member(fact, dim_device, "device_key", [attr])
+    rows = with_member(fact, dim_device, "device_key", [attr])
     return rows.groupBy(attr, "currency").agg(orders(), revenue())
 
 
@@ -294,7 +294,7 @@ GROUP BY 1, 2, 3"""
 def revenue_by_store_country(fact: DataFrame, dim_store: DataFrame,
                              dim_location: DataFrame) -> DataFrame:
     """Revenue, orders and units per store, buyer country and currency."""
-    rows = _with_member(_with_member(fact, dim_store, "store_key", ["store_id"]),
+    rows = with_member(with_member(fact, dim_store, "store_key", ["store_id"]),
                         dim_location, "location_key", ["country_name"])
     return rows.groupBy("store_id", "country_name", "currency").agg(revenue(), orders(), units())
 

@@ -2,8 +2,8 @@
 
 Each job takes a Spark session and the folder holding the input tables.
 Targets are first stored in a fresh folder of this run (the first build's
-tables, or the raw events), then the load writes to them, and the job
-returns the stored result read back.
+tables, or the raw events), then the load changes them, and the job returns
+the stored result read back.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType, LongType
 
 from gemstar import runtime
 from gemstar.operators import dimensions as dims
@@ -21,18 +21,27 @@ from gemstar.operators import quality, reports
 from gemstar.operators.erasure import erase_customers
 from gemstar.operators.facts import FACT_LINES_SQL, fact_lines, unseen_lines
 from gemstar.operators.staging import filter_checkouts, project_events, stage_events
+from gemstar.operators.stored_changes import merge_rows, replace_keys, replace_partitions, replace_time_batches
 from gemstar.plans.jobs import star_for
 from gemstar.plans.loads import (
     DIM_NAMES,
+    FACT,
     Warehouse,
+    correct_lines,
+    empty_warehouse,
     load_fact_incremental,
-    pending_lines,
+    prepare_delivery,
+    prepare_lines,
     refresh_dimensions,
+    store_warehouse,
+    withdraw_delivery,
 )
+from gemstar.plans.running_totals import CUBE, add_totals, cube_lines
 from gemstar.plans.summaries import keep_summary
 from gemstar.schemas import FACT_SALES_ORDER, RAW_EVENTS, with_field
 from gemstar.sources import readers
 from gemstar.sources import writers as w
+from gemstar.sources.store import TableStore
 from gemstar.sources.writers import read_back, write_table
 
 
@@ -40,45 +49,63 @@ def _delta_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_delta_as_raw(spark, data_dir)
 
 
-def _stored_warehouse(spark: SparkSession, data_dir: str, run: str) -> Warehouse:
-    """Copy the first build's fact and dimensions into this run's folder."""
+def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return readers.read_ip_locations(spark, data_dir), readers.read_product_names(spark, data_dir)
+
+
+def stored_warehouse(spark: SparkSession, data_dir: str, run: str) -> Warehouse:
+    """The first build's star as the first release of a store in this run's folder."""
     star = star_for(spark, data_dir)
-    fact_path = f"{run}/fact_sales_order"
-    write_table(star.fact, fact_path)
-    paths = {}
-    for name in DIM_NAMES:
-        paths[name] = f"{run}/dims0/{name}"
-        write_table(star.table(name), paths[name])
-    return Warehouse(spark, fact_path, paths)
+    return store_warehouse(spark, f"{run}/warehouse", star.fact,
+                           {name: star.table(name) for name in [*DIM_NAMES, "dim_date"]})
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
-    runtime.configure(spark)
-    run = runtime.new_run_dir(spark, job)
-    wh = _stored_warehouse(spark, data_dir, run)
-    return load_fact_incremental(
-        wh, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
-        readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
+def _later_delivery(spark: SparkSession, data_dir: str, run: str) -> tuple:
+    """Arguments of a load of the later delivery, after the warehouse."""
+    return (_delta_raw(spark, data_dir), *_lookups(spark, data_dir), f"{run}/load", runtime.default_as_of())
 
 
 # ------------------------------------------------------------- fact loads
 
 def load_fact_incremental_job(spark, data_dir):
     """The stored fact after adding the later delivery's unseen lines."""
-    return _loaded_warehouse(spark, data_dir, "fact_load").fact()
+    runtime.configure(spark)
+    run = runtime.new_run_dir(spark, "fact_load")
+    return load_fact_incremental(stored_warehouse(spark, data_dir, run), *_later_delivery(spark, data_dir, run)).fact()
 
 
 def resume_fact_load_job(spark, data_dir):
-    """A fact load stopped while it appended its lines, then restarted to completion."""
+    """A fact load stopped after it wrote its lines, then restarted to completion."""
     runtime.configure(spark)
     run = runtime.new_run_dir(spark, "fact_resume")
-    wh = _stored_warehouse(spark, data_dir, run)
-    args = (wh, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
-            readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
-    pending, _ = pending_lines(*args)
-    landed = read_back(spark, pending, FACT_SALES_ORDER).filter(F.xxhash64("event_id", "product_id") % 3 == 0)
-    write_table(landed, wh.fact_path, "append")
-    return load_fact_incremental(*args).fact()
+    load = (stored_warehouse(spark, data_dir, run), *_later_delivery(spark, data_dir, run))
+    prepare_delivery(*load)
+    return load_fact_incremental(*load).fact()
+
+
+def withdraw_delivery_job(spark, data_dir):
+    """Three deliveries loaded one after another, then the second taken back out."""
+    runtime.configure(spark)
+    run = runtime.new_run_dir(spark, "withdrawal")
+    as_of = runtime.default_as_of()
+    wh = empty_warehouse(spark, f"{run}/warehouse", as_of)
+    loaded = []
+    for number, raw in enumerate([readers.read_session_events(spark, data_dir), _delta_raw(spark, data_dir),
+                                  readers.read_raw_events(spark, data_dir)]):
+        wh = load_fact_incremental(wh, raw, *_lookups(spark, data_dir), f"{run}/load{number}", as_of)
+        loaded.append(wh.release)
+    return withdraw_delivery(wh, loaded[1]).fact()
+
+
+def correct_order_lines_job(spark, data_dir):
+    """Correct the stored order lines by the later delivery; every line that changed."""
+    runtime.configure(spark)
+    run = runtime.new_run_dir(spark, "corrections")
+    wh = stored_warehouse(spark, data_dir, run)
+    new, lines = prepare_lines(wh, *_later_delivery(spark, data_dir, run))
+    fact, changes = correct_lines(wh, lines)
+    wh.store.publish(new | fact, wh.release)
+    return changes
 
 
 def refresh_dim_customer_job(spark, data_dir):
@@ -114,52 +141,55 @@ def microbatch_fact_load_job(spark, data_dir, start=_dt.date(2026, 6, 21),
     runtime.configure(spark)
     run = runtime.new_run_dir(spark, "microbatch")
     star = star_for(spark, data_dir)
-    fact_path = f"{run}/fact_by_day"
-    w.write_time_partitioned(star.fact, fact_path, "order_timestamp", "day", "order_date")
+    wh = stored_warehouse(spark, data_dir, run)
+    by_day = wh.store.new_table(star.fact.withColumn("order_date", F.to_date("order_timestamp")), part="order_date",
+                                order=["order_timestamp"])
 
     bounds = [int(_dt.datetime.combine(d, _dt.time(), _dt.timezone.utc).timestamp()) for d in (start, end)]
     raw_stg = stage_events(readers.read_raw_events(spark, data_dir).filter(
         (F.col("time_stamp") >= bounds[0]) & (F.col("time_stamp") < bounds[1])))
     delta_stg = stage_events(_delta_raw(spark, data_dir))
-    wh = Warehouse(spark, star.path("fact_sales_order"),
-                   {n: star.path(n) for n in DIM_NAMES})
-    dim_paths = refresh_dimensions(wh, delta_stg, readers.read_ip_locations(spark, data_dir),
-                                   readers.read_product_names(spark, data_dir), f"{run}/dims",
-                                   runtime.default_as_of())
-    refreshed = {n: read_back(spark, p) for n, p in dim_paths.items()}
+    refreshed = refresh_dimensions(wh, delta_stg, *_lookups(spark, data_dir), runtime.default_as_of())
     window = ((F.col("order_timestamp") >= F.lit(start).cast("timestamp"))
               & (F.col("order_timestamp") < F.lit(end).cast("timestamp")))
     delta_lines = filter_checkouts(delta_stg).filter(window)
     # A line sent again replaces the stored one even where its new type or time is left out.
     raw_lines = unseen_lines(filter_checkouts(raw_stg).filter(window), delta_stg)
-    source = fact_lines(raw_lines.unionByName(delta_lines), refreshed)
+    members = {name: wh.store.read_files(table) for name, table in refreshed.items()}
+    source = fact_lines(raw_lines.unionByName(delta_lines), members)
     days = [start + _dt.timedelta(days=i) for i in range((end - start).days)]
     batch = source.withColumn("order_date", F.to_date("order_timestamp"))
-    inc.write_static_partition_overwrite(spark, fact_path, batch, "order_date", days)
-    return read_back(spark, fact_path).select(*FACT_SALES_ORDER.fieldNames())
+    wh.store.publish(refreshed | {"fact_by_day": replace_partitions(wh.store, by_day, batch, days)}, wh.release)
+    return wh.store.read("fact_by_day").select(*FACT_SALES_ORDER.fieldNames())
 
 
 def load_delivery_job(spark, data_dir):
     """Take the later delivery through the whole refresh; rows and failed checks per table."""
     run, raw_path = _stored_raw(spark, data_dir, "delivery")
-    star = star_for(spark, data_dir)
-    before = _stored_warehouse(spark, data_dir, run)
+    before = stored_warehouse(spark, data_dir, run)
     write_table(_delta_raw(spark, data_dir), raw_path, "append")
-    counts = _table_rows(before, star, "rows_before")
-    after = load_fact_incremental(
-        before, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
-        readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
-    tables = {**after.dims(), "dim_date": star.table("dim_date"), "fact_sales_order": after.fact()}
+    after = load_fact_incremental(before, *_later_delivery(spark, data_dir, run))
+    tables = {name: after.table(name) for name in RELEASED}
     checks = quality.run_checks(tables, [c for c in quality.DECLARED_CHECKS if c[0] in tables])
     failures = checks.groupBy(F.col("model").alias("table_name")).agg(F.sum("failures").cast("bigint").alias("failures"))
-    return (counts.join(_table_rows(after, star, "rows_after"), "table_name").join(failures, "table_name", "left")
+    return (table_rows(before, "rows_before").join(table_rows(after, "rows_after"), "table_name")
+            .join(failures, "table_name", "left")
             .select("table_name", "rows_before", "rows_after", F.coalesce("failures", F.lit(0)).alias("failures")))
 
 
-def _table_rows(wh: Warehouse, star, name: str) -> DataFrame:
-    """Rows stored per table of the star, counted now."""
-    tables = {**wh.dims(), "dim_date": star.table("dim_date"), "fact_sales_order": wh.fact()}
-    return wh.spark.createDataFrame([(n, t.count()) for n, t in tables.items()], f"table_name string, {name} bigint")
+# The tables that readers of a release see.
+RELEASED = [*DIM_NAMES, "dim_date", FACT]
+
+
+def table_rows(wh: Warehouse, name: str) -> DataFrame:
+    """Rows per table of a release."""
+    return wh.spark.createDataFrame([(n, wh.table(n).count()) for n in RELEASED], f"table_name string, {name} bigint")
+
+
+def release_rows(seen: Warehouse, release: int, published: bool) -> DataFrame:
+    """Rows per table that readers find after a release was tried."""
+    return table_rows(seen, "visible_rows").select(
+        F.lit(release).cast("long").alias("release"), "table_name", F.lit(published).alias("published"), "visible_rows")
 
 
 def load_after_high_water_job(spark, data_dir):
@@ -178,21 +208,35 @@ def _stored_raw(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]
     return run, path
 
 
-def _merge_job(spark, data_dir, job, **kwargs) -> DataFrame:
-    run, path = _stored_raw(spark, data_dir, job)
-    target = read_back(spark, path, RAW_EVENTS)
-    merged = inc.merge_upsert(target, _delta_raw(spark, data_dir), **kwargs)
-    out = f"{run}/raw_events_merged"
-    write_table(merged, out)
-    return read_back(spark, out, RAW_EVENTS)
+def _event_store(spark: SparkSession, data_dir: str, job: str, by_day: bool = False) -> TableStore:
+    """The raw events as the only table of a store, looked up by event id or split by day."""
+    runtime.configure(spark)
+    store = TableStore(spark, f"{runtime.new_run_dir(spark, job)}/events")
+    raw = readers.read_raw_events(spark, data_dir)
+    if by_day:
+        store.create("raw_events", _event_date(raw), part="event_date", order=["time_stamp"])
+    else:
+        store.create("raw_events", raw, keys=["_id"], order=["time_stamp"])
+    return store
+
+
+def _changed(store: TableStore, change, *args, **how) -> DataFrame:
+    """Apply one change to the stored raw events, publish it and read them."""
+    after = store.version()
+    store.publish({"raw_events": change(store, store.tables(after)["raw_events"], *args, **how)}, after)
+    return store.read("raw_events")
+
+
+def _merge_job(spark, data_dir, job, **how) -> DataFrame:
+    return _changed(_event_store(spark, data_dir, job), merge_rows, _delta_raw(spark, data_dir), **how)
 
 
 def merge_upsert_events_job(spark, data_dir):
-    return _merge_job(spark, data_dir, "merge_upsert", keys=["_id"])
+    return _merge_job(spark, data_dir, "merge_upsert")
 
 
 def merge_selected_columns_job(spark, data_dir):
-    return _merge_job(spark, data_dir, "merge_selected", keys=["_id"],
+    return _merge_job(spark, data_dir, "merge_selected",
                       update_columns=["cart_products", "is_paypal", "time_stamp"],
                       duplicates="fail_if_matched")
 
@@ -202,7 +246,7 @@ RECENT_SINCE_SECONDS = 1780272000
 
 
 def merge_with_predicates_job(spark, data_dir):
-    return _merge_job(spark, data_dir, "merge_recent", keys=["_id"],
+    return _merge_job(spark, data_dir, "merge_recent",
                       target_predicate=F.col("time_stamp") >= F.lit(RECENT_SINCE_SECONDS),
                       duplicates="fail_if_matched")
 
@@ -220,16 +264,15 @@ def microbatch_load_job(spark, data_dir, start=runtime.utc(2026, 5, 1), end=runt
     An event sent again takes the later delivery's values.
     """
     runtime.configure(spark)
-    path = f"{runtime.new_run_dir(spark, 'microbatch_events')}/raw_events_by_month"
+    store = TableStore(spark, f"{runtime.new_run_dir(spark, 'microbatch_events')}/events")
     time = F.timestamp_seconds("time_stamp")
     raw, delta = readers.read_raw_events(spark, data_dir), _delta_raw(spark, data_dir)
-    w.write_time_partitioned(raw.withColumn("event_time", time), path, "event_time", "month", "event_month")
+    store.create("raw_events", raw.withColumn("event_month", w.time_partition_value(time, "month")),
+                 part="event_month", order=["time_stamp"])
     since, *_, until = inc.batch_bounds("month", start, end)
     window = (F.col("time_stamp") >= int(since.timestamp())) & (F.col("time_stamp") < int(until.timestamp()))
     kept = raw.filter(window).join(delta.select("_id"), "_id", "left_anti").select(*raw.columns)
-    source = kept.unionByName(delta).withColumn("event_time", time)
-    inc.replace_time_batches(spark, path, source, F.col("event_time"), "event_month", "month", start, end)
-    return read_back(spark, path, with_field(RAW_EVENTS, "event_month", StringType())).drop("event_month")
+    return _changed(store, replace_time_batches, kept.unionByName(delta), time, "month", start, end).drop("event_month")
 
 
 EVENTS_PER_DAY = """
@@ -252,50 +295,34 @@ def maintain_summary_job(spark, data_dir):
     return keep_summary(spark, target, EVENTS_AND_DEVICES_PER_DAY, events=read_back(spark, path, RAW_EVENTS))
 
 
-def erase_stored_customers(spark, path: str, requests: DataFrame) -> DataFrame:
-    """Replace the raw events stored at ``path`` by the same events without the listed customers."""
-    erased = f"{runtime.new_run_dir(spark, 'erasure')}/raw_events"
-    write_table(erase_customers(read_back(spark, path, RAW_EVENTS), requests), erased)
-    write_table(read_back(spark, erased, RAW_EVENTS), path)
-    return read_back(spark, path, RAW_EVENTS)
+def erase_stored_customers(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Replace the stored raw events by the same events without the listed customers."""
+    after = store.version()
+    events = store.tables(after)["raw_events"]
+    erased = erase_customers(store.read_files(events), requests)
+    store.publish({"raw_events": store.with_rows(events, erased, events.files)}, after)
+    return store.read("raw_events")
 
 
 def delete_insert_job(spark, data_dir):
-    run, path = _stored_raw(spark, data_dir, "delete_insert")
-    target = read_back(spark, path, RAW_EVENTS)
-    out = f"{run}/raw_events_replaced"
-    write_table(inc.delete_insert(target, _delta_raw(spark, data_dir), ["_id"]), out)
-    return read_back(spark, out, RAW_EVENTS)
+    return _changed(_event_store(spark, data_dir, "delete_insert"), replace_keys, _delta_raw(spark, data_dir))
 
 
 def _event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.to_date(F.timestamp_seconds("time_stamp")))
 
 
-def _stored_raw_by_day(spark, data_dir, job) -> str:
-    runtime.configure(spark)
-    path = f"{runtime.new_run_dir(spark, job)}/raw_events_by_day"
-    w._partitioned_write(_event_date(readers.read_raw_events(spark, data_dir)), path,
-                         "event_date", "overwrite", order_cols=["time_stamp"])
-    return path
-
-
-RAW_BY_DAY = with_field(RAW_EVENTS, "event_date", DateType())
 STATIC_DAYS = [_dt.date(2026, 6, 28), _dt.date(2026, 6, 29), _dt.date(2026, 6, 30)]
 
 
 def overwrite_static_partitions_job(spark, data_dir):
-    path = _stored_raw_by_day(spark, data_dir, "static_overwrite")
-    batch = _event_date(_delta_raw(spark, data_dir))
-    inc.write_static_partition_overwrite(spark, path, batch, "event_date", STATIC_DAYS)
-    return read_back(spark, path, RAW_BY_DAY)
+    store = _event_store(spark, data_dir, "static_overwrite", by_day=True)
+    return _changed(store, replace_partitions, _event_date(_delta_raw(spark, data_dir)), STATIC_DAYS)
 
 
 def overwrite_dynamic_partitions_job(spark, data_dir):
-    path = _stored_raw_by_day(spark, data_dir, "dynamic_overwrite")
-    batch = _event_date(_delta_raw(spark, data_dir))
-    inc.write_dynamic_partition_overwrite(path, batch, "event_date")
-    return read_back(spark, path, RAW_BY_DAY)
+    store = _event_store(spark, data_dir, "dynamic_overwrite", by_day=True)
+    return _changed(store, replace_partitions, _event_date(_delta_raw(spark, data_dir)))
 
 
 def load_fixed_schema_job(spark, data_dir, policy: str = "ignore"):
@@ -388,34 +415,32 @@ def clone_table_job(spark, data_dir):
     return read_back(spark, path, readers.DECLARED["product_names_raw"])
 
 
-SUMMARY_SCHEMA = "order_date date, currency string, revenue double, orders bigint, units bigint"
+def _totals_after_load(spark, data_dir, name: str, groups: list[str], lines_of) -> DataFrame:
+    """Totals of the first build's lines, brought up to date with the later delivery's."""
+    runtime.configure(spark)
+    run = runtime.new_run_dir(spark, name)
+    wh = stored_warehouse(spark, data_dir, run)
+    wh.store.publish(add_totals(wh.store, {}, name, lines_of(wh, wh.fact()), groups), wh.release)
+    wh = Warehouse.latest(wh.store)
+    new = prepare_delivery(wh, *_later_delivery(spark, data_dir, run))
+    seen_next = Warehouse(wh.store, wh.release + 1, wh.tables | new)
+    new |= add_totals(wh.store, wh.tables, name, lines_of(seen_next, wh.added(new)), groups)
+    wh.store.publish(new, wh.release)
+    return wh.store.read(name)
 
 
 def refresh_summary_job(spark, data_dir):
-    """Store a daily sales summary, load the later delivery, refresh the summary.
+    """A stored daily sales summary that takes in the later delivery together with the fact."""
+    return _totals_after_load(spark, data_dir, "daily_sales", ["order_date", "currency"],
+                              lambda wh, lines: lines.withColumn("order_date", F.to_date("order_timestamp")))
 
-    Only the days (and the NULL day) that received new lines are recomputed,
-    and their partitions replaced.
-    """
-    runtime.configure(spark)
-    run = runtime.new_run_dir(spark, "summary")
-    wh = _stored_warehouse(spark, data_dir, run)
-    path = f"{run}/daily_sales"
-    summary = reports.daily_summary(wh.fact())
-    summary.write.mode("overwrite").partitionBy("order_date").parquet(path)
-    loaded = load_fact_incremental(
-        wh, _delta_raw(spark, data_dir), readers.read_ip_locations(spark, data_dir),
-        readers.read_product_names(spark, data_dir), f"{run}/load", runtime.default_as_of())
-    new_days = read_back(spark, f"{run}/load/pending_lines", FACT_SALES_ORDER).select(
-        F.to_date("order_timestamp").alias("order_date")).distinct()
-    fact = loaded.fact().withColumn("order_date", F.to_date("order_timestamp"))
-    touched = fact.join(new_days, fact["order_date"].eqNullSafe(new_days["order_date"]),
-                        "left_semi").drop("order_date")
-    fresh = reports.daily_summary(touched)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date").parquet(path))
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(
-        "order_date", "currency", "revenue", "orders", "units")
+
+def build_sales_cube_job(spark, data_dir):
+    """Stored totals for every subset of month, country and product, kept current with the fact."""
+    cube = _totals_after_load(
+        spark, data_dir, "sales_cube", CUBE,
+        lambda wh, lines: cube_lines(reports.with_member(lines, wh.table("dim_location"), "location_key", ["country_name"])))
+    return cube.withColumn("units", F.coalesce("units", F.lit(0)))
 
 
 def scan_date_shards_job(spark, data_dir, start=_dt.date(2025, 3, 1), end=_dt.date(2025, 3, 31)):
@@ -541,6 +566,27 @@ SELECT CAST(order_timestamp AS DATE) AS order_date, currency,
        CAST(sum(order_quantity) AS BIGINT) AS units
 FROM loaded GROUP BY 1, 2"""
 
+BUILD_SALES_CUBE_SQL = """
+SELECT GROUPING(month) = 0 AS by_month, GROUPING(country_name) = 0 AS by_country, GROUPING(product_id) = 0 AS by_product,
+       month, country_name, product_id, currency, CAST(sum(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units
+FROM (SELECT f.*, CAST(date_trunc('month', order_timestamp) AS DATE) AS month,
+             coalesce(p.country_name, 'Unknown') AS country_name
+      FROM loaded f LEFT JOIN (SELECT * FROM dim_location UNION SELECT * FROM delta_location) p USING (location_key))
+GROUP BY currency, CUBE (month, country_name, product_id)"""
+
+# Stored lines against the lines that the later delivery gives on its own.
+CORRECT_ORDER_LINES_SQL = """
+WITH both_sides AS (SELECT event_id FROM fact_sales_order INTERSECT SELECT event_id FROM delta_lines),
+old AS (SELECT * FROM fact_sales_order SEMI JOIN both_sides USING (event_id)),
+new AS (SELECT * FROM delta_lines SEMI JOIN both_sides USING (event_id))
+SELECT coalesce(old.event_id, new.event_id) AS event_id, coalesce(old.product_id, new.product_id) AS product_id,
+       CASE WHEN old.event_id IS NULL THEN 'added' WHEN new.event_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.order_quantity, new.order_quantity, old.unit_price, new.unit_price, old.currency, new.currency
+FROM old FULL JOIN new ON old.event_id = new.event_id AND old.product_id IS NOT DISTINCT FROM new.product_id
+WHERE old.event_id IS NULL OR new.event_id IS NULL OR old.order_quantity IS DISTINCT FROM new.order_quantity
+   OR old.unit_price IS DISTINCT FROM new.unit_price OR old.currency IS DISTINCT FROM new.currency"""
+
 REFRESH_DIM_CUSTOMER_SQL = """
 SELECT customer_key, customer_id,
        CASE WHEN customer_key = -1 THEN 'N/A' ELSE customer_id || '@example.com' END AS customer_email,

@@ -13,6 +13,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/gemstar-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def unique_name() -> str:
+    """A name that no other file or folder has."""
+    return uuid.uuid4().hex
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -97,6 +103,38 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file whole, in one step; False when it exists already."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    write_marker(spark, draft.toString(), text)
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    never_replace = spark.sparkContext._gateway.new_array(option, 1)
+    never_replace[0] = option.NONE
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, never_replace)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        draft.getFileSystem(conf).delete(draft, False)
+        return False
+    return True
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a file, read through the Hadoop file system API."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = jpath.getFileSystem(conf).open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None

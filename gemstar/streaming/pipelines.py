@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from gemstar import runtime
 from gemstar.functions.columns import present
 from gemstar.operators import analytics
-from gemstar.operators import dimensions as dims
 from gemstar.operators.staging import CHECKOUT_SUCCESS, cart_lines, stage_events
-from gemstar.plans.loads import DIM_NAMES, Warehouse, load_fact_incremental
-from gemstar.schemas import FACT_SALES_ORDER, RAW_COLUMNS
+from gemstar.plans.loads import Warehouse, empty_warehouse, load_fact_incremental
+from gemstar.schemas import RAW_COLUMNS
+from gemstar.sources.store import TableStore
 from gemstar.sources.writers import read_back, write_table
 from gemstar.streaming.deliveries import delivery_numbers, read_deliveries
 
@@ -99,34 +99,6 @@ def stream_revenue_by_hour(spark: SparkSession, landing: str, out_path: str, che
 
 # ------------------------------------------------------------------ fact load
 
-def _initial_warehouse(spark: SparkSession, state_dir: str, as_of=None) -> Warehouse:
-    """An empty fact and dimensions holding only their unknown members."""
-    from gemstar.operators.keys import unknown_member
-    from gemstar.schemas import (
-        DIM_CUSTOMER,
-        DIM_DEVICE,
-        DIM_LOCATION,
-        DIM_PRODUCT,
-        DIM_STORE,
-    )
-
-    like = {
-        "dim_customer": (DIM_CUSTOMER, dims.CUSTOMER_UNKNOWN),
-        "dim_device": (DIM_DEVICE, dims.DEVICE_UNKNOWN),
-        "dim_store": (DIM_STORE, dims.STORE_UNKNOWN),
-        "dim_product": (DIM_PRODUCT, dims.product_unknown(as_of)),
-        "dim_location": (DIM_LOCATION, dims.location_unknown(as_of)),
-    }
-    paths = {}
-    for name, (schema, values) in like.items():
-        paths[name] = f"{state_dir}/dims-initial/{name}"
-        write_table(unknown_member(spark.createDataFrame([], schema), values), paths[name])
-    fact_path = f"{state_dir}/fact_sales_order"
-    if not runtime.path_exists(spark, f"{fact_path}/_SUCCESS"):
-        write_table(spark.createDataFrame([], FACT_SALES_ORDER), fact_path)
-    return Warehouse(spark, fact_path, paths)
-
-
 def stream_fact_load(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
                      places: DataFrame, names: DataFrame, as_of=None) -> Warehouse:
     """Load each landed delivery, in order, into a stored fact as it arrives.
@@ -135,29 +107,23 @@ def stream_fact_load(spark: SparkSession, landing: str, state_dir: str, checkpoi
     unseen lines appended); the first one starts from empty dimensions, which
     gives the first build's keys.  A delivery may land in several files and
     arrive over several micro-batches; lines already stored are never added
-    again, so a repeated micro-batch changes nothing.  Which dimensions are current is recorded
-    next to the fact, so a restarted stream continues from the stored state.
+    again, so a repeated micro-batch changes nothing.  A restarted stream
+    continues from the stored release.
     """
-    pointer = f"{state_dir}/current_dims"
-
-    def current() -> Warehouse:
-        where = runtime.read_marker(spark, pointer)
-        if where is None:
-            return _initial_warehouse(spark, state_dir, as_of)
-        return Warehouse(spark, f"{state_dir}/fact_sales_order",
-                         {n: f"{where}/{n}" for n in DIM_NAMES})
+    store = TableStore(spark, f"{state_dir}/warehouse")
+    if not store.version():
+        empty_warehouse(spark, store.root, as_of)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for number in delivery_numbers(batch):
             rows = batch.filter(F.col("delivery") == number).drop("delivery")
             # A folder per attempt: a repeated micro-batch may read what the first one wrote.
             work = f"{state_dir}/loads/delivery={number:05d}-batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
-            load_fact_incremental(current(), rows, places, names, work, as_of)
-            runtime.write_marker(spark, pointer, f"{work}/dims")
+            load_fact_incremental(Warehouse.latest(store), rows, places, names, work, as_of)
 
     stream = read_deliveries(spark, landing)
     _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
-    return current()
+    return Warehouse.latest(store)
 
 
 # ------------------------------------------------------------------ sessions
