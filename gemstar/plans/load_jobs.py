@@ -548,7 +548,8 @@ WHERE r.event_type = 'checkout_success'
 def load_extra_sql() -> list[tuple[str, str]]:
     from gemstar.operators.staging import staging_sql
 
-    return [(n, staging_sql("delta_raw") if sql is None else sql) for n, sql in LOAD_EXTRA_SQL]
+    parts = [(n, staging_sql("delta_raw") if sql is None else sql) for n, sql in LOAD_EXTRA_SQL]
+    return parts + [("delta_" + n, dims.dimension_sql("dim_" + n, "stg_delta")) for n in ("product", "location")]
 
 
 LOADED_FACT_SQL = "SELECT * FROM loaded"
@@ -577,13 +578,12 @@ GROUP BY currency, CUBE (month, country_name, product_id)"""
 
 # Stored lines against the lines that the later delivery gives on its own.
 CORRECT_ORDER_LINES_SQL = """
-WITH both_sides AS (SELECT event_id FROM fact_sales_order INTERSECT SELECT event_id FROM delta_lines),
-old AS (SELECT * FROM fact_sales_order SEMI JOIN both_sides USING (event_id)),
-new AS (SELECT * FROM delta_lines SEMI JOIN both_sides USING (event_id))
 SELECT coalesce(old.event_id, new.event_id) AS event_id, coalesce(old.product_id, new.product_id) AS product_id,
        CASE WHEN old.event_id IS NULL THEN 'added' WHEN new.event_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
        old.order_quantity, new.order_quantity, old.unit_price, new.unit_price, old.currency, new.currency
-FROM old FULL JOIN new ON old.event_id = new.event_id AND old.product_id IS NOT DISTINCT FROM new.product_id
+FROM (SELECT * FROM fact_sales_order SEMI JOIN delta_lines USING (event_id)) old
+FULL JOIN (SELECT * FROM delta_lines SEMI JOIN fact_sales_order USING (event_id)) new
+  ON old.event_id = new.event_id AND old.product_id IS NOT DISTINCT FROM new.product_id
 WHERE old.event_id IS NULL OR new.event_id IS NULL OR old.order_quantity IS DISTINCT FROM new.order_quantity
    OR old.unit_price IS DISTINCT FROM new.unit_price OR old.currency IS DISTINCT FROM new.currency"""
 
@@ -593,15 +593,7 @@ SELECT customer_key, customer_id,
        customer_key <> -1 AS is_registered
 FROM dim_customer2"""
 
-REFRESH_DIM_PRODUCT_SQL = """
-SELECT ('0x' || substr(md5(CAST(p.product_id AS VARCHAR)), 1, 15))::BIGINT AS product_key,
-       p.product_id, coalesce(n.product_name, 'Product ' || CAST(p.product_id AS VARCHAR)) AS product_name
-FROM (SELECT DISTINCT product_id FROM (SELECT product_id FROM stg_events
-                                       UNION ALL SELECT product_id FROM stg_delta)
-      WHERE product_id IS NOT NULL) p
-LEFT JOIN (SELECT product_id, max(product_name) AS product_name FROM product_names_raw
-           GROUP BY 1) n ON n.product_id = p.product_id
-UNION ALL SELECT -1, -1, 'Unknown'"""
+REFRESH_DIM_PRODUCT_SQL = "SELECT * FROM dim_product UNION SELECT * FROM delta_product"
 
 RECONCILE_TABLES_SQL = """
 SELECT customer_key, customer_id, 'actual' AS side FROM (

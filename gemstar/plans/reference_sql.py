@@ -95,6 +95,7 @@ def load_queries() -> dict[str, str]:
         "microbatch_fact_load": L.MICROBATCH_FACT_SQL,
         "refresh_summary": L.REFRESH_SUMMARY_SQL,
         "correct_order_lines": L.CORRECT_ORDER_LINES_SQL,
+        "build_sales_cube": L.BUILD_SALES_CUBE_SQL,
         "refresh_dim_customer": L.REFRESH_DIM_CUSTOMER_SQL,
         "refresh_dim_product": L.REFRESH_DIM_PRODUCT_SQL,
         "reconcile_tables": L.RECONCILE_TABLES_SQL,

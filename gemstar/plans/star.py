@@ -112,27 +112,12 @@ def star_sql(final_select: str, extra: list[tuple[str, str]] | None = None) -> s
     """Reference SQL (DuckDB dialect) that rebuilds the star over the raw
     views and then runs ``final_select`` against its tables by name.  ``extra``
     adds named statements after the star's, in order."""
-    from gemstar.operators.dimensions import (
-        DIM_CUSTOMER_SQL,
-        DIM_DATE_SQL,
-        DIM_DEVICE_SQL,
-        DIM_LOCATION_SQL,
-        DIM_PRODUCT_SQL,
-        DIM_STORE_SQL,
-    )
     from gemstar.operators.facts import FACT_SALES_ORDER_SQL
     from gemstar.operators.staging import STG_EVENTS_SQL
 
-    parts = [
-        ("stg_events", STG_EVENTS_SQL),
-        ("dim_customer", DIM_CUSTOMER_SQL),
-        ("dim_device", DIM_DEVICE_SQL),
-        ("dim_store", DIM_STORE_SQL),
-        ("dim_product", DIM_PRODUCT_SQL),
-        ("dim_location", DIM_LOCATION_SQL),
-        ("dim_date", DIM_DATE_SQL),
-        ("fact_sales_order", FACT_SALES_ORDER_SQL),
-    ]
+    parts = [("stg_events", STG_EVENTS_SQL)]
+    parts += [(name, dims.dimension_sql(name)) for name in TABLE_ORDER if name.startswith("dim_")]
+    parts.append(("fact_sales_order", FACT_SALES_ORDER_SQL))
     parts += list(extra or [])
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in parts)
     return f"WITH {ctes}\n{final_select}"
