@@ -24,12 +24,13 @@ TIME_FORMATS = {"hour": "%Y-%m-%d %H", "day": "%Y-%m-%d", "month": "%Y-%m", "yea
 
 
 def affected_files(store: TableStore, table: StoredTable, batch: DataFrame, where: Column | None = None,
-                   nulls_match: bool = False) -> list[str]:
+                   nulls_match: bool = False, among: list[str] | None = None) -> list[str]:
     """Files with a row whose key is in the batch and for which ``where`` holds.
 
-    The key filters leave few files; of those only the key columns are read.
+    The key filters leave few files (unless the caller knows them, ``among``);
+    of those only the key columns are read.
     """
-    maybe = store.files_holding(table, batch)
+    maybe = store.files_holding(table, batch) if among is None else among
     if not maybe:
         return []
     rows = store.read_files(table, maybe)
@@ -53,9 +54,9 @@ def merge_rows(store: TableStore, table: StoredTable, batch: DataFrame, target_p
 
 
 def replace_keys(store: TableStore, table: StoredTable, batch: DataFrame,
-                 target_predicate: Column | None = None) -> StoredTable:
+                 target_predicate: Column | None = None, among: list[str] | None = None) -> StoredTable:
     """The table after :func:`~gemstar.operators.incremental.delete_insert` on its keys."""
-    files = affected_files(store, table, batch, target_predicate)
+    files = affected_files(store, table, batch, target_predicate, among=among)
     return store.with_rows(
         table, delete_insert(store.read_files(table, files), batch, table.keys, target_predicate), files)
 

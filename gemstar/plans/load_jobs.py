@@ -216,7 +216,7 @@ def _event_store(spark: SparkSession, data_dir: str, job: str, by_day: bool = Fa
     if by_day:
         store.create("raw_events", _event_date(raw), part="event_date", order=["time_stamp"])
     else:
-        store.create("raw_events", raw, keys=["_id"], order=["time_stamp"])
+        store.create("raw_events", raw, keys=["_id"])
     return store
 
 

@@ -26,7 +26,7 @@ from gemstar.operators import dimensions as dims
 from gemstar.operators.facts import fact_lines, loaded_lines, unseen_lines
 from gemstar.operators.keys import unknown_member
 from gemstar.operators.staging import filter_checkouts, stage_events
-from gemstar.operators.stored_changes import merge_rows, replace_keys
+from gemstar.operators.stored_changes import replace_keys
 from gemstar.schemas import (
     DIM_CUSTOMER,
     DIM_DEVICE,
@@ -112,8 +112,8 @@ def refresh_dimension(wh: Warehouse, name: str, stg: DataFrame, places: DataFram
     """A dimension with the new and changed members of a staged delivery; not published."""
     table, natural = wh.tables[name], NATURAL_KEYS[name]
     ids = stg.select(natural).filter(F.col(natural).isNotNull()).distinct()
-    known = wh.store.read_files(table, wh.store.files_holding(table, ids)).join(ids, natural, "left_semi").select(
-        *table.schema.names)
+    files = wh.store.files_holding(table, ids)
+    known = wh.store.read_files(table, files).join(ids, natural, "left_semi").select(*table.schema.names)
     if name == "dim_product":
         fresh = dims.refresh_dim_product(known, stg, names, as_of)
     elif name == "dim_location":
@@ -123,7 +123,7 @@ def refresh_dimension(wh: Warehouse, name: str, stg: DataFrame, places: DataFram
         fresh = getattr(dims, f"refresh_{name}")(known, stg, last_key=last)
     changed = f"{wh.store.root}/changed/{runtime.unique_name()}"
     write_table(fresh.exceptAll(known), changed)
-    return merge_rows(wh.store, table, read_back(wh.spark, changed, table.schema))
+    return replace_keys(wh.store, table, read_back(wh.spark, changed, table.schema), among=files)
 
 
 def refresh_dimensions(wh: Warehouse, stg: DataFrame, places: DataFrame, names: DataFrame,

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 BLOCK = 1 << 20
 BITS_PER_KEY = 32
 PROBES = 12
-FILE_NAME = "[^/]+/data/(.*)$"
 
 
 def key_hash(keys: Sequence[str]):
@@ -27,7 +26,7 @@ def key_hash(keys: Sequence[str]):
 
 def file_name(path):
     """A file's name within its table store, from Spark's path of it."""
-    return F.regexp_extract(path, FILE_NAME, 1)
+    return F.substring_index(path, "/data/", -1)
 
 
 def _places(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -71,9 +70,19 @@ def build_filters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def files_with_keys(filters: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``file`` of every filter that may hold a key of the batch."""
-    hashes = batch.select(key_hash(keys).alias("hash")).distinct()
-    groups = hashes.count() // BLOCK + 1
-    wanted = hashes.groupBy(F.pmod("hash", F.lit(groups)).alias("group")).agg(F.collect_list("hash").alias("hashes"))
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            parts.append(batch["hash"].to_numpy())
+            size += batch.num_rows
+            if size >= BLOCK:
+                yield pa.RecordBatch.from_pydict({"hashes": [np.concatenate(parts)]})
+                parts, size = [], 0
+        if size:
+            yield pa.RecordBatch.from_pydict({"hashes": [np.concatenate(parts)]})
+
+    wanted = batch.select(key_hash(keys).alias("hash")).mapInArrow(grouped, "hashes array<long>")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,4 +99,4 @@ def files_with_keys(filters: DataFrame, batch: DataFrame, keys: Sequence[str]) -
                     held.append(batch["file"][i].as_py())
             yield pa.RecordBatch.from_pydict({"file": pa.array(held, pa.string())})
 
-    return filters.crossJoin(wanted.select("hashes")).mapInArrow(look_up, "file string").distinct()
+    return filters.crossJoin(wanted).mapInArrow(look_up, "file string").distinct()

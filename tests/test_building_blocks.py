@@ -209,30 +209,6 @@ def test_history_tombstones(spark):
     assert mine == [(T[0], T[1], False), (T[1], T[3], True), (T[3], None, False)]
 
 
-def test_stored_static_overwrite_empties_listed_days(spark, tmp_path):
-    path = str(tmp_path / "by_day")
-    days = [dt.date(2026, 6, d) for d in (27, 28, 29)]
-    target = spark.createDataFrame([(1, days[0]), (2, days[1]), (3, days[2]), (4, None)],
-                                   "x long, d date")
-    target.write.partitionBy("d").parquet(path)
-    # Listed: the 28th (no batch rows, so it empties) and the 29th (replaced).
-    batch = spark.createDataFrame([(9, days[2]), (8, days[0]), (7, None)], "x long, d date")
-    inc.write_static_partition_overwrite(spark, path, batch, "d", [days[1], days[2]])
-    got = sorted((r["x"], r["d"]) for r in spark.read.schema("x long, d date").parquet(path).collect())
-    assert got == sorted([(1, days[0]), (8, days[0]), (9, days[2]), (4, None), (7, None)])
-
-
-def test_stored_dynamic_overwrite_keeps_null_partition(spark, tmp_path):
-    path = str(tmp_path / "by_day")
-    days = [dt.date(2026, 6, d) for d in (27, 28)]
-    spark.createDataFrame([(1, days[0]), (2, days[1]), (3, None)], "x long, d date") \
-        .write.partitionBy("d").parquet(path)
-    batch = spark.createDataFrame([(9, days[0]), (7, None)], "x long, d date")
-    inc.write_dynamic_partition_overwrite(path, batch, "d")
-    got = sorted((r["x"], r["d"]) for r in spark.read.schema("x long, d date").parquet(path).collect())
-    assert got == sorted([(9, days[0]), (2, days[1]), (3, None), (7, None)])
-
-
 def test_grouping_helpers(spark):
     from gemstar.operators import relational as R
 

@@ -9,10 +9,12 @@ from conftest import duck, same_rows
 from gemstar import runtime
 from gemstar.operators.erasure import erase_customers
 from gemstar.operators.history import Snapshot
-from gemstar.operators.incremental import batch_bounds, replace_time_batches
+from gemstar.operators.incremental import batch_bounds
+from gemstar.operators.stored_changes import replace_time_batches
 from gemstar.plans import history_jobs, load_jobs
 from gemstar.plans.summaries import DefinitionChanged, keep_summary
-from gemstar.sources.writers import write_time_partitioned
+from gemstar.sources.store import TableStore
+from gemstar.sources.writers import time_partition_value
 
 utc = runtime.utc
 
@@ -20,20 +22,22 @@ utc = runtime.utc
 @pytest.mark.parametrize("size", ["hour", "day", "month", "year"])
 def test_rebuild_of_a_window(spark, tmp_path, size):
     runtime.configure(spark)
-    path = str(tmp_path / "events")
+    store = TableStore(spark, str(tmp_path / "events"))
     schema = "id string, at timestamp"
     before = spark.createDataFrame(
         [("early", utc(2023, 1, 1)), ("gone", utc(2024, 5, 3, 7)), ("no time", None), ("late", utc(2026, 1, 1))], schema)
-    write_time_partitioned(before, path, "at", size, "period")
+    store.create("events", before.withColumn("period", time_partition_value(F.col("at"), size)), part="period")
     source = spark.createDataFrame(
         [("new", utc(2024, 5, 3, 9, 30)), ("new", utc(2024, 5, 3, 9, 30)), ("outside", utc(2026, 1, 1))], schema)
     for _ in range(2):
-        replace_time_batches(spark, path, source, F.col("at"), "period", size, utc(2024, 5, 3, 7, 30), utc(2024, 5, 3, 10))
-        got = sorted(r.id for r in spark.read.schema(schema).parquet(path).collect())
+        rebuilt = replace_time_batches(store, store.tables()["events"], source, F.col("at"), size,
+                                       utc(2024, 5, 3, 7, 30), utc(2024, 5, 3, 10))
+        store.publish({"events": rebuilt}, store.version())
+        got = sorted(r.id for r in store.read("events").collect())
         assert got == ["early", "late", "new", "new", "no time"]
     other = "day" if size != "day" else "month"
     with pytest.raises(ValueError, match="not stored by"):
-        replace_time_batches(spark, path, source, F.col("at"), "period", other, utc(2024, 5, 3), utc(2024, 5, 4))
+        replace_time_batches(store, rebuilt, source, F.col("at"), other, utc(2024, 5, 3), utc(2024, 5, 4))
 
 
 def test_bounds_cover_whole_periods():
