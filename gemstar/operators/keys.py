@@ -13,15 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemstar.runtime import cut_lineage
 
 UNKNOWN_KEY = -1
 
-
-
 def dense_keys(members: DataFrame, natural_key: str, key_name: str,
                start_after: int = 0) -> DataFrame:
     """Number distinct ``members`` ``start_after + 1 ...`` in ascending key order.
@@ -63,6 +61,14 @@ def unknown_member(like: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return spark.range(1).select(*cols)
 
 
+def default_member(spark: SparkSession, key: str = "dimension_key", as_of=None) -> DataFrame:
+    """The unknown member of any dimension described by a label: one row whose key column is ``key``."""
+    return spark.range(1).select(
+        F.lit(UNKNOWN_KEY).cast("bigint").alias(key), F.lit("Unknown").alias("label"), F.lit("Unknown").alias("description"),
+        F.lit(True).alias("is_default"),
+        (F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")).alias("updated_at"))
+
+
 def append_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Add the unknown member row (key -1), even when the dimension is empty."""
     return dim.unionByName(unknown_member(dim, values))

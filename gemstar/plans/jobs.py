@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from gemstar import runtime
 from gemstar.operators import analytics, quality, reports
 from gemstar.operators import dimensions as dims
-from gemstar.operators.staging import project_events, stage_events
+from gemstar.operators.staging import filter_checkouts, project_events, stage_events
 from gemstar.plans.star import StarSchema, build_star_schema, table_counts
 from gemstar.schemas import FACT_SALES_ORDER
 from gemstar.sources import readers
+from gemstar.sources.store import TableStore
 from gemstar.sources.writers import read_back, write_clustered, write_table
 
 _STARS: dict[tuple, StarSchema] = {}
@@ -115,6 +116,16 @@ def build_dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            "dim_location")
 
 
+def build_dim_channel_job(spark, data_dir):
+    """The channel dimension, stored together with a fact keyed to it."""
+    star = star_for(spark, data_dir)
+    store = TableStore(spark, f"{runtime.new_run_dir(spark, 'channels')}/star")
+    channels = store.new_table(dims.build_dim_channel(star.staging, star.as_of))
+    lines = dims.with_channel_key(star.fact, filter_checkouts(star.staging), store.read_files(channels))
+    store.publish({"dim_channel": channels, "fact_sales_order": store.new_table(lines, order=["order_timestamp"])}, 0)
+    return store.read("dim_channel")
+
+
 def build_fact_sales_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, built over staging and dimensions, stored clustered on every call."""
     path = f"{runtime.new_run_dir(spark, 'fact')}/fact_sales_order"
