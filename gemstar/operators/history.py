@@ -26,7 +26,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -73,8 +73,6 @@ def latest_per_key(extract: DataFrame, snap: Snapshot) -> DataFrame:
     Rows sharing key and extract time are delivered copies, so the remaining
     ties are between equal rows.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*snap.keys).orderBy(F.col(snap.updated_at).desc_nulls_last())
     return extract.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
@@ -264,3 +262,60 @@ class HistoryStore:
         out = nxt.select(*self.schema.fieldNames()).withColumn("is_open", _is_open(self.snap))
         self.run += 1
         out.write.mode("overwrite").parquet(f"{self.root}/run={self.run}")
+
+
+def rebuild_history(extracts: DataFrame, run: str, run_times: Sequence[_dt.datetime], snap: Snapshot) -> DataFrame:
+    """The history that applying every extract in turn would give, in one pass.
+
+    ``extracts`` holds the rows of all extracts; column ``run`` is the time of
+    the extract that a row belongs to, one of ``run_times`` (ascending).
+    Versions begin where a key's rows differ from one extract to the next, so
+    all rows of a key are shuffled together once, however many extracts there
+    are.  Keys are not NULL.  Deleted keys can be followed by ``check`` only.
+    """
+    if snap.strategy == "timestamp" and (snap.invalidate_deletes or snap.tombstones):
+        raise ValueError("deleted keys need the check strategy")
+    follow = snap.invalidate_deletes or snap.tombstones
+    times = F.array(*[F.lit(t).cast("timestamp") for t in run_times])
+    columns = [*dict.fromkeys([*snap.keys, *snap.attributes, snap.updated_at])]
+    rows = extracts.select(*columns, F.array_position(times, F.col(run)).alias("_run")).repartition(*snap.keys)
+    once = Window.partitionBy(*snap.keys, "_run").orderBy(F.col(snap.updated_at).desc_nulls_last())
+    rows = rows.withColumn("_n", F.row_number().over(once)).filter("_n = 1")
+
+    order = Window.partitionBy(*snap.keys).orderBy("_run")
+    first = F.lag("_run").over(order).isNull()
+    updated = F.col(snap.updated_at)
+    if snap.strategy == "timestamp":
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        # A first version without an update time is never followed by another.
+        starts = first | (F.first(updated).over(earlier).isNotNull() & (updated > F.max(updated).over(earlier)))
+        begin = updated
+    else:
+        starts = first | (F.lit(follow) & (F.lag("_run").over(order) < F.col("_run") - 1))
+        for c in snap.checked():
+            starts = starts | ~F.col(c).eqNullSafe(F.lag(c).over(order))
+        begin = F.get(times, (F.col("_run") - 1).cast("int"))
+    rows = (rows.withColumn("_starts", F.coalesce(starts, F.lit(False)))
+            .withColumn("_version", F.count_if("_starts").over(order)))
+    versions = rows.groupBy(*snap.keys, "_version").agg(
+        F.min_by(F.struct(*snap.attributes, begin.alias("_from")), "_run").alias("_first"),
+        F.min("_run").alias("_since"), F.max("_run").alias("_until")).select(
+        *snap.keys, "_version", "_first.*", "_since", "_until")
+
+    by_version = Window.partitionBy(*snap.keys).orderBy("_version")
+    following = F.lead("_from").over(by_version)
+    # The extract after the last one that held the version, if there is one.
+    missed = F.get(times, F.col("_until").cast("int"))
+    versions = versions.withColumns({"_next": following, "_to": missed if follow else following})
+
+    def version(start: Column, end: Column, deleted: bool) -> Column:
+        return F.struct(
+            version_id([F.col(k) for k in snap.keys], start).alias("scd_id"), *snap.keys, *snap.attributes,
+            start.alias("scd_updated_at"), start.alias("valid_from"), F.coalesce(end, _open_value(snap)).alias("valid_to"),
+            F.lit(deleted).alias("is_deleted"))
+
+    found = F.array(version(F.col("_from"), F.col("_to"), False))
+    if snap.tombstones:
+        away = F.col("_to").isNotNull() & ~F.col("_to").eqNullSafe(F.col("_next"))
+        found = F.when(away, F.concat(found, F.array(version(F.col("_to"), F.col("_next"), True)))).otherwise(found)
+    return versions.select(F.explode(found).alias("v")).select("v.*")

@@ -17,9 +17,11 @@ from gemstar.operators.history import (
     HistoryStore,
     Snapshot,
     history_schema,
+    rebuild_history,
     run_changes,
 )
 from gemstar.sources import readers
+from gemstar.sources.writers import read_back, write_table
 
 PRODUCT_ATTRIBUTES = ["product_name", "collection_name", "base_price", "status"]
 HISTORY_COLUMNS = ["scd_id", "product_id", *PRODUCT_ATTRIBUTES, "scd_updated_at",
@@ -92,6 +94,15 @@ def snapshot_products_open_end_job(spark, data_dir):
     return store.history().select(*HISTORY_COLUMNS)
 
 
+def rebuild_product_history_job(spark, data_dir):
+    """The product history rebuilt from all stored extracts at once, deleted products marked."""
+    runtime.configure(spark)
+    snapshots = readers.read_product_snapshots(spark, data_dir)
+    path = f"{runtime.new_run_dir(spark, 'history_rebuilt')}/product_history"
+    write_table(rebuild_history(snapshots, "extracted_at", extract_times(snapshots), _products(tombstones=True)), path)
+    return read_back(spark, path).select(*HISTORY_COLUMNS, "is_deleted")
+
+
 def snapshot_product_changes_job(spark, data_dir):
     """The change set the last extract applies to the history of the earlier ones."""
     runtime.configure(spark)

@@ -32,16 +32,8 @@ STAR_INPUTS = ("raw_events", "ip_locations_raw", "product_names_raw")
 
 
 def _input_signature(spark: SparkSession, data_dir: str, names) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for name in names:
-        p = jvm.org.apache.hadoop.fs.Path(readers.table_location(data_dir, name))
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            st = fs.getFileStatus(p)
-            sig.append((name, st.getModificationTime(), st.getLen()))
-    return tuple(sig)
+    """Every file of the inputs with its length and time, in subfolders too."""
+    return tuple((name, runtime.file_states(spark, readers.table_location(data_dir, name))) for name in names)
 
 
 def star_for(spark: SparkSession, data_dir: str) -> StarSchema:

@@ -370,6 +370,13 @@ def write_clustered_fact_job(spark, data_dir):
     return read_back(spark, path, FACT_SALES_ORDER)
 
 
+def write_fact_by_time_and_product_job(spark, data_dir):
+    """The fact stored so that reports over a time span or over one product read few files."""
+    path = f"{runtime.new_run_dir(spark, 'fact_interleaved')}/fact_sales_order"
+    w.write_interleaved(_fact_for(spark, data_dir), path, ["order_timestamp", "product_id"])
+    return read_back(spark, path, FACT_SALES_ORDER)
+
+
 def write_fact_by_day_job(spark, data_dir):
     path = f"{runtime.new_run_dir(spark, 'fact_by_day')}/fact_sales_order"
     w.write_time_partitioned(_fact_for(spark, data_dir), path, "order_timestamp", "day",

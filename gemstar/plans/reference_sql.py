@@ -145,6 +145,8 @@ def reference_sql() -> dict[str, str]:
     from gemstar.plans.history_jobs import HISTORY_SQL
 
     out.update(HISTORY_SQL)
+    out["rebuild_product_history"] = HISTORY_SQL["snapshot_products_tombstones"]
+    out["write_fact_by_time_and_product"] = star_sql("SELECT * FROM fact_sales_order")
     out.update(stream_sql())
     return out
 

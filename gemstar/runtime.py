@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+import zlib
 
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
@@ -80,6 +81,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
+def file_states(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files at or below ``path``, their bytes, and a digest of all names, lengths and times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(conf)
+    files, size, digest = 0, 0, 0
+    if fs.exists(jpath):
+        found = fs.listFiles(jpath, True)
+        while found.hasNext():
+            state = found.next()
+            files, size = files + 1, size + state.getLen()
+            digest ^= zlib.crc32(f"{state.getPath()} {state.getLen()} {state.getModificationTime()}".encode())
+    return files, size, digest
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     jvm = spark.sparkContext._jvm

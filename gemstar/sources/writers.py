@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from gemstar.runtime import path_exists
 
@@ -37,12 +37,51 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> None:
-    """Store rows so each file holds a disjoint, ascending, sorted range of ``cols``.
+    """Store rows so that files hold ascending, sorted ranges of ``cols``.
 
-    NULLs sort first and so sit together in the first file(s).
+    NULLs sort first.  Rows with equal values, NULLs included, may fill several files.
     """
     order = [F.col(c).asc_nulls_first() for c in cols]
-    write_table(df.repartitionByRange(*order).sortWithinPartitions(*order), path, mode)
+    write_table(df.repartitionByRange(*order, _row_hash(df)).sortWithinPartitions(*order), path, mode)
+
+
+def _row_hash(df: DataFrame):
+    """A number that differs between rows, whatever their columns hold (maps cannot be hashed)."""
+    return F.xxhash64(*[f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()])
+
+
+# Each column is cut into 2**CURVE_BITS ranges with about equally many rows.
+CURVE_BITS = 8
+
+
+def curve_place(df: DataFrame, cols: Sequence[str]):
+    """Each row's place on a Z-order curve through the ranges of ``cols`` (numbers, dates or times).
+
+    Rows near each other in every column are near each other on the curve.  A
+    NULL takes any range, so that NULLs spread over the whole curve.
+    """
+    steps = 1 << CURVE_BITS
+    values = [F.unix_micros(c) if isinstance(df.schema[c].dataType, TimestampType) else
+              F.unix_date(c) if isinstance(df.schema[c].dataType, DateType) else F.col(c) for c in cols]
+    shares = [i / steps for i in range(1, steps)]
+    bounds = df.agg(*[F.percentile_approx(v, shares, 100 * steps).alias(f"b{i}") for i, v in enumerate(values)]).first()
+    place = F.lit(0).cast("long")
+    for i, value in enumerate(values):
+        # The range of a value: one comparison with a bound per bit.
+        sorted_bounds = F.array(*map(F.lit, bounds[i] or []))
+        cell = F.lit(0)
+        for bit in reversed(range(CURVE_BITS if bounds[i] else 0)):
+            cell = cell + F.when(value >= F.get(sorted_bounds, cell + (1 << bit) - 1), 1 << bit).otherwise(0)
+        cell = F.when(value.isNull(), F.pmod(F.hash(_row_hash(df), F.lit(i)), F.lit(steps))).otherwise(cell)
+        for bit in range(CURVE_BITS):
+            place = place + F.shiftleft(F.shiftright(cell, bit).bitwiseAND(1).cast("long"), bit * len(cols) + i)
+    return place
+
+
+def write_interleaved(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> None:
+    """Store rows so that a filter on any one of ``cols`` skips most files."""
+    placed = df.withColumn("_place", curve_place(df, cols))
+    write_table(placed.repartitionByRange("_place", _row_hash(df)).sortWithinPartitions("_place").drop("_place"), path, mode)
 
 
 def _partitioned_write(df: DataFrame, path: str, part_col: str, mode: str,
@@ -50,7 +89,7 @@ def _partitioned_write(df: DataFrame, path: str, part_col: str, mode: str,
     """Write one folder per value of ``part_col``; a large one is shared by several tasks."""
     order = [F.col(part_col).asc_nulls_first()] + [F.col(c) for c in order_cols]
     (
-        df.repartitionByRange(*order, F.xxhash64(*df.columns))
+        df.repartitionByRange(*order, _row_hash(df))
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
