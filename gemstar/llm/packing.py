@@ -90,10 +90,14 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str | None = None, ca
                 texts = [(t if b"<|" in t else t.lower()).split() if t else [] for t in part.column(1).to_pylist()]
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                learn({w for t in texts for w in t if w not in known})
+                # One lookup per word: most of the time goes into finding it in the large table.
+                found = [list(map(known.get, words)) for words in texts]
+                learn({w for words, codes in zip(texts, found, strict=True)
+                       for w, code in zip(words, codes, strict=True) if code is None})
                 rows, pieces, starts, ids = [], [], [], []
-                for row, words in enumerate(texts):
-                    whole = b"".join([*map(known.__getitem__, words), end])
+                for row, (words, codes) in enumerate(zip(texts, found, strict=True)):
+                    whole = b"".join([known[w] if code is None else code
+                                      for w, code in zip(words, codes, strict=True)] + [end])
                     for piece, first in enumerate(range(0, len(whole), 4 * capacity)):
                         rows.append(row)
                         pieces.append(piece)
