@@ -68,9 +68,11 @@ def train_string_model(samples: DataFrame) -> list[float]:
     positive where the pair is likelier in a secret.  Its size does not depend
     on the data.  Without ordinary samples every ratio is 0.
     """
-    pairs = F.transform(F.sequence(F.lit(1), F.length("string") - 1),
-                        lambda i: F.substring("string", i, F.lit(2)))
+    chars = F.split("string", "")
+    pairs = F.transform(F.arrays_zip(chars.alias("a"), F.slice(chars, 2, F.greatest(F.size(chars), F.lit(1))).alias("b")),
+                        lambda p: F.concat(p["a"], p["b"]))
     rows = (samples.where(F.length("string") > 1).select("secret", F.explode(pairs).alias("pair"))
+            .where("pair is not null")
             .groupBy("secret", "pair").agg(F.count("*").alias("n")).collect())
     size = len(ALPHABET)
     code = {c: i for i, c in enumerate(ALPHABET)}
@@ -95,16 +97,18 @@ def train_string_model(samples: DataFrame) -> list[float]:
 
 
 def _ratio(string: Column, model: list[float]) -> Column:
-    """Log-likelihood ratio of a string: secret over ordinary."""
+    """Log-likelihood ratio of a string: secret over ordinary, in one walk over its characters."""
     weights = F.from_json(F.lit(str(model)), "array<double>")
     size = len(ALPHABET)
 
-    def code(i: Column) -> Column:
-        place = F.instr(F.lit(ALPHABET), F.substring(string, i, F.lit(1)))
-        return F.when(place > 0, place - 1).otherwise(size - 1)
+    def step(acc: Column, char: Column) -> Column:
+        place = F.instr(F.lit(ALPHABET), char)
+        code = F.when(place > 0, place - 1).otherwise(size - 1)
+        return F.struct(code.alias("last"), (acc["sum"] + F.when(
+            acc["last"] >= 0, F.get(weights, acc["last"] * size + code)).otherwise(0.0)).alias("sum"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0),
-                        lambda acc, i: acc + F.get(weights, code(i) * size + code(i + 1)))
+    return F.aggregate(F.split(string, ""), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")),
+                       step, lambda acc: acc["sum"])
 
 
 def _located(text: Column, pattern: str, matches: Column, kind: int, keep) -> Column:
@@ -146,18 +150,20 @@ def find_secrets(documents: DataFrame, model: list[float], text: str = "text",
         "_row", _matches(whole, ASSIGNED).alias("_assign"), _matches(whole, ACCESS_KEY).alias("_access"),
         _matches(whole, HEX_KEY).alias("_hex"), _matches(whole, STRING).alias("_string"))
     value = F.regexp_extract
-    fixed = found.select("_row", "_string", F.concat(
-        _located(whole, ASSIGNED, F.col("_assign"), 0,
-                 lambda s: F.length(value(s["value"], ASSIGNED, 1)) >= MIN_ASSIGNED),
+    fixed = found.select("_row", "_string", _located(
+        whole, ASSIGNED, F.col("_assign"), 0,
+        lambda s: F.length(value(s["value"], ASSIGNED, 1)) >= MIN_ASSIGNED).alias("_assigned"), F.concat(
         _located(whole, ACCESS_KEY, F.col("_access"), 1, lambda s: F.lit(True)),
         _located(whole, HEX_KEY, F.col("_hex"), 2, lambda s: F.lit(True))).alias("_fixed"))
 
     def unseen(s: Column) -> Column:
-        free = ~F.exists("_fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-        return free & (_ratio(s["value"], model) > threshold)
+        # Access and hexadecimal keys lie within one unbroken string, so the string itself tells.
+        keyless = ~s["value"].rlike(f"{ACCESS_KEY}|{HEX_KEY}")
+        free = ~F.exists("_assigned", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
+        return keyless & (_ratio(s["value"], model) > threshold) & free
 
     return fixed.select("_row.*", F.array_sort(F.concat(
-        "_fixed", _located(whole, STRING, F.col("_string"), 3, unseen))).alias("secrets"))
+        "_assigned", "_fixed", _located(whole, STRING, F.col("_string"), 3, unseen))).alias("secrets"))
 
 
 def redact_secrets(documents: DataFrame, text: str = "text", mark: str = MARK) -> DataFrame:
