@@ -27,7 +27,9 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
     parts = F.ceil(F.col("_n") / BUCKET_PART)
     own = F.pmod(F.xxhash64("id", F.lit(1)), "_parts")
-    return (entries.join(sizes, "bucket").withColumn("_parts", parts)
+    # Sizes are planned from the few stored rows that the entries were made of, so without the hint
+    # millions of buckets would pass for a table small enough to be collected and broadcast.
+    return (entries.join(sizes.hint("merge"), "bucket").withColumn("_parts", parts)
             .withColumn("_own", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
             .withColumn("part", F.least("_own", "_other") * F.col("_parts") + F.greatest("_own", "_other"))
