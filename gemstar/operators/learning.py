@@ -28,6 +28,8 @@ from gemstar.functions.columns import digits_to_long, present
 from gemstar.operators.analytics import session_events, sessionize
 from gemstar.operators.keys import dense_keys
 from gemstar.operators.staging import CHECKOUT_SUCCESS
+from gemstar.runtime import new_run_dir
+from gemstar.sources.writers import read_back, write_table
 
 SEED = 7
 
@@ -175,7 +177,10 @@ def checkout_propensity(raw: DataFrame, test_fraction: float = 0.25, seed: int =
     predicted) and the held-out area under the ROC curve.  ``predicted``
     flags sessions whose probability reaches the training conversion rate.
     """
-    feats = session_features(raw)
+    # Fitting and scoring pass over the sessions many times; they are built once.
+    path = new_run_dir(raw.sparkSession, "session-features")
+    write_table(session_features(raw), path)
+    feats = read_back(raw.sparkSession, path)
     cols = PROPENSITY_FEATURES
     logged = feats.select("device_id", "session_start", "converted",
                           *[F.log1p(F.col(c)).alias(c) for c in cols])

@@ -132,6 +132,12 @@ def test_checkout_propensity_beats_chance_on_held_out_devices(spark, sf001):
     assert both.filter("k > 1").count() == 0
 
 
+def test_checkout_propensity_builds_sessions_once(spark, sf0001):
+    scored, _ = checkout_propensity(jobs._raw(spark, sf0001))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+
+
 def test_basket_pairs_with_heavy_orders_matches_brute_force(spark):
     from itertools import combinations
 
