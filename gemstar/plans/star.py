@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gemstar.operators import dimensions as dims
 from gemstar.operators.facts import build_fact_sales_order
-from gemstar.operators.staging import stage_events
+from gemstar.operators.staging import distinct_stored_events, stage_events
 from gemstar.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -80,7 +80,7 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, places: DataFrame,
     writes the same tables (apart from run-time stamps).
     """
     star = StarSchema(spark, out_dir, as_of)
-    write_table(stage_events(raw, price_style), star.path("stg_events"))
+    write_table(stage_events(distinct_stored_events(raw), price_style, dedupe=False), star.path("stg_events"))
     stg = star.staging
 
     write_table(dims.build_dim_customer(stg), star.path("dim_customer"))

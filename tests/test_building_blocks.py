@@ -13,6 +13,7 @@ from gemstar.functions import columns as C
 from gemstar.operators import dimensions as dims
 from gemstar.operators import history as H
 from gemstar.operators import incremental as inc
+from gemstar.operators import staging
 from gemstar.operators.learning import product_recommendations
 from gemstar.operators.staging import stage_events
 from gemstar.schemas import RAW_EVENTS
@@ -314,3 +315,20 @@ def test_recommendations_take_long_product_ids(spark):
     assert {r.customer_id for r in got} == {str(c) for c in range(1, 13)}
     assert {r.product_id for r in got} <= set(ids)
     assert not {(r.customer_id, r.product_id) for r in got} & set(bought)
+
+
+@pytest.mark.parametrize("held", [0, 1000])
+def test_only_rows_with_a_repeated_id_are_compared(spark, tmp_path, monkeypatch, held):
+    # Made-up events: copies, a repeated id with different rows, and events without an id.
+    ids = ["a", "a", "b", "b", "c", None, None, None]
+    kinds = ["x", "x", "x", "y", "x", "x", "x", "y"]
+    columns = {c.name: c.dataType.simpleString() for c in RAW_EVENTS}
+    made = spark.createDataFrame(list(zip(ids, kinds, strict=True)), "_id string, collection string")
+    made.select(*[F.col(c) if c in made.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()]).write.parquet(f"{tmp_path}/raw")
+    monkeypatch.setattr(staging, "HELD_IDS", held)
+    rows = staging.distinct_stored_events(spark.read.parquet(f"{tmp_path}/raw"))
+    got = sorted((str(r["_id"]), r["collection"]) for r in rows.collect())
+    assert got == [("None", "x"), ("None", "y"), ("a", "x"), ("b", "x"), ("b", "y"), ("c", "x")]
+    if held:
+        # One branch passes its rows on as they are; only the other compares them.
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
