@@ -29,12 +29,14 @@ def file_name(path):
     return F.substring_index(path, "/data/", -1)
 
 
-def _places(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """The bits of every hash, one probe at a time; ``size`` is a power of two."""
-    first = hashes.view(np.uint64)
-    step = (first >> np.uint64(32)) | np.uint64(1)
-    for i in range(PROBES):
-        yield ((first + np.uint64(i) * step) & np.uint64(size - 1)).astype(np.int64)
+def _places(hashes: np.ndarray, size: int, probe: int) -> np.ndarray:
+    """The bit of every hash in one probe; ``size`` is a power of two."""
+    place = hashes.view(np.uint64) >> np.uint64(32)
+    place |= np.uint64(1)
+    place *= np.uint64(probe)
+    place += hashes.view(np.uint64)
+    place &= np.uint64(size - 1)
+    return place.view(np.int64)
 
 
 def build_filters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,8 +46,8 @@ def build_filters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         def filled(name: str, parts: list[np.ndarray]) -> pa.RecordBatch:
             hashes = np.concatenate(parts)
             bits = np.zeros(1 << (len(hashes) * BITS_PER_KEY - 1).bit_length(), bool)
-            for place in _places(hashes, len(bits)):
-                bits[place] = True
+            for probe in range(PROBES):
+                bits[_places(hashes, len(bits), probe)] = True
             return pa.RecordBatch.from_pydict({"file": [name], "bits": [np.packbits(bits).tobytes()]})
 
         name, parts, size = "", [], 0
@@ -88,12 +90,12 @@ def files_with_keys(filters: DataFrame, batch: DataFrame, keys: Sequence[str]) -
         for batch in batches:
             held = []
             for i in range(batch.num_rows):
-                bits = np.frombuffer(batch["bits"][i].as_py(), np.uint8)
+                bits = np.frombuffer(batch["bits"][i].as_buffer(), np.uint8)
                 left = batch["hashes"][i].values.to_numpy()
                 for probe in range(PROBES):
                     if not len(left):
                         break
-                    place = list(_places(left, 8 * len(bits)))[probe]
+                    place = _places(left, 8 * len(bits), probe)
                     left = left[(bits[place >> 3] >> (7 - (place & 7))) & 1 > 0]
                 if len(left):
                     held.append(batch["file"][i].as_py())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +91,16 @@ def test_two_writers_and_going_back(spark, store, numbers):
     assert store.read("numbers", version=3).count() == 0
 
 
+def test_a_lookup_holds_the_places_of_one_probe():
+    hashes = np.arange(1 << 18)
+    tracemalloc.start()
+    for probe in range(key_filters.PROBES):
+        key_filters._places(hashes, 1 << 20, probe)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * hashes.nbytes
+
+
 def test_key_filters_miss_no_key(spark, store, monkeypatch):
     monkeypatch.setattr(key_filters, "BLOCK", 100)
     rows = spark.range(3000).selectExpr("CAST(id AS string) AS name", "id % 7 AS number")
