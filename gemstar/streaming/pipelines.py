@@ -14,6 +14,9 @@
 
 Every query runs with ``trigger(availableNow=True)``: it processes what has
 landed and stops; run it again (same checkpoint) to pick up new deliveries.
+All landed files make one micro-batch unless ``max_files_per_trigger`` limits
+it: every micro-batch rewrites stored results or state, so many small ones
+cost more than their share.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 # ------------------------------------------------------------ deduplication
 
 def stream_deduplicated_events(spark: SparkSession, landing: str, out_path: str,
-                               checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep the first arrival of each event id; rows without an id pass through."""
     _use_rocksdb_state(spark)
     raw = read_deliveries(spark, landing, max_files_per_trigger).drop("delivery")
@@ -134,7 +137,7 @@ def _bucket(col: str = "device_id"):
 
 def stream_sessions(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
                     gap_seconds: int = analytics.SESSION_GAP_SECONDS,
-                    max_files_per_trigger: int = 1) -> str:
+                    max_files_per_trigger: int | None = None) -> str:
     """Keep device sessions current as events arrive; returns the sessions folder.
 
     New events (by id) are appended to an event store partitioned by device
