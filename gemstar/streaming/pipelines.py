@@ -72,7 +72,7 @@ def stream_deduplicated_events(spark: SparkSession, landing: str, out_path: str,
 # ------------------------------------------------------------ hourly revenue
 
 def stream_revenue_by_hour(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int | None = None) -> None:
     """Revenue and lines per event-time hour and currency over checkout lines.
 
     Repeated deliveries of an event are dropped by id before staging, so a

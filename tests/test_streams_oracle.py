@@ -28,7 +28,7 @@ def test_stream_matches_sql(spark, request, folder, name):
     same_rows(got.collect(), duck(data_dir).sql(_sql(name)).fetchall())
 
 
-@pytest.mark.parametrize("name", ["stream_sessions", "stream_deduplicated_events"])
+@pytest.mark.parametrize("name", ["stream_sessions", "stream_revenue_by_hour", "stream_deduplicated_events"])
 def test_landed_files_make_one_micro_batch(spark, sf0001, tmp_path, name):
     runtime.configure(spark)
     land_delivery(readers.read_raw_events(spark, sf0001).repartition(5), f"{tmp_path}/landing", 1)
