@@ -26,7 +26,10 @@ FREQUENT_WORDS = 500_000
 WIDTH = 16
 # Text bytes whose contexts are learned together.  The number of such shares, and
 # with it the number of weights, grows with the texts.
-SHARE_BYTES = 5_000_000
+SHARE_BYTES = 2_500_000
+# Events and blocks of texts that a share unpacks at a time.
+EVENTS_AT_ONCE = 1_000_000
+BLOCKS_AT_ONCE = 16_384
 # Pull of every weight towards zero, in observations.
 PRIOR = (2.0, 8.0, 4.0)
 
@@ -172,26 +175,59 @@ def learn_share(events: np.ndarray, seen: np.ndarray, shares: list[np.ndarray])
     return log / np.log(10)
 
 
-def _score_share(table: pa.Table, shares: list[np.ndarray]) -> pa.Table:
-    """Learn one share of the contexts and add up what each text's events in it score."""
-    texts = table.filter(pa.compute.is_null(table["events"]))
-    blocks = table.filter(pa.compute.is_valid(table["events"]))
-    if not blocks.num_rows:
-        return texts.drop_columns(["share", "events", "trains"])
-    events, rows, trains = [], [], []
-    for first, packed, kept in zip(*(blocks[c].to_pylist() for c in ("row", "events", "trains")), strict=True):
+def _decoded(blocks: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some blocks at a time: number of the first, events, places (256 to a block) and whether each trains."""
+    events, places, trains, size = [], [], [], 0
+    for block, (packed, kept) in enumerate(zip(blocks["events"], blocks["trains"], strict=True)):
+        packed = packed.as_py()
         planes = np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4], "little"), "zstd"), np.uint8)
         own = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
         place = (own & np.uint64(255)).astype(np.int64)
         events.append(own >> np.uint64(8))
-        rows.append(first + place)
-        trains.append(np.unpackbits(np.frombuffer(kept, np.uint8))[place])
+        places.append(place + 256 * len(places))
+        trains.append(np.unpackbits(np.frombuffer(kept.as_py(), np.uint8))[place])
+        size += len(own)
+        if size >= EVENTS_AT_ONCE or len(places) == BLOCKS_AT_ONCE or block + 1 == blocks.num_rows:
+            yield block + 1 - len(places), np.concatenate(events), np.concatenate(places), np.concatenate(trains)
+            events, places, trains, size = [], [], [], 0
+
+
+def _sum_counts(events: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct events, sorted, and their summed counts."""
     event, order, starts = _groups(np.concatenate(events))
-    distinct = np.concatenate(events)[order[starts]]
-    log = learn_share(distinct, np.bincount(event, np.concatenate(trains)), shares)[event]
-    rows, text = np.unique(np.concatenate(rows), return_inverse=True)
-    sums = pa.table({"row": rows, "model": np.bincount(text, log)})
-    return pa.concat_tables([texts.drop_columns(["share", "events", "trains"]), sums], promote_options="default")
+    return np.concatenate(events)[order[starts]], np.bincount(event, np.concatenate(seen), len(starts))
+
+
+def _score_share(blocks: pa.Table, shares: list[np.ndarray]) -> pa.Table:
+    """Learn one share of the contexts, and add up what the events in it score for each text of every block.
+
+    Blocks stay packed but for a few at a time, so a context that makes up much
+    of the texts needs little more memory than a rare one.
+    """
+    distinct, seen = np.empty(0, np.uint64), np.empty(0)
+    for _, events, _, trains in _decoded(blocks):
+        distinct, seen = _sum_counts([distinct, events], [seen, trains])
+    log = learn_share(distinct, seen, shares)
+    found = []
+    for first, events, places, _ in _decoded(blocks):
+        own = log if len(distinct) == 1 else log[np.searchsorted(distinct, events)]
+        sums = np.bincount(places, np.broadcast_to(own, len(places)))
+        at = np.flatnonzero(sums)
+        n = int(places[-1]) // 256 + 1
+        ends = np.searchsorted(at, 256 * np.arange(n + 1)).astype(np.int32)
+        found.append(pa.table({
+            "row": blocks["row"].slice(first, n),
+            "places": pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer((at & 255).astype(np.uint8))]),
+            "sums": pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(4 * ends), pa.py_buffer(sums[at].astype(np.float32))])}))
+    return pa.concat_tables(found)
+
+
+def _add_shares(table: pa.Table) -> pa.Table:
+    """What each text of one block scores in all shares together."""
+    places = np.frombuffer(b"".join(table["places"].to_pylist()), np.uint8)
+    sums = np.bincount(places, np.frombuffer(b"".join(table["sums"].to_pylist()), np.float32))
+    at = np.flatnonzero(sums)
+    return pa.table({"text_row": table["row"][0].as_py() + at, "events": sums[at]})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +250,10 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id", text:
     weights of the word before it.  A share learns from all its training
     occurrences and scores all others with them, so weights never meet in one place,
     their number grows with the texts, and the scores do not depend on how the
-    table is split.  Words that would fill a share alone are dealt over several.
+    table is split.  A word that would fill a share alone has weights of its own for
+    each of several groups of words before it, and each group is a share's.  So every
+    weight is learned from all training occurrences of its feature, and equal texts
+    score the same.
 
     Returns one row per input row: ``key``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (smoothed word
@@ -234,7 +273,7 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id", text:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, rest = np.log10(np.append(words.counts, 0) + ALPHA), np.log10(words.rest)
         hashes, paths = np.append(words.hashes, np.uint64(0)), np.append(words.paths, 0)
-        # Shares that a frequent word's contexts are dealt over.
+        # Groups of words before a frequent word, each with weights of its own.
         spread = (np.append(words.counts, 0) * n_shares * 4 // max(words.total, 1)).astype(np.uint64) + np.uint64(1)
         end = words.places.get(END, -1)
         for part in _blocks(batches):
@@ -253,8 +292,8 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id", text:
             last, earlier, many = np.roll(word, 1), np.roll(word, 2), spread[np.roll(code, 1)]
             last[begin], many[begin] = zlib.crc32(END), spread[end]
             earlier[begin] = earlier[np.minimum(begin + 1, len(word) - 1)] = zlib.crc32(END)
-            deal = part["deal"].to_numpy().view(np.uint64)[text_of] + np.arange(len(word), dtype=np.uint64) - begin[text_of].astype(np.uint64)
-            last = ((last + deal % many * np.uint64(0x9E3779B1)) * np.uint64(0x85EBCA6B)) & np.uint64(0xFFFFFFFF)
+            group = (earlier * np.uint64(0x27D4EB2F) >> np.uint64(16)) % many
+            last = ((last + group * np.uint64(0x9E3779B1)) * np.uint64(0x85EBCA6B)) & np.uint64(0xFFFFFFFF)
             # Hashes finer than a share needs would only make its blocks larger.
             last &= np.uint64(0xFFFFFFFF << max(0, 15 - n_shares.bit_length()) & 0xFFFFFFFF)
             bits = np.uint64(24 - 4 * words.depth)
@@ -278,23 +317,27 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id", text:
                 "n_frequent": n_frequent, "base": np.add.reduceat(known, begin) - sizes * base,
                 "model": np.add.reduceat(tail, begin),
                 "rare": pa.array([rare[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.list_(pa.binary())),
-                "events": pa.nulls(len(sizes), pa.binary()), "trains": pa.nulls(len(sizes), pa.binary())})
+                "events": pa.nulls(len(sizes), pa.binary()), "trains": pa.nulls(len(sizes), pa.binary()),
+                "places": pa.nulls(len(sizes), pa.binary()), "sums": pa.nulls(len(sizes), pa.binary())})
             blocks = pa.table({"share": share[cuts], "row": np.full(len(cuts), first), "events": pa.array(packed, pa.binary()),
                                "trains": pa.array([trains] * len(cuts), pa.binary())})
-            yield from pa.concat_tables([stats, blocks], promote_options="default").combine_chunks().to_batches()
+            yield from (pa.concat_tables([stats, blocks], promote_options="default")
+                        .select(["share", *names, "events", "trains"]).combine_chunks().to_batches())
 
     kind = documents.schema[key].dataType.simpleString()
-    found = f"row long, key {kind}, n_tokens long, n_frequent long, base double, model double, rare array<binary>"
+    found = f"row long, key {kind}, n_tokens long, n_frequent long, base double, model double, rare array<binary>, places binary, sums binary"
     names = [part.split()[0] for part in found.split(", ")]
 
     def learn(table: pa.Table) -> pa.Table:
-        scored = _score_share(table, shares)
-        return pa.table({n: scored[n] if n in scored.column_names else pa.nulls(scored.num_rows, table.schema.field(n).type)
-                         for n in names})
+        parts = [table.filter(pa.compute.is_null(table["events"])).drop_columns(["share", "events", "trains"])]
+        blocks = table.filter(pa.compute.is_valid(table["events"]))
+        if blocks.num_rows:
+            parts.append(_score_share(blocks, shares))
+        return pa.concat_tables(parts, promote_options="default").select(names)
 
     scored = stored(
         documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), binary.alias("text"),
-                         F.coalesce(F.expr(training), F.lit(False)).alias("trains"), F.xxhash64(key, text).alias("deal"))
+                         F.coalesce(F.expr(training), F.lit(False)).alias("trains"))
         .mapInArrow(encode, f"share long, {found}, events binary, trains binary")
         .groupBy("share").applyInArrow(learn, found), "text-scores")
     # Rarer words: their counts are too many to hold, so they are joined.
@@ -303,10 +346,11 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id", text:
             .join(counts.select("word", "n"), "word", "left").groupBy(F.col("row").alias("of")).agg(
                 F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("n_rare"),
                 F.sum(F.log10(n + ALPHA) * F.col("times")).alias("log")))
-    texts = scored.where("n_tokens is not null").drop("rare", "model")
-    models = scored.groupBy(F.col("row").alias("text_row")).agg(F.sum("model").alias("model"))
+    texts = scored.where("n_tokens is not null").drop("rare", "places", "sums")
+    models = (scored.where("n_tokens is null").select("row", "places", "sums")
+              .groupBy("row").applyInArrow(_add_shares, "text_row long, events double"))
     log = F.coalesce("log", F.lit(0.0))
-    return texts.join(models, F.col("row") == F.col("text_row")).join(rare, F.col("row") == F.col("of"), "left").select(
+    return texts.join(models, F.col("row") == F.col("text_row"), "left").join(rare, F.col("row") == F.col("of"), "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(words.total).cast("long").alias("train_tokens"), (F.col("base") + log).alias("base_score"),
-        (F.col("model") + log).alias("score"))
+        (F.col("model") + F.coalesce("events", F.lit(0.0)) + log).alias("score"))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gemstar.llm import language_model
@@ -65,3 +66,28 @@ def test_chances_of_all_next_words_add_up_to_one():
     log = language_model.learn_share(events, seen, shares)
     assert (10 ** log).sum() == pytest.approx(1, abs=1e-5)
     assert np.corrcoef(10 ** log, seen)[0, 1] > 0.9
+
+
+def test_equal_texts_score_the_same(spark, monkeypatch):
+    """Every weight is learned from the whole training texts, whichever row asks for it."""
+    monkeypatch.setattr(language_model, "SHARE_BYTES", 10_000)
+    chain = texts(300)[:300]
+    rows = [*chain, *((1000 + i, text) for i, text in chain[250:])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(df, "doc_id < 250").collect()}
+    assert [score[i] for i in range(250, 300)] == pytest.approx([score[1000 + i] for i in range(250, 300)], rel=1e-6)
+
+
+def test_blocks_unpacked_in_parts_score_the_same(monkeypatch):
+    chance = np.random.default_rng(3)
+    rows = []
+    for block in range(5):
+        events = np.sort(chance.integers(0, 2**14, 900).astype(np.uint64) << np.uint64(8) | chance.integers(0, 256, 900).astype(np.uint64))
+        planes = np.ascontiguousarray(events.view(np.uint8).reshape(-1, 8).T).tobytes()
+        rows.append({"row": 1000 * block, "events": len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True),
+                     "trains": b"\x7f" * 32})
+    shares = [np.log(np.full((16 ** k, 16), 1 / 16, np.float32)) for k in range(2)]
+    whole = language_model._score_share(pa.Table.from_pylist(rows), shares)
+    assert whole["row"].to_pylist() == [0, 1000, 2000, 3000, 4000]
+    monkeypatch.setattr(language_model, "EVENTS_AT_ONCE", 1000)
+    assert language_model._score_share(pa.Table.from_pylist(rows), shares).combine_chunks() == whole.combine_chunks()
