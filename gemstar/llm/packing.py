@@ -7,19 +7,23 @@ from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemstar.llm.common import stored, with_rank
 
 END_ID = 1
-# Words whose ids a worker keeps; it starts afresh when the table is full.
-KNOWN_WORDS = 1_200_000
+# Words whose ids a worker keeps.  When the table is full, the half met first stays: it has the frequent ones.
+KNOWN_WORDS = 600_000
+# Texts whose different words are looked up together.
+TEXTS_AT_ONCE = 512
 # Ids by word, kept between the tasks of a worker, for one tokenizer at a time.
 _known: dict[str, dict[bytes, bytes]] = {}
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -58,51 +62,61 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str | None = None, ca
         closes = np.zeros(max(vocabulary.values()) + 1, bool)
         closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-        def learn(words: set[bytes]) -> None:
+        def learn(words: list[bytes]) -> list[bytes]:
             """Ids of new words; closing punctuation has ids of its own, unless it may end a tokenizer's mark."""
-            parts = {}
-            for word in words:
-                stem = word.rstrip(PUNCTUATION)
-                split = stem[-1:].isalpha() and stem != word and b"<|" not in word
-                parts[word] = (stem, word[len(stem):]) if split else (word,)
-            new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
+            stems = [word.rstrip(PUNCTUATION) for word in words]
+            stems = [stem if len(stem) < len(word) and stem[-1:].isalpha() and b"<|" not in word else word
+                     for word, stem in zip(words, stems, strict=True)]
+            tails = [word[len(stem):] for word, stem in zip(words, stems, strict=True)]
+            new = {*stems, *tails}.difference(known)
             # Words of letters are encoded in one go: each ends with its only closing token.
-            letters = [p for p in new if p.decode().isalpha()]
+            letters = [p for p in new if p.isalpha() or p.decode().isalpha()]
             ids = np.array(tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(closes[ids]) + 1
             if len(ends) == len(letters):
-                whole, at = ids.tobytes(), 0
-                for part, to in zip(letters, (4 * ends).tolist(), strict=True):
-                    known[part] = whole[at:to]
-                    at = to
-                new = [p for p in new if p not in known]
-            for part, got in zip(new, tokenizer.encode_batch_fast(
-                    [p.decode() for p in new], add_special_tokens=False), strict=True):
+                whole, ends = ids.tobytes(), (4 * ends).tolist()
+                known.update(zip(letters, [whole[at:to] for at, to in pairwise([0, *ends])], strict=True))
+                new.difference_update(letters)
+            rest = list(new)
+            for part, got in zip(rest, tokenizer.encode_batch_fast(
+                    [p.decode() for p in rest], add_special_tokens=False), strict=True):
                 known[part] = array("I", got.ids).tobytes()
-            for word, ps in parts.items():
-                known[word] = b"".join(map(known.__getitem__, ps))
+            found = [known[stem] + known[tail] if tail else known[stem] for stem, tail in zip(stems, tails, strict=True)]
+            known.update(zip(words, found, strict=True))
+            return found
 
         end = array("I", [END_ID]).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                texts = pc.fill_null(part.column(1), b"").view(pa.string())
                 # The tokenizer ignores case, except in its own marks.
-                texts = [(t if b"<|" in t else t.lower()).split() if t else [] for t in part.column(1).to_pylist()]
+                texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+                split = pc.ascii_split_whitespace(texts)
+                words = split.flatten().dictionary_encode()
                 if len(known) > KNOWN_WORDS:
+                    early = dict(islice(known.items(), KNOWN_WORDS // 2))
                     known.clear()
-                # One lookup per word: most of the time goes into finding it in the large table.
-                found = [list(map(known.get, words)) for words in texts]
-                learn({w for words, codes in zip(texts, found, strict=True)
-                       for w, code in zip(words, codes, strict=True) if code is None})
+                    known.update(early)
+                # Each different word is looked up once.
+                different = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+                found = list(map(known.get, different))
+                new = [i for i, code in enumerate(found) if code is None]
+                for i, code in zip(new, learn([different[i] for i in new]), strict=True):
+                    found[i] = code
+                codes = pa.array(found, pa.large_binary()).take(words.indices)
+                _, bounds, data = codes.buffers()
+                bounds = np.frombuffer(bounds, np.int64, len(codes) + 1) if len(codes) else np.zeros(1, np.int64)
+                cuts = bounds[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+                view = memoryview(data or b"")
                 rows, pieces, starts, ids = [], [], [], []
-                for row, (words, codes) in enumerate(zip(texts, found, strict=True)):
-                    whole = b"".join([known[w] if code is None else code
-                                      for w, code in zip(words, codes, strict=True)] + [end])
-                    for piece, first in enumerate(range(0, len(whole), 4 * capacity)):
+                for row, (first, last) in enumerate(pairwise(cuts)):
+                    whole = b"".join((view[first:last], end))
+                    for piece, start in enumerate(range(0, len(whole), 4 * capacity)):
                         rows.append(row)
                         pieces.append(piece)
-                        starts.append(first // 4)
-                        ids.append(whole[first:first + 4 * capacity])
+                        starts.append(start // 4)
+                        ids.append(whole[start:start + 4 * capacity])
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(rows, "int64")), pa.array(pieces, "int32"),
                     pa.array(starts, "int64"), pa.array([len(x) // 4 for x in ids], "int64"),

@@ -26,3 +26,14 @@ def test_marks_of_the_tokenizer_stay_whole(spark, tokenizer):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.tokenized_pieces(df).collect()}
     assert got == {i: ids_of(tokenizer, t) for i, t in enumerate(texts)}
+
+
+def test_white_space_and_long_texts_keep_their_ids(spark, tokenizer):
+    texts = [None, "", " \t\n ", "\x0b lead\x0c and  trail \r\n", "ÄPFEL, über naïve. 東京 42nd", "Same same SAME same.", "word, " * 50]
+    df = spark.createDataFrame(list(enumerate(texts * 100)), "doc_id long, text string").coalesce(1)
+    got: dict[int, list[int]] = {}
+    for r in packing.tokenized_pieces(df, capacity=16).orderBy("doc_id", "piece").collect():
+        own = got.setdefault(r.doc_id, [])
+        assert r.start == len(own) and r.length == len(r.ids) // 4 <= 16
+        own.extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert got == {i: ids_of(tokenizer, t) for i, t in enumerate(texts * 100)}
