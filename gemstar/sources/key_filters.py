@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gemstar.runtime import cut_lineage
+
 # Keys per filter, and keys looked up at a time.
 BLOCK = 1 << 20
 BITS_PER_KEY = 32
@@ -84,7 +86,8 @@ def files_with_keys(filters: DataFrame, batch: DataFrame, keys: Sequence[str]) -
         if size:
             yield pa.RecordBatch.from_pydict({"hashes": [np.concatenate(parts)]})
 
-    wanted = batch.select(key_hash(keys).alias("hash")).mapInArrow(grouped, "hashes array<long>")
+    # Stored first: a join of two large sides would group the keys again for every part of the filters.
+    wanted = cut_lineage(batch.select(key_hash(keys).alias("hash")).mapInArrow(grouped, "hashes array<long>"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

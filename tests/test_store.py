@@ -214,3 +214,18 @@ def load_jobs_sql() -> str:
     from gemstar.plans.reference_sql import load_queries
 
     return load_queries()["load_fact_incremental"]
+
+
+def test_keys_are_grouped_once_however_many_filters(spark, store):
+    rows = spark.range(1000).selectExpr("CAST(id AS string) AS name")
+    store.create("t", rows.repartition(4), keys=["name"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = store.tables()["t"].files[0].split("/")[0]
+        filters = spark.read.parquet(f"{store.root}/filters/{folder}")
+        held = key_filters.files_with_keys(filters, rows, ["name"])
+        assert held._jdf.queryExecution().executedPlan().toString().count("MapInArrow ") == 1
+        assert held.count() == len(store.tables()["t"].files)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
