@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from gemstar.functions.columns import digits_to_long, present
 from gemstar.operators.analytics import session_events, sessionize
 from gemstar.operators.keys import dense_keys
+from gemstar.operators.matches import best_matches
 from gemstar.operators.staging import CHECKOUT_SUCCESS
 from gemstar.runtime import new_run_dir
 from gemstar.sources.writers import read_back, write_table
@@ -82,8 +83,7 @@ def interactions(stg: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10,
-                            rank: int = 16, seed: int = SEED, usual_owned: int = 100
-                            ) -> DataFrame:
+                            rank: int = 16, seed: int = SEED) -> DataFrame:
     """Top ``k`` products per customer that they have not bought yet.
 
     Columns: customer_id, rank, product_id, score.
@@ -102,22 +102,12 @@ def product_recommendations(stg: DataFrame, dim_customer: DataFrame, k: int = 10
               .select("customer_id", "product_id").distinct())
     users = data.select("user", "customer_id").distinct()
     owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned"))
-    sized = users.join(owned, "customer_id", "left").withColumn(
-        "_owned", F.coalesce("_owned", F.lit(0)))
     # Ask for k plus the products a customer already owns, so k new ones
-    # remain after removing them.  Most customers own few products; the rare
-    # heavy buyers get a second, deeper request instead of deepening
-    # everyone's.
-    depth = sized.agg(
-        F.max(F.when(F.col("_owned") <= usual_owned, F.col("_owned"))).alias("common"),
-        F.max(F.when(F.col("_owned") > usual_owned, F.col("_owned"))).alias("heavy")).first()
-    common = sized.filter(F.col("_owned") <= usual_owned).select("user")
-    recs = model.recommendForUserSubset(common, k + int(depth["common"] or 0))
-    if depth["heavy"] is not None:
-        heavy = sized.filter(F.col("_owned") > usual_owned).select("user")
-        recs = recs.unionByName(model.recommendForUserSubset(heavy, k + int(depth["heavy"])))
-    flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")).join(items, "item").drop("item")
+    # remain after removing them.
+    depth = users.join(owned, "customer_id", "left").groupBy(F.col("user").alias("id")).agg(
+        (F.coalesce(F.max("_owned"), F.lit(0)) + k).alias("depth"))
+    recs = best_matches(model.userFactors.join(depth, "id"), model.itemFactors)
+    flat = recs.join(items, "item").drop("item")
     named = flat.join(users, "user").join(bought, ["customer_id", "product_id"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))
     return (named.withColumn("rank", F.row_number().over(w).cast("bigint"))
